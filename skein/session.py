@@ -74,23 +74,22 @@ class HadoopFS:
     def delete(self, p: str, recursive: bool = True) -> bool:
         return bool(self._fs.delete(self._path(p), recursive))
 
-    def write_text(self, p: str, text: str) -> None:
+    def write_bytes(self, p: str, data: bytes) -> None:
         out = self._fs.create(self._path(p), True)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(data))
         finally:
             out.close()
 
+    def write_text(self, p: str, text: str) -> None:
+        self.write_bytes(p, text.encode("utf-8"))
+
     def read_text(self, p: str) -> str | None:
         if not self.exists(p):
             return None
         stream = self._fs.open(self._path(p))
         try:
-            st = self._fs.getFileStatus(self._path(p))
-            buf = bytearray(int(st.getLen()))
-            if buf:
-                stream.readFully(0, buf)
-            return bytes(buf).decode("utf-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -102,3 +101,33 @@ class HadoopFS:
             self.delete(p, recursive=False)
         if not self.rename(tmp, p):
             raise OSError(f"could not move {tmp} to {p}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``skein`` importable in Python workers, like ``--py-files``.
+
+    Only needed for jobs that run Python code in tasks (the archive reader and
+    the folder export).  The package is zipped once per session into the
+    checkpoint folder and added with ``addPyFile``; a package installed on
+    the executors makes this a no-op in effect.
+    """
+    import io
+    import os
+    import zipfile
+
+    flag = "spark.skein.pyfile"
+    if spark.conf.get(flag, None):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{work_dir(spark, 'pyfiles')}/skein.zip"
+    fs = HadoopFS(spark, target)
+    fs.write_bytes(target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(flag, target)

@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, JSON_OPTIONS)
     parsed = lines.withColumn("_arr", arr)
     a = F.col("_arr")
-    status = (F.when(F.trim(line, " \t\r\n") == "", F.lit(REASON_BLANK))
+    status = (F.when(F.trim(line, F.lit(" \t\r\n")) == "", F.lit(REASON_BLANK))
                .when(a.isNull(), F.lit(REASON_MALFORMED))
                .when(F.size(a) != 1, F.lit(REASON_MULTIPLE))
                .when(F.get(a, 0).isNull(), F.lit(REASON_NOT_OBJECT)))
@@ -168,3 +168,15 @@ def raw_json_fields(lines: DataFrame, json_keys: Sequence[str], int_keys: Sequen
 def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Lines of archives of one kind (``comments`` or ``submissions``)."""
     return lines.where(F.col("file").endswith(f"_{kind}.zst"))
+
+
+ID_REQUIRED = ("id",)
+
+
+def classify_status(lines: DataFrame, required: Sequence[str] = ID_REQUIRED) -> DataFrame:
+    """The lines with ``_status``: NULL for a good object carrying every ``required`` key."""
+    parsed = parse_lines(lines, list(required))
+    status = F.col(STATUS)
+    for key in required:
+        status = F.when(status.isNull() & F.col(REC)[key].isNull(), F.lit(f"missing {key}")).otherwise(status)
+    return parsed.withColumn(STATUS, status).drop(REC)
