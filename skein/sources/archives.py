@@ -37,12 +37,19 @@ LINES_SCHEMA = "file string, line_no bigint, line string, bad_utf8 boolean"
 
 
 def list_archives(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Listing of a folder as ``path, size_bytes, modified_utc``, hidden names included."""
+    """Listing of a folder as ``path, size_bytes, modified_utc``, hidden names included.
+
+    Paths keep the caller's spelling: a folder given without a scheme lists
+    paths without one.
+    """
     fs = HadoopFS(spark, folder)
+    bare = "://" not in folder and not folder.startswith("file:")
     out, todo = [], [folder.rstrip("/")]
     while todo:
         cur = todo.pop()
         for path, size, is_dir, mtime in fs.list(cur):
+            if bare and path.startswith("file:"):
+                path = path[len("file:"):]
             if is_dir:
                 if recursive:
                     todo.append(path)
