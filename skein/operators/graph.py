@@ -24,11 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.columns import SUBMISSION_PREFIX
-from skein.session import checkpoint_root
+from skein.session import checkpoint_root, write_and_read
 from skein.sources.tables import Tables
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+# Every this many rounds, state is written as a table instead of checkpointed,
+# which resets the planner's size estimates (see ``write_and_read``).
+RESET_EVERY = 5
+
+
+def _checkpoint(df: DataFrame, round_no: int = 1) -> DataFrame:
+    if round_no % RESET_EVERY == 0:
+        return write_and_read(df, "graph-round")
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -38,6 +45,7 @@ def _round_cap(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2)))) + 2
 
 
+
 def reply_nodes(comments: DataFrame) -> DataFrame:
     """Distinct (id, parent_id) pairs with both set."""
     return (comments.where(F.col("id").isNotNull() & F.col("parent_id").isNotNull())
@@ -65,19 +73,17 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
              .select(F.col("id").alias("u"), F.col("parent_id").alias("t"), F.lit(1).alias("d")))
     best = _checkpoint(best)
     open_ = _checkpoint(open_)
-    n_open = open_.count()
-    cap = _round_cap(nodes.count())
+    cap = _round_cap(open_.count())
     rounds = 0
-    while n_open > 0 and rounds < cap:
+    while rounds < cap and not open_.isEmpty():
         rounds += 1
         found = (open_.join(best.withColumnRenamed("id", "t"), "t")
                  .select(F.col("u").alias("id"), (F.col("d") + F.col("depth")).alias("depth"), "root_id"))
         best = _checkpoint(best.unionByName(found).groupBy("id")
-                           .agg(F.min("depth").alias("depth"), F.min("root_id").alias("root_id")))
+                           .agg(F.min("depth").alias("depth"), F.min("root_id").alias("root_id")), rounds)
         nxt = open_.alias("a").join(open_.alias("b"), F.col("a.t") == F.col("b.u"))
         open_ = _checkpoint(nxt.groupBy(F.col("a.u").alias("u"), F.col("b.t").alias("t"))
-                            .agg(F.min(F.col("a.d") + F.col("b.d")).alias("d")))
-        n_open = open_.count()
+                            .agg(F.min(F.col("a.d") + F.col("b.d")).alias("d")), rounds)
     return best
 
 
@@ -177,8 +183,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     e = _checkpoint(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     last = _fingerprint(e)
     cap = 4 * _round_cap(last[0]) + 8
-    for _ in range(cap):
-        e = _checkpoint(_small_star(_checkpoint(_large_star(e))))
+    for i in range(1, cap + 1):
+        large = _large_star(e).persist()
+        e = _checkpoint(_small_star(large), i)
+        large.unpersist()
         fp = _fingerprint(e)
         if fp == last:
             break
@@ -226,14 +234,14 @@ def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     jump = anc
     size = anc.count()
     cap = _round_cap(size + 1)
-    for _ in range(cap):
+    for i in range(1, cap + 1):
         if jump.isEmpty():
             break
         ext = (jump.alias("j").join(anc.alias("x"), F.col("j.a") == F.col("x.u"))
                .select(F.col("j.u").alias("u"), F.col("x.a").alias("a")))
-        anc = _checkpoint(anc.union(ext).distinct())
+        anc = _checkpoint(anc.union(ext).distinct(), i)
         jump = _checkpoint(jump.alias("j").join(jump.alias("k"), F.col("j.a") == F.col("k.u"))
-                           .select(F.col("j.u").alias("u"), F.col("k.a").alias("a")).distinct())
+                           .select(F.col("j.u").alias("u"), F.col("k.a").alias("a")).distinct(), i)
         new_size = anc.count()
         if new_size == size:
             break
@@ -296,13 +304,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return spark.createDataFrame([], "node string, rank double")
     ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = float(ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0)
-    for _ in range(max_rounds):
+    for i in range(1, max_rounds + 1):
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
         step = _checkpoint(ranks.join(contrib, "node", "left")
                            .select("node", "has_out", F.col("rank").alias("old"),
-                                   (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+                                   (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")),
+                           i)
         stats = step.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                          F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         ranks = step.drop("old")

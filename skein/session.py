@@ -131,3 +131,16 @@ def ship_package(spark: SparkSession) -> None:
     fs.write_bytes(target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     spark.conf.set(flag, target)
+
+
+def write_and_read(df, name: str = "table"):
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` and also resets the planner's size
+    estimate to the real file size (a checkpoint keeps the estimate of the
+    plan it replaced, which self-joins square round after round).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/skein-tables/{name}-{uuid.uuid4().hex[:16]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -63,7 +63,9 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     line = F.col(line_col)
     schema = T.ArrayType(record_schema(keys, variant_keys))
     arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, JSON_OPTIONS)
-    parsed = lines.withColumn("_arr", arr)
+    # The parse is the output of a generator, so filters on the status cannot
+    # be pushed below it and inline (and repeat) the parse in every branch.
+    parsed = lines.select("*", F.explode(F.array(arr)).alias("_arr"))
     a = F.col("_arr")
     status = (F.when(F.trim(line, F.lit(" \t\r\n")) == "", F.lit(REASON_BLANK))
                .when(a.isNull(), F.lit(REASON_MALFORMED))
