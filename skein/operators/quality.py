@@ -16,13 +16,26 @@ from skein.sources.records import STATUS, classify, lines_of_kind
 from skein.sources.tables import FORUM_COMMENTS, FORUM_SUBMISSIONS, Tables
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes (96 bits) of all columns, NULL-aware and position-aware.
+
+    Each column enters as an (is-null, value) pair, so a NULL in one column
+    cannot be confused with the same value in another.
+    """
+    parts = [F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]
+    return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
+
+
 def duplicate_ids(df: DataFrame, table_name: str) -> DataFrame:
     """Ids occurring in more than one row: row count and number of distinct row versions.
 
-    Rows are grouped by all columns first (NULLs equal), then by id, so both
-    counts come from one chain of aggregations.
+    Rows are reduced to ``(id, row fingerprint)`` before any shuffle, so long
+    texts never travel: the first aggregation counts rows per version map-side,
+    the second counts versions per id.  Two versions of one id would have to
+    collide in 96 hash bits to be counted as one.
     """
-    versions = df.where(F.col("id").isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    keyed = df.where(F.col("id").isNotNull()).select("id", *row_fingerprint(df))
+    versions = keyed.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return (per_id.where(F.col("rows") > 1)
             .select(F.lit(table_name).alias("table_name"), "id", "rows", "versions"))
