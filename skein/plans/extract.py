@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.columns import utc_month
-from skein.session import checkpoint_root, ship_package
+from skein.session import checkpoint_root, partitions_for, ship_package
 from skein.operators.lookups import COMMENTS_IN_MONTH_COLUMNS, SUBMISSIONS_IN_MONTH_COLUMNS
 
-ROWS_PER_TASK = 1_000_000
+# Input bytes per export task (from the size estimate of the rows to export).
+BYTES_PER_TASK = 256 * 1024 * 1024
 
 _WRITTEN = "subreddit string, month string, kind string, rows bigint, path string"
 
@@ -76,12 +77,11 @@ def _writer(out_root: str, kind: str, columns: list[str]):
 
 
 def export_kind(df: DataFrame, out_root: str, kind: str, columns: list[str],
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     ship_package(df.sparkSession)
     rows = (df.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull())
             .withColumn("month", utc_month("created_utc")))
-    n = rows.count()
-    parts = max(1, -(-n // rows_per_task))
+    parts = partitions_for(rows, bytes_per_task)
     ordered = (rows.repartitionByRange(parts, "subreddit", "month", "created_utc")
                .sortWithinPartitions("subreddit", "month", "created_utc")
                .select("subreddit", "month", *[c for c in columns if c not in ("subreddit",)]))

@@ -18,17 +18,17 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.session import HadoopFS
+from skein.session import HadoopFS, partitions_for
 
 CLUSTER_KEYS = ["subreddit", "created_utc"]
 BLOOM_COLUMNS = ["id", "author", "link_id", "parent_id"]
-ROWS_PER_FILE = 2_000_000
+# Target size of one clustered file, measured on the input's estimate.
+BYTES_PER_FILE = 256 * 1024 * 1024
 STATS = "_stats"
 
 STATS_SCHEMA = T.StructType([
@@ -84,10 +84,13 @@ def _fingerprint(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     return hashlib.sha1(json.dumps(items).encode("utf-8")).hexdigest()
 
 
-def cluster_table(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite ``df`` range-partitioned and sorted by community and time, with bloom filters."""
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_file))
+def cluster_table(df: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
+    """Rewrite ``df`` range-partitioned and sorted by community and time, with bloom filters.
+
+    The number of output files follows the input size estimate, so no extra
+    pass over the data is needed to choose it.
+    """
+    parts = partitions_for(df, bytes_per_file)
     keys = [c for c in CLUSTER_KEYS if c in df.columns]
     writer = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).write.mode("overwrite"))
     for c in BLOOM_COLUMNS:
@@ -97,7 +100,7 @@ def cluster_table(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
 
 
 def index_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                 rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+                 bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
     """Cluster every table into ``out_root/<name>`` and store statistics in ``out_root/_stats``.
 
     Returns the statistics table.  When ``out_root`` already holds a layout of
@@ -110,7 +113,7 @@ def index_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
     done = fs.read_text(marker)
     if done is None or json.loads(done).get("fingerprint") != fp:
         for name, df in tables.items():
-            cluster_table(df, f"{out_root}/{name}", rows_per_file)
+            cluster_table(df, f"{out_root}/{name}", bytes_per_file)
         stats = None
         for name in tables:
             s = column_statistics(spark.read.parquet(f"{out_root}/{name}"), name)

@@ -144,3 +144,21 @@ def write_and_read(df, name: str = "table"):
     path = f"{checkpoint_root(spark)}/skein-tables/{name}-{uuid.uuid4().hex[:16]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def partitions_for(df, target_bytes: int, most: int = 100_000) -> int:
+    """Number of partitions that gives about ``target_bytes`` of input each.
+
+    When the optimizer has no real estimate (it then reports about 2**63),
+    the session's ``spark.sql.shuffle.partitions`` is used.
+    """
+    size = estimated_bytes(df)
+    if size >= 2 ** 62:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(min(most, max(1, -(-size // target_bytes))))
