@@ -488,3 +488,47 @@ COMMENTS_PER_DAY_SQL = f"""
 SELECT subreddit, strftime({_ts('created_utc')}, '%Y-%m-%d') AS day, count(*) AS comments
 FROM forum_comments WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL GROUP BY 1, 2
 """
+
+
+# --- author_retention_monthly ----------------------------------------------------------------
+
+def _month_index(c) -> "F.Column":
+    """Months since 1970-01 of an epoch column (UTC)."""
+    ts = F.to_utc_timestamp(F.timestamp_seconds(c), F.current_timezone())
+    return (F.year(ts) - 1970) * 12 + F.month(ts) - 1
+
+
+def author_retention_monthly(comments: DataFrame) -> DataFrame:
+    """Per community and month: active commenters, and how many also commented the month before.
+
+    '[deleted]' and NULL authors are left out.  Both counts come from the
+    distinct (community, author, month) triples, joined to themselves one
+    month back on all three keys, so no group is ever gathered in one place.
+    """
+    active = (comments.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull()
+                             & F.col("author").isNotNull() & (F.col("author") != DELETED))
+              .select("subreddit", "author", _month_index(F.col("created_utc")).alias("m")).distinct())
+    before = active.select("subreddit", "author", (F.col("m") + 1).alias("m"), F.lit(True).alias("seen"))
+    joined = active.join(before, ["subreddit", "author", "m"], "left")
+    agg = joined.groupBy("subreddit", "m").agg(F.count(F.lit(1)).alias("active_authors"),
+                                               F.count("seen").alias("returning_authors"))
+    month = F.format_string("%04d-%02d", (F.floor(F.col("m") / 12) + 1970).cast("int"),
+                            (F.pmod(F.col("m"), 12) + 1).cast("int"))
+    return agg.select("subreddit", month.alias("month"), "active_authors", "returning_authors")
+
+
+AUTHOR_RETENTION_MONTHLY_SQL = f"""
+WITH a AS (SELECT DISTINCT subreddit, author,
+                  (year({_ts('created_utc')}) - 1970) * 12 + month({_ts('created_utc')}) - 1 AS m
+           FROM forum_comments
+           WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL AND author IS NOT NULL
+             AND author <> '[deleted]')
+SELECT a.subreddit, printf('%04d-%02d', CAST(floor(a.m / 12) AS INTEGER) + 1970, a.m % 12 + 1) AS month,
+       count(*) AS active_authors, count(b.author) AS returning_authors
+FROM a LEFT JOIN a b ON a.subreddit = b.subreddit AND a.author = b.author AND a.m = b.m + 1
+GROUP BY a.subreddit, a.m
+"""
+
+
+def run_author_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_retention_monthly(Tables(spark, data_dir).comments)

@@ -338,3 +338,38 @@ def author_reply_pagerank(comments: DataFrame, submissions: DataFrame) -> DataFr
 def run_author_reply_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return author_reply_pagerank(t.comments, t.submissions)
+
+
+# --- depth profile ----------------------------------------------------------------------------
+
+def reply_depth_profile(comments: DataFrame) -> DataFrame:
+    """Per community: how many of its reply nodes sit at each depth (NULL when unresolved)."""
+    depth = comment_depth(comments)
+    nodes = (comments.where(F.col("subreddit").isNotNull() & F.col("id").isNotNull()
+                            & F.col("parent_id").isNotNull())
+             .select("subreddit", "id", "parent_id").distinct())
+    joined = nodes.join(depth, ["id", "parent_id"])
+    return joined.groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments"))
+
+
+REPLY_DEPTH_PROFILE_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT id, parent_id FROM forum_comments
+                     WHERE id IS NOT NULL AND parent_id IS NOT NULL),
+d(id, depth) AS (
+  SELECT id, 1 FROM n WHERE starts_with(parent_id, 't3_')
+  UNION
+  SELECT n.id, d.depth + 1 FROM n JOIN d ON n.parent_id = d.id
+  WHERE d.depth < (SELECT count(*) FROM n)),
+best AS (SELECT id, min(depth) AS depth FROM d GROUP BY id),
+nd AS (SELECT n.id, n.parent_id,
+              CAST(CASE WHEN starts_with(n.parent_id, 't3_') THEN 1 ELSE b.depth + 1 END AS INTEGER) AS depth
+       FROM n LEFT JOIN best b ON b.id = n.parent_id),
+s AS (SELECT DISTINCT subreddit, id, parent_id FROM forum_comments
+      WHERE subreddit IS NOT NULL AND id IS NOT NULL AND parent_id IS NOT NULL)
+SELECT s.subreddit, nd.depth, count(*) AS comments
+FROM s JOIN nd ON s.id = nd.id AND s.parent_id = nd.parent_id GROUP BY 1, 2
+"""
+
+
+def run_reply_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reply_depth_profile(Tables(spark, data_dir).comments)
