@@ -65,7 +65,7 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int | None = None) -
 
 
 def run_stratified_comment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratified_sample(Tables(spark, data_dir).comments, 0.01, seed=20240601)
+    return stratified_sample(Tables(spark, data_dir).comments, 0.01, seed=42)
 
 
 def frequent_values(df: DataFrame, col: str, min_share: float, count_name: str = "count") -> DataFrame:

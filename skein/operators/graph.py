@@ -174,13 +174,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(centre).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Weakly connected components; each vertex is labelled with its component's smallest vertex.
+def _star_components(e: DataFrame) -> DataFrame:
+    """Smallest vertex of each component of the undirected edge set ``e(u, v)``, as ``(u, component)``.
 
-    ``vertices(vertex)`` and ``edges(src, dst)``; edge direction is ignored.
+    Alternates large-star and small-star rounds until the edge set stops
+    changing; only vertices that have an edge get a row.
     """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    e = _checkpoint(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    e = _checkpoint(e.where(F.col("u") != F.col("v"))
+                    .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     last = _fingerprint(e)
     cap = 4 * _round_cap(last[0]) + 8
     for i in range(1, cap + 1):
@@ -192,9 +193,66 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         last = fp
     both = e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    label = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-    out = vertices.join(label, vertices["vertex"] == label["u"], "left")
-    return out.select("vertex", F.coalesce("component", "vertex").alias("component"))
+    return both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
+
+
+def _forest_roots(parent: DataFrame) -> DataFrame:
+    """Follow ``parent(v, t)`` pointers (one per vertex) to the end: ``(v, r)``.
+
+    Pointer jumping: open rows double their reach each round and finish when
+    they point at a vertex without a parent.  Rows caught in a cycle stop
+    after the round cap and keep some vertex of the cycle as ``r``; callers
+    merge those through the edges of the cycle.
+    """
+    has_parent = parent.select(F.col("v").alias("t"), F.lit(True).alias("_more"))
+    state = _checkpoint(parent.join(has_parent, "t", "left")
+                        .select("v", "t", F.coalesce("_more", F.lit(False)).alias("open")))
+    cap = _round_cap(state.where("open").count())
+    for i in range(1, cap + 1):
+        if state.where("open").isEmpty():
+            break
+        nxt = state.where("open").alias("a").join(state.alias("b"), F.col("a.t") == F.col("b.v"), "left")
+        moved = nxt.select(F.col("a.v").alias("v"), F.coalesce(F.col("b.t"), F.col("a.t")).alias("t"),
+                           F.coalesce(F.col("b.open"), F.lit(False)).alias("open"))
+        state = _checkpoint(state.where(~F.col("open")).unionByName(moved), i)
+    return state.select("v", F.col("t").alias("r"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Weakly connected components; each vertex is labelled with its component's smallest vertex.
+
+    ``vertices(vertex)`` and ``edges(src, dst)``; edge direction is ignored.
+    Reply graphs are almost forests, so each vertex first follows its smallest
+    parent to a representative root (pointer jumping, ``log2(depth)``
+    rounds).  Only edges that join different representatives -- extra
+    parents and cycles -- go through the general large-star/small-star
+    contraction, which is then small.
+    """
+    e = _checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    parent = e.groupBy(F.col("dst").alias("v")).agg(F.min("src").alias("t"))
+    roots = _forest_roots(parent)
+    rep = _checkpoint(vertices.join(roots, vertices["vertex"] == roots["v"], "left")
+                      .select("vertex", F.coalesce("r", "vertex").alias("r")))
+    low = rep.groupBy("r").agg(F.min("vertex").alias("low"))
+    # Edges whose ends have different representatives: every edge not chosen as
+    # a parent pointer, and pointers that ended inside a cycle.
+    chosen = parent.select(F.col("t").alias("src"), F.col("v").alias("dst"), F.lit(True).alias("_chosen"))
+    other = (e.join(chosen, ["src", "dst"], "left").where(F.col("_chosen").isNull()).select("src", "dst")
+             .unionByName(parent.join(roots.where(F.col("r") != F.col("v")), "v")
+                          .select(F.col("t").alias("src"), F.col("v").alias("dst"))))
+    ra = rep.select(F.col("vertex").alias("src"), F.col("r").alias("u"))
+    rb = rep.select(F.col("vertex").alias("dst"), F.col("r").alias("v"))
+    cross = _checkpoint(other.join(ra, "src").join(rb, "dst").select("u", "v")
+                        .where(F.col("u") != F.col("v")))
+    if cross.isEmpty():
+        comp = cross.select("u", F.col("v").alias("component"))
+    else:
+        comp = _star_components(cross)
+    merged = (low.join(comp, low["r"] == comp["u"], "left")
+              .select("r", "low", F.coalesce("component", "r").alias("c")))
+    label = merged.groupBy("c").agg(F.min("low").alias("label"))
+    per_rep = merged.join(label, "c").select("r", "label")
+    return rep.join(per_rep, "r").select("vertex", F.col("label").alias("component"))
 
 
 def reply_graph_components(comments: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ Reading: Spark's built-in zstd codec refuses frames whose window exceeds
 bytes on ``\\n`` and decodes each line as UTF-8, yielding Arrow batches of
 ``file, line_no, line, bad_utf8`` -- JSON parsing then happens in the JVM.
 A read that ends inside a frame fails the task, and with it the job, so a
-truncated archive never yields partial lines.  Archives are spread over
-tasks largest first; a single archive is one task however it is read, so
-callers with fewer archives than cores should repartition the lines before
-parsing.
+truncated archive never yields partial lines.  A single archive is one task
+however it is read, so with fewer archives than task slots the lines are
+redistributed before parsing.
 
 ``read_archive_lines_builtin`` is the faster path for archives whose windows
 fit Spark's codec; it gives no line numbers.
@@ -130,19 +129,23 @@ def _read_task(batches):
                                                   "bad_utf8": bad})
 
 
-def read_archive_lines(archives: DataFrame) -> DataFrame:
+def read_archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
     """Lines of the archives in ``archives(path, size_bytes)``: one task per archive.
 
-    Archives are ordered largest first and spread round-robin, so the biggest
-    ones start first and tasks stay balanced.
+    Decompression of one archive cannot be split, but what follows can: when
+    there are fewer archives than task slots and ``spread`` is set, the lines
+    are redistributed round-robin so that parsing uses every slot.
     """
-    ship_package(archives.sparkSession)
+    spark = archives.sparkSession
+    ship_package(spark)
     n = archives.count()
     if n == 0:
-        return archives.sparkSession.createDataFrame([], LINES_SCHEMA)
-    ordered = archives.select("path", "size_bytes").orderBy(F.desc("size_bytes"), "path")
-    spread = ordered.repartition(n)
-    return spread.select("path").mapInArrow(_read_task, LINES_SCHEMA)
+        return spark.createDataFrame([], LINES_SCHEMA)
+    lines = archives.select("path").repartition(n).mapInArrow(_read_task, LINES_SCHEMA)
+    slots = spark.sparkContext.defaultParallelism
+    if spread and n < slots:
+        lines = lines.repartition(slots)
+    return lines
 
 
 def scan_archive_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -156,6 +159,31 @@ def scan_archive_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return read_archive_lines(spark.createDataFrame(rows, "path string, size_bytes bigint"))
 
 
+def scan_typed_ndjson(spark: SparkSession, paths: Sequence[str], spec) -> DataFrame:
+    """Many archives read as one table with a declared profile; bad lines are skipped.
+
+    Fields are matched by name, unknown keys ignored and missing keys NULL,
+    whatever order or subset each archive's records use.
+    """
+    from skein.sources.records import project
+
+    return project(scan_archive_lines(spark, paths), spec)
+
+
+def route_by_kind(listing: DataFrame) -> dict[str, DataFrame]:
+    """Split archive paths into ``comments`` and ``submissions`` by suffix.
+
+    Refuses (before anything is read) when any path has another suffix.
+    """
+    from skein.functions.columns import archive_kind
+
+    tagged = listing.withColumn("kind", archive_kind("path"))
+    unknown = tagged.where(F.col("kind").isNull()).select("path").limit(5).collect()
+    if unknown:
+        raise ValueError("not an archive of a known kind: " + ", ".join(r.path for r in unknown))
+    return {k: tagged.where(F.col("kind") == k).drop("kind") for k in ("comments", "submissions")}
+
+
 def read_archive_lines_builtin(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines through Spark's own zstd codec (windows up to 128 MiB; no line numbers)."""
     return (spark.read.option("lineSep", "\n").text(list(paths))

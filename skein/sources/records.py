@@ -151,6 +151,15 @@ def filter_by_value_type(lines: DataFrame, field: str, type_name: str) -> DataFr
                   .select("file", "line_no"))
 
 
+def filter_column_type(df: DataFrame, column: str, type_name: str) -> DataFrame:
+    """Rows of a typed table whose ``column`` has SQL type ``type_name`` (any case).
+
+    On a typed table every value has the column's type, so this keeps all rows
+    or none; ``filter_by_value_type`` looks at the JSON type in raw lines.
+    """
+    return df.where(F.upper(F.typeof(F.col(column))) == F.lit(type_name.upper()))
+
+
 def raw_json_fields(lines: DataFrame, json_keys: Sequence[str], int_keys: Sequence[str]) -> DataFrame:
     """Keys that no profile keeps, straight from the raw lines.
 

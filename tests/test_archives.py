@@ -81,3 +81,26 @@ def test_empty_archive_reads_no_lines_and_is_reported(spark):
     assert [(r.id, r.score) for r in rows] == [("t1_a1", 12)]
     q = Dataset(spark, root).table("quarantine").collect()
     assert [(r.line_no, r.reason) for r in q] == [(1, "malformed JSON")]
+
+
+def test_typed_scan_routing_and_type_filter(spark):
+    d = tempfile.mkdtemp(prefix="skein-arch-")
+    a = os.path.join(d, "one_comments.zst")
+    b = os.path.join(d, "two_comments.zst")
+    _write(a, [b'{"id":"x","score":1,"extra":{"k":[1]}}\n{"score":"n/a","id":"y"}'])
+    _write(b, [b'{"author":"ann","id":"z"}\nnull'])
+    from skein.functions.specs import COMMENTS_WIDE
+    from skein.sources.records import filter_column_type
+
+    rows = archives.scan_typed_ndjson(spark, [a, b], COMMENTS_WIDE)
+    got = sorted((r.id, r.score, r.author) for r in rows.collect())
+    assert got == [("x", 1, None), ("y", None, None), ("z", None, "ann")]
+    assert filter_column_type(rows, "score", "bigint").count() == 3
+    assert filter_column_type(rows, "score", "VARCHAR").count() == 0
+    listing = archives.list_archives(spark, d)
+    routed = archives.route_by_kind(listing)
+    assert routed["comments"].count() == 2 and routed["submissions"].count() == 0
+    with open(os.path.join(d, "README.txt"), "w") as fh:
+        fh.write("made-up file that is not an archive\n")
+    with pytest.raises(ValueError):
+        archives.route_by_kind(archives.list_archives(spark, d))

@@ -200,3 +200,11 @@ def test_stream_ingest_survives_restart(spark, data_dir):
     cols = [(c.name, c.dtype) for c in COMMENTS_FULL.columns]
     want = ref.project(pdf["line"].tolist(), cols, "t1_", True)
     assert_same_rows(spark_rows(ingested_comments(spark, root)), want)
+
+
+def test_sample_rows_are_input_rows(spark, data_dir):
+    t = Tables(spark, data_dir)
+    sample = approx.run_stratified_comment_sample(spark, data_dir)
+    assert sample.columns == t.comments.columns
+    assert sample.exceptAll(t.comments).count() == 0
+    assert sample.count() <= t.comments.count()

@@ -109,3 +109,19 @@ def test_author_pagerank_drops_self_and_deleted(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     assert got == pytest.approx(_brute_pagerank([("ann", "dee", 1.0), ("bob", "ann", 1.0),
                                                  ("ann", "bob", 1.0)]))
+
+
+def test_components_with_extra_parents_and_cycles(spark):
+    rows = [
+        ("t1_a", "t3_s", "t3_s"), ("t1_b", "t1_a", "t3_s"),
+        ("t1_b", "t3_x", "t3_x"),                       # a second parent joins two trees
+        ("t1_y", "t3_x", "t3_x"),
+        ("t1_f", "t1_g", "t3_s"), ("t1_g", "t1_h", "t3_s"), ("t1_h", "t1_f", "t3_s"),   # a cycle
+        ("t1_k", "t1_h", "t3_s"),
+        ("t1_m", "t1_missing", "t3_s"),
+    ]
+    comp = {r.vertex: r.component for r in graph.reply_graph_components(_comments(spark, rows)).collect()}
+    assert {comp[v] for v in ["t1_a", "t1_b", "t3_s", "t3_x", "t1_y"]} == {"t1_a"}
+    assert {comp[v] for v in ["t1_f", "t1_g", "t1_h", "t1_k"]} == {"t1_f"}
+    assert comp["t1_m"] == "t1_m" and comp["t1_missing"] == "t1_m"
+    assert len(comp) == 11
