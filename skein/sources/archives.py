@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from skein.session import HadoopFS, ship_package
 
 MAX_WINDOW = 2 ** 31
-READ_SIZE = 1024 * 1024
+# Compressed bytes per read: bounds the decompressed block held at once.
+READ_SIZE = 64 * 1024
 BATCH_LINES = 8192
 
 LINES_SCHEMA = "file string, line_no bigint, line string, bad_utf8 boolean"
@@ -68,13 +69,16 @@ def _open(path: str):
     return open(local, "rb")
 
 
-def _split_lines(path: str):
-    """Yield (line_no, bytes) of one archive; raise if its last frame is cut off."""
+def _split_blocks(path: str):
+    """Yield lists of complete lines (bytes, without ``\\n``) of one archive, in order.
+
+    Lines are cut per decompressed block, so a character split across reads
+    stays whole; raises if the last frame is cut off.
+    """
     import zstandard
 
     dctx = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
     pending = b""
-    line_no = 0
     with _open(path) as fh:
         dobj = dctx.decompressobj()
         in_frame = False
@@ -93,16 +97,46 @@ def _split_lines(path: str):
                     in_frame = False
                 else:
                     data = b""
-            block = pending + b"".join(out)
-            parts = block.split(b"\n")
+            parts = (pending + b"".join(out)).split(b"\n")
             pending = parts.pop()
-            for p in parts:
-                yield line_no, p
-                line_no += 1
+            if parts:
+                yield parts
         if in_frame:
             raise IOError(f"truncated zstd archive: {path}")
     if pending:
-        yield line_no, pending
+        yield [pending]
+
+
+def _split_lines(path: str):
+    """Yield (line_no, bytes) of one archive; raise if its last frame is cut off."""
+    n = 0
+    for block in _split_blocks(path):
+        for line in block:
+            yield n, line
+            n += 1
+
+
+def _decode(block: list) -> tuple:
+    """Arrow arrays of the text and the invalid-UTF-8 flag of a block of lines.
+
+    The whole block is validated at once by Arrow; only a block holding an
+    invalid line falls back to decoding line by line.
+    """
+    import pyarrow as pa
+
+    raw = pa.array(block, type=pa.large_binary())
+    try:
+        return raw.cast(pa.large_string()).cast(pa.string()), pa.nulls(len(block), pa.bool_()).fill_null(False)
+    except (pa.ArrowInvalid, UnicodeDecodeError):
+        texts, bad = [], []
+        for line in block:
+            try:
+                texts.append(line.decode("utf-8"))
+                bad.append(False)
+            except UnicodeDecodeError:
+                texts.append(line.decode("utf-8", errors="replace"))
+                bad.append(True)
+        return pa.array(texts, type=pa.string()), pa.array(bad, type=pa.bool_())
 
 
 def _read_task(batches):
@@ -110,23 +144,16 @@ def _read_task(batches):
 
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            files, nos, texts, bad = [], [], [], []
-            for no, raw in _split_lines(path):
-                try:
-                    text, broken = raw.decode("utf-8"), False
-                except UnicodeDecodeError:
-                    text, broken = raw.decode("utf-8", errors="replace"), True
-                files.append(path)
-                nos.append(no)
-                texts.append(text)
-                bad.append(broken)
-                if len(files) >= BATCH_LINES:
-                    yield pa.RecordBatch.from_pydict({"file": files, "line_no": nos, "line": texts,
-                                                      "bad_utf8": bad})
-                    files, nos, texts, bad = [], [], [], []
-            if files:
-                yield pa.RecordBatch.from_pydict({"file": files, "line_no": nos, "line": texts,
-                                                  "bad_utf8": bad})
+            n = 0
+            for block in _split_blocks(path):
+                for start in range(0, len(block), BATCH_LINES):
+                    part = block[start:start + BATCH_LINES]
+                    text, bad = _decode(part)
+                    k = len(part)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * k, type=pa.string()), pa.array(range(n, n + k), type=pa.int64()),
+                         text, bad], names=["file", "line_no", "line", "bad_utf8"])
+                    n += k
 
 
 def read_archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
