@@ -110,7 +110,7 @@ def thread_root_resolution(comments: DataFrame) -> DataFrame:
     return out.withColumn("consistent", F.col("root_id") == F.col("link_id"))
 
 
-# Reference statements of the two results above, as recursive SQL (DuckDB).
+# The two results above stated as recursive SQL (DuckDB dialect).
 COMMENT_DEPTH_SQL = """
 WITH RECURSIVE n AS (SELECT DISTINCT id, parent_id FROM forum_comments
                      WHERE id IS NOT NULL AND parent_id IS NOT NULL),

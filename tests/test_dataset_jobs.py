@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference_parse as ref
+import brute_force_parse as ref
 from conftest import assert_same_rows, spark_rows
 from skein.functions.specs import COMMENTS_FULL
 from skein.operators import approx, quality

@@ -1,4 +1,4 @@
-"""Line parsing and loading against the brute-force rules in ``reference_parse``."""
+"""Line parsing and loading against the brute-force rules in ``brute_force_parse``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference_parse as ref
+import brute_force_parse as ref
 from conftest import assert_same_rows, spark_rows
 from skein.functions import columns as C
 from skein.functions.specs import (COMMENTS_FULL, COMMENTS_THIN, COMMENTS_WIDE, SUBMISSIONS_FULL,
