@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.columns import (COMMENT_PREFIX, SUBMISSION_PREFIX,
@@ -201,5 +200,5 @@ def raw_spec() -> TableSpec:
 __all__ = [
     "ColumnSpec", "TableSpec", "column", "computed", "profile", "raw_spec", "PROFILES",
     "SUBMISSIONS_FULL", "SUBMISSIONS_THIN", "SUBMISSIONS_WIDE",
-    "COMMENTS_FULL", "COMMENTS_THIN", "COMMENTS_WIDE", "F",
+    "COMMENTS_FULL", "COMMENTS_THIN", "COMMENTS_WIDE",
 ]
