@@ -60,31 +60,37 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     the id.  Ids whose chains break (a parent comment never loaded) or only
     cycle get no row.
 
-    State per round: ``best`` (one row per id: best depth and root found so
-    far) and ``open`` (id, target, distance) for chains not yet at a
-    submission, each ``distance`` being exactly ``2**round``.  An open chain
-    takes its target's best (finished paths) and its target's open chains
-    (doubling its reach).
+    One state table per round holds ``best`` rows (an id's best depth and
+    root found so far, ``open`` false) and ``open`` rows (id, target,
+    distance) for chains not yet at a submission, each distance exactly
+    ``2**round``.  An open chain takes its target's best rows (finished paths)
+    and its target's open rows (doubling its reach).
     """
     is_root = F.col("parent_id").startswith(SUBMISSION_PREFIX)
     best = (nodes.where(is_root).groupBy("id")
-            .agg(F.lit(1).alias("depth"), F.min("parent_id").alias("root_id")))
-    open_ = (nodes.where(~is_root)
-             .select(F.col("id").alias("u"), F.col("parent_id").alias("t"), F.lit(1).alias("d")))
-    best = _checkpoint(best)
-    open_ = _checkpoint(open_)
-    cap = _round_cap(open_.count())
+            .agg(F.lit(1).alias("d"), F.min("parent_id").alias("root_id"))
+            .select(F.col("id").alias("u"), F.lit(None).cast("string").alias("t"), "d", "root_id",
+                    F.lit(False).alias("open")))
+    open_ = nodes.where(~is_root).select(F.col("id").alias("u"), F.col("parent_id").alias("t"),
+                                         F.lit(1).alias("d"), F.lit(None).cast("string").alias("root_id"),
+                                         F.lit(True).alias("open"))
+    state = _checkpoint(best.unionByName(open_))
+    cap = _round_cap(state.where("open").count())
     rounds = 0
-    while rounds < cap and not open_.isEmpty():
+    while rounds < cap and not state.where("open").isEmpty():
         rounds += 1
-        found = (open_.join(best.withColumnRenamed("id", "t"), "t")
-                 .select(F.col("u").alias("id"), (F.col("d") + F.col("depth")).alias("depth"), "root_id"))
-        best = _checkpoint(best.unionByName(found).groupBy("id")
-                           .agg(F.min("depth").alias("depth"), F.min("root_id").alias("root_id")), rounds)
-        nxt = open_.alias("a").join(open_.alias("b"), F.col("a.t") == F.col("b.u"))
-        open_ = _checkpoint(nxt.groupBy(F.col("a.u").alias("u"), F.col("b.t").alias("t"))
-                            .agg(F.min(F.col("a.d") + F.col("b.d")).alias("d")), rounds)
-    return best
+        a = state.where("open").select("u", "t", F.col("d").alias("da"))
+        b = state.select(F.col("u").alias("t"), F.col("t").alias("tb"), F.col("d").alias("db"),
+                         "root_id", "open")
+        step = a.join(b, "t").select("u", F.col("tb").alias("t"), (F.col("da") + F.col("db")).alias("d"),
+                                     "root_id", "open")
+        done = (state.where(~F.col("open")).unionByName(step.where(~F.col("open")))
+                .groupBy("u").agg(F.min("d").alias("d"), F.min("root_id").alias("root_id"))
+                .select("u", F.lit(None).cast("string").alias("t"), "d", "root_id", F.lit(False).alias("open")))
+        still = (step.where("open").groupBy("u", "t").agg(F.min("d").alias("d"))
+                 .select("u", "t", "d", F.lit(None).cast("string").alias("root_id"), F.lit(True).alias("open")))
+        state = _checkpoint(done.unionByName(still), rounds)
+    return state.where(~F.col("open")).select(F.col("u").alias("id"), F.col("d").alias("depth"), "root_id")
 
 
 def comment_depth(comments: DataFrame) -> DataFrame:
