@@ -86,9 +86,10 @@ class Dataset:
             tables.setdefault(name, {"batches": []})["profile"] = prof
         path = f"{self.root}/{MANIFEST_DIR}/{v + 1:010d}.json"
         self.fs.mkdirs(f"{self.root}/{MANIFEST_DIR}")
-        if self.fs.exists(path):
-            raise RuntimeError(f"another writer committed version {v + 1} of {self.root}")
-        self.fs.write_text(path, json.dumps(st, sort_keys=True))
+        try:
+            self.fs.write_text(path, json.dumps(st, sort_keys=True), overwrite=False)
+        except Exception as exc:
+            raise RuntimeError(f"another writer committed version {v + 1} of {self.root}") from exc
         return v + 1
 
     # -- data -----------------------------------------------------------------

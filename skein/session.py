@@ -74,15 +74,16 @@ class HadoopFS:
     def delete(self, p: str, recursive: bool = True) -> bool:
         return bool(self._fs.delete(self._path(p), recursive))
 
-    def write_bytes(self, p: str, data: bytes) -> None:
-        out = self._fs.create(self._path(p), True)
+    def write_bytes(self, p: str, data: bytes, overwrite: bool = True) -> None:
+        """Write a small file; with ``overwrite=False`` creation fails if it exists."""
+        out = self._fs.create(self._path(p), overwrite)
         try:
             out.write(bytearray(data))
         finally:
             out.close()
 
-    def write_text(self, p: str, text: str) -> None:
-        self.write_bytes(p, text.encode("utf-8"))
+    def write_text(self, p: str, text: str, overwrite: bool = True) -> None:
+        self.write_bytes(p, text.encode("utf-8"), overwrite)
 
     def read_text(self, p: str) -> str | None:
         if not self.exists(p):

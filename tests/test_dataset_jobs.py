@@ -208,3 +208,17 @@ def test_sample_rows_are_input_rows(spark, data_dir):
     assert sample.columns == t.comments.columns
     assert sample.exceptAll(t.comments).count() == 0
     assert sample.count() <= t.comments.count()
+
+
+def test_commit_refuses_a_taken_version(spark):
+    root = work_dir(spark, "test-commit")
+    ds = Dataset(spark, root)
+    ds.write_batch("t", spark.range(3), "b1")
+    assert ds.commit(appends={"t": "b1"}) == 1
+    other = Dataset(spark, root)
+    real_state = other.state
+    other.state = lambda: (0, {"tables": {}})   # a writer that missed version 1
+    with pytest.raises(RuntimeError):
+        other.commit(appends={"t": "b2"})
+    other.state = real_state
+    assert ds.table("t").count() == 3
