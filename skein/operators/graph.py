@@ -289,28 +289,33 @@ def run_reply_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Number of distinct vertices reachable forward from each vertex (itself excluded).
 
-    ``anc`` holds (node, ancestor) pairs within distance ``2**k`` and ``jump``
-    the pairs at exactly ``2**k``; each round extends every jump by the
-    ancestors of its end, doubling the covered distance.
+    One state table per round holds ``anc`` rows (node, ancestor within
+    distance ``2**k``) and ``jump`` rows (node, ancestor at exactly ``2**k``);
+    each round extends every jump by the ancestors of its end, doubling the
+    covered distance.  Rounds stop when no jump is left or, in a cycle, when
+    the ancestor relation stops growing.
     """
     step = edges.select(F.col("dst").alias("u"), F.col("src").alias("a")).distinct()
-    anc = _checkpoint(step)
-    jump = anc
-    size = anc.count()
+    state = _checkpoint(step.withColumn("jump", F.lit(False))
+                        .unionByName(step.withColumn("jump", F.lit(True))))
+    size = state.where(~F.col("jump")).count()
     cap = _round_cap(size + 1)
     for i in range(1, cap + 1):
+        jump = state.where("jump").select("u", "a")
         if jump.isEmpty():
             break
+        anc = state.where(~F.col("jump")).select("u", "a")
         ext = (jump.alias("j").join(anc.alias("x"), F.col("j.a") == F.col("x.u"))
                .select(F.col("j.u").alias("u"), F.col("x.a").alias("a")))
-        anc = _checkpoint(anc.union(ext).distinct(), i)
-        jump = _checkpoint(jump.alias("j").join(jump.alias("k"), F.col("j.a") == F.col("k.u"))
-                           .select(F.col("j.u").alias("u"), F.col("k.a").alias("a")).distinct(), i)
-        new_size = anc.count()
+        far = (jump.alias("j").join(jump.alias("k"), F.col("j.a") == F.col("k.u"))
+               .select(F.col("j.u").alias("u"), F.col("k.a").alias("a")))
+        state = _checkpoint(anc.union(ext).distinct().withColumn("jump", F.lit(False))
+                            .unionByName(far.distinct().withColumn("jump", F.lit(True))), i)
+        new_size = state.where(~F.col("jump")).count()
         if new_size == size:
             break
         size = new_size
-    counts = (anc.where(F.col("u") != F.col("a")).groupBy("a")
+    counts = (state.where(~F.col("jump") & (F.col("u") != F.col("a"))).groupBy("a")
               .agg(F.count(F.lit(1)).alias("descendants")))
     out = vertices.join(counts, vertices["vertex"] == counts["a"], "left")
     return out.select("vertex", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"))
