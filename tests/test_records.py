@@ -176,3 +176,25 @@ def test_utc_formatting_ignores_session_zone(spark):
         assert df.select(C.utc_day("t"), C.utc_month("t")).first() == ("2023-12-01", "2023-12")
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_raw_load_matches_brute_force(spark, data_dir):
+    pdf = pd.read_parquet(os.path.join(data_dir, "archive_lines.parquet"))
+    want = []
+    for f, line in pdf[["file", "line"]].itertuples(index=False):
+        kind = "comments" if f.endswith("_comments.zst") else "submissions" if f.endswith("_submissions.zst") else None
+        obj = ref.parse_object(line)
+        if kind is None or obj is None:
+            continue
+        sub = f.rsplit("/", 1)[-1].rsplit("_", 1)[0]
+        want.append((kind, sub, ref.to_int(obj.get("created_utc")), ref.to_str(obj.get("author")), line))
+    got = jobs.run_load_raw_archives(spark, data_dir)
+    assert got.columns == ["kind", "sub", "time", "author", "body"]
+    assert_same_rows(spark_rows(got), want)
+
+
+def test_thin_load_is_full_load_projected(spark, data_dir):
+    full = jobs.run_load_typed_comments(spark, data_dir)
+    thin = jobs.run_load_thin_comments(spark, data_dir)
+    proj = full.select(*thin.columns)
+    assert proj.exceptAll(thin).count() == 0 and thin.exceptAll(proj).count() == 0
