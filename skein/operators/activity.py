@@ -377,11 +377,19 @@ def keyword_mentions_monthly(comments: DataFrame, keyword: str) -> DataFrame:
     Matching ignores case and Unicode composition: the body and the keyword
     are both NFC-normalised and lower-cased before a substring test.
     """
+    import re
     import unicodedata
 
     needle = unicodedata.normalize("NFC", keyword).lower()
     rows = comments.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull()
                           & F.col("body").isNotNull())
+    # Cheap prefilter before normalising: NFC and lower-casing never turn other
+    # characters into the ASCII letters a-z except i and k (dotted capital I,
+    # Kelvin sign), so a matching body already contains the keyword's longest
+    # run of the other ASCII letters once lower-cased.
+    runs = re.findall(r"[a-hjl-z]+", needle)
+    if runs:
+        rows = rows.where(F.lower(F.col("body")).contains(F.lit(max(runs, key=len))))
     hits = rows.where(nfc_lower(F.col("body")).contains(F.lit(needle)))
     return (hits.groupBy("subreddit", utc_month("created_utc").alias("month"))
             .agg(F.countDistinct("id").alias("mentions")))

@@ -198,3 +198,13 @@ def test_thin_load_is_full_load_projected(spark, data_dir):
     thin = jobs.run_load_thin_comments(spark, data_dir)
     proj = full.select(*thin.columns)
     assert proj.exceptAll(thin).count() == 0 and thin.exceptAll(proj).count() == 0
+
+
+def test_keyword_matching_ignores_case_and_composition(spark):
+    from skein.operators.activity import keyword_mentions_monthly
+
+    bodies = ["Le CAFÉ ouvre", "café noir", "un cafe", "CAFÉ!", "café", "KAFÉ"]
+    rows = [("s", 1704067200 + i, body, f"t1_{i}") for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "subreddit string, created_utc bigint, body string, id string")
+    got = keyword_mentions_monthly(df, "café").collect()
+    assert [(r.subreddit, r.month, r.mentions) for r in got] == [("s", "2024-01", 4)]
