@@ -286,9 +286,57 @@ def run_reply_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- subtree sizes ----------------------------------------------------------------------
 
+def _forest_counts(vertices: DataFrame, parent: DataFrame) -> DataFrame | None:
+    """Descendants per vertex when every vertex has at most one parent and no cycle.
+
+    ``f_k(v)`` counts descendants within distance ``2**k`` and ``J_k(w)`` is the
+    ancestor exactly ``2**k`` above ``w``.  In a forest every descendant of
+    ``v`` between ``2**k + 1`` and ``2**(k+1)`` below it lies below exactly one
+    ``w`` with ``J_k(w) = v``, so ``f_{k+1}(v) = f_k(v) + sum of f_k(w)`` over
+    those ``w``: one aggregation and one pointer join per round, linear work,
+    no ancestor pairs.  Returns None when pointers still remain after the
+    round cap, which means a cycle.
+    """
+    state = (vertices.join(parent, vertices["vertex"] == parent["v"], "left")
+             .select(F.col("vertex").alias("w"), F.col("t").alias("j")))
+    children = parent.groupBy(F.col("t").alias("w")).agg(F.count(F.lit(1)).alias("f"))
+    state = _checkpoint(state.join(children, "w", "left")
+                        .select("w", "j", F.coalesce("f", F.lit(0)).cast("bigint").alias("f")))
+    cap = _round_cap(state.count())
+    for i in range(1, cap + 2):
+        live = state.where(F.col("j").isNotNull())
+        if live.isEmpty():
+            return state.select(F.col("w").alias("vertex"), F.col("f").alias("descendants"))
+        if i > cap:
+            return None
+        add = live.groupBy(F.col("j").alias("w")).agg(F.sum("f").alias("add"))
+        up = state.select(F.col("w").alias("j"), F.col("j").alias("j2"))
+        state = _checkpoint(state.join(add, "w", "left").join(up, "j", "left")
+                            .select("w", F.col("j2").alias("j"),
+                                    (F.col("f") + F.coalesce("add", F.lit(0))).alias("f")), i)
+    return None
+
+
 def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Number of distinct vertices reachable forward from each vertex (itself excluded).
 
+    Reply graphs are forests in practice: then the linear-work doubling of
+    ``_forest_counts`` applies.  A vertex with several parents or a cycle
+    switches to ``_reachable_counts``, which is exact for any graph.
+    """
+    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+    parent = e.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("n"), F.min("src").alias("t"))
+    parent = _checkpoint(parent)
+    if parent.where(F.col("n") > 1).isEmpty():
+        counts = _forest_counts(vertices, parent.select("v", "t"))
+        if counts is not None:
+            return counts
+    return _reachable_counts(vertices, edges)
+
+
+def _reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct vertices reachable from each vertex, for any graph (several parents, cycles).
+
     One state table per round holds ``anc`` rows (node, ancestor within
     distance ``2**k``) and ``jump`` rows (node, ancestor at exactly ``2**k``);
     each round extends every jump by the ancestors of its end, doubling the

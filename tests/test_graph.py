@@ -125,3 +125,16 @@ def test_components_with_extra_parents_and_cycles(spark):
     assert {comp[v] for v in ["t1_f", "t1_g", "t1_h", "t1_k"]} == {"t1_f"}
     assert comp["t1_m"] == "t1_m" and comp["t1_missing"] == "t1_m"
     assert len(comp) == 11
+
+
+def test_subtree_sizes_with_extra_parents_and_cycles(spark):
+    # A vertex with two parents and a cycle: counts are distinct reachable vertices.
+    rows = [("t1_a", "t3_s", "t3_s"), ("t1_b", "t1_a", "t3_s"), ("t1_b", "t3_x", "t3_x"),
+            ("t1_c", "t1_b", "t3_s"), ("t1_f", "t1_g", "t3_s"), ("t1_g", "t1_f", "t3_s"),
+            ("t1_h", "t1_g", "t3_s")]
+    sizes = {r.vertex: r.descendants for r in graph.subtree_sizes(_comments(spark, rows)).collect()}
+    assert sizes == {"t3_s": 3, "t1_a": 2, "t1_b": 1, "t1_c": 0, "t3_x": 2,
+                     "t1_f": 2, "t1_g": 2, "t1_h": 0}
+    cyc = [("t1_f", "t1_g", "t3_s"), ("t1_g", "t1_f", "t3_s"), ("t1_h", "t1_g", "t3_s")]
+    sizes = {r.vertex: r.descendants for r in graph.subtree_sizes(_comments(spark, cyc)).collect()}
+    assert sizes == {"t1_f": 2, "t1_g": 2, "t1_h": 0}
