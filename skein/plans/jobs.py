@@ -203,3 +203,78 @@ def run_sql_over_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments and authors per community during 2024, through bound parameters."""
     return sql_over_dataset(spark, data_dir, ACTIVE_COMMUNITIES_SQL,
                             {"start": 1704067200, "end": 1735689600})
+
+
+# --- single steps of the loaders, as queries over the lines and listing -------------------
+
+def run_project_submissions_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project(lines_of_kind(Tables(spark, data_dir).lines, "submissions"), SUBMISSIONS_FULL)
+
+
+def run_project_submissions_thin(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skein.functions.specs import SUBMISSIONS_THIN
+
+    return project(lines_of_kind(Tables(spark, data_dir).lines, "submissions"), SUBMISSIONS_THIN)
+
+
+def run_project_comments_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project(lines_of_kind(Tables(spark, data_dir).lines, "comments"), COMMENTS_FULL)
+
+
+def run_project_comments_thin(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skein.functions.specs import COMMENTS_THIN
+
+    return project(lines_of_kind(Tables(spark, data_dir).lines, "comments"), COMMENTS_THIN)
+
+
+def run_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of archives of either kind that are not one strict JSON object, with the reason."""
+    from skein.functions.columns import archive_kind
+    from skein.sources.records import quarantine
+
+    lines = Tables(spark, data_dir).lines
+    return quarantine(lines.where(archive_kind("file").isNotNull()))
+
+
+def run_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed archives whose exact path has no ledger row."""
+    from skein.plans.incremental import pending_archives
+
+    t = Tables(spark, data_dir)
+    cands = t.files.where(F.col("path").endswith(".zst")).select("path", "size_bytes")
+    return pending_archives(cands, t.ledger)
+
+
+PENDING_ARCHIVES_SQL = """
+SELECT path, size_bytes FROM archive_files f
+WHERE ends_with(path, '.zst') AND NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.file = f.path)
+"""
+
+
+def run_route_archives_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed file with the table its archive loads into (NULL when it is no archive)."""
+    from skein.functions.columns import archive_kind, community_from_path
+
+    files = Tables(spark, data_dir).files
+    kind = archive_kind("path")
+    return files.select("path", kind.alias("kind"),
+                        F.when(kind.isNotNull(), community_from_path("path")).alias("community"))
+
+
+ROUTE_ARCHIVES_BY_KIND_SQL = """
+SELECT path,
+       CASE WHEN ends_with(path, '_comments.zst') THEN 'comments'
+            WHEN ends_with(path, '_submissions.zst') THEN 'submissions' END AS kind,
+       CASE WHEN ends_with(path, '_comments.zst') OR ends_with(path, '_submissions.zst')
+            THEN regexp_extract(regexp_extract(path, '[^/]*$', 0), '^(.*)_[^_]*$', 1) END AS community
+FROM archive_files
+"""
+
+
+def run_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values, minimum and maximum of every column of both tables."""
+    from skein.plans.layout import column_statistics
+
+    t = Tables(spark, data_dir)
+    return (column_statistics(t.submissions, FORUM_SUBMISSIONS)
+            .unionByName(column_statistics(t.comments, FORUM_COMMENTS)))

@@ -208,3 +208,13 @@ def test_keyword_matching_ignores_case_and_composition(spark):
     df = spark.createDataFrame(rows, "subreddit string, created_utc bigint, body string, id string")
     got = keyword_mentions_monthly(df, "café").collect()
     assert [(r.subreddit, r.month, r.mentions) for r in got] == [("s", "2024-01", 4)]
+
+
+def test_quarantine_matches_brute_force(spark, data_dir):
+    pdf = pd.read_parquet(os.path.join(data_dir, "archive_lines.parquet"))
+    want = [(f, n, line) for f, n, line in pdf[["file", "line_no", "line"]].itertuples(index=False)
+            if (f.endswith("_comments.zst") or f.endswith("_submissions.zst")) and ref.parse_object(line) is None]
+    got = jobs.run_quarantine_bad_lines(spark, data_dir)
+    assert got.columns == ["file", "line_no", "line", "reason"]
+    assert got.where("reason IS NULL").count() == 0
+    assert_same_rows(spark_rows(got.select("file", "line_no", "line")), want)
