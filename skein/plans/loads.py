@@ -75,13 +75,20 @@ def check_paths(manifest: DataFrame, paths: Sequence[str], kind: str | None) ->
 
 def _select_lines(lines: DataFrame, manifest: DataFrame, paths: Sequence[str] | None,
                   kind: str) -> tuple[DataFrame, DataFrame]:
-    """Lines and listing rows of the archives to load."""
+    """Lines and listing rows of the archives to load.
+
+    Without ``paths`` every line of the kind is loaded; archives that have
+    lines but are missing from the listing are reported with unknown size.
+    """
     if paths is None:
-        chosen = manifest.where(F.col("path").endswith(f"_{kind}.zst"))
-    else:
-        wanted = lines.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(paths)], "path string")
-        chosen = manifest.join(wanted, "path", "left_semi")
-    chosen = chosen.select("path", "size_bytes")
+        picked = lines.where(F.col("file").endswith(f"_{kind}.zst"))
+        listed = manifest.where(F.col("path").endswith(f"_{kind}.zst")).select("path", "size_bytes")
+        unlisted = (picked.select(F.col("file").alias("path")).distinct()
+                    .join(listed, "path", "left_anti")
+                    .withColumn("size_bytes", F.lit(None).cast("bigint")))
+        return picked, listed.unionByName(unlisted)
+    wanted = lines.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(paths)], "path string")
+    chosen = manifest.join(wanted, "path", "left_semi").select("path", "size_bytes")
     picked = lines.join(chosen.select(F.col("path").alias("file")), "file", "left_semi")
     return picked, chosen
 
