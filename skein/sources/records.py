@@ -171,7 +171,11 @@ def raw_json_fields(lines: DataFrame, json_keys: Sequence[str], int_keys: Sequen
 
     parsed = parse_lines(lines, list(int_keys), variant_keys=list(json_keys))
     rec = F.col(REC)
-    cols = [F.to_json(rec[k]).alias(f"{k}_json") for k in json_keys]
+    # A key present with the value null reads as NULL; the key list tells it
+    # apart from a missing key, which stays NULL.
+    keys = F.json_object_keys(F.col("line"))
+    cols = [F.when(F.array_contains(keys, k), F.coalesce(F.to_json(rec[k]), F.lit("null"))).alias(f"{k}_json")
+            for k in json_keys]
     cols += [loose_bigint(rec[k]).alias(k) for k in int_keys]
     return parsed.where(F.col(STATUS).isNull()).select("file", "line_no", *cols)
 

@@ -91,13 +91,18 @@ def test_raw_json_field_query_matches_brute_force(spark, data_dir):
         if obj is None:
             continue
         edited = json.dumps(obj["edited"], separators=(",", ":"), ensure_ascii=False) if "edited" in obj else None
-        if "edited" in obj and obj["edited"] is None:
-            edited = "null"
         want.append((f, n, edited, ref.to_int(obj.get("retrieved_on"))))
     got = jobs.run_raw_json_field_query(spark, data_dir)
-    got_rows = [(a, b, None if c == "null" else c, d) for a, b, c, d in spark_rows(got)]
-    want = [(a, b, None if c == "null" else c, d) for a, b, c, d in want]
-    assert_same_rows(got_rows, want)
+    assert_same_rows(spark_rows(got), want)
+
+
+def test_raw_json_fields_tell_null_from_missing(spark):
+    rows = [("f", 0, '{"edited": null}'), ("f", 1, '{"x": 1}'), ("f", 2, '{"edited": {"a": [1, "b"]}}'),
+            ("f", 3, '{"edited": "yes", "retrieved_on": "12.5"}')]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    got = [tuple(r) for r in records.raw_json_fields(df, ["edited"], ["retrieved_on"]).orderBy("line_no").collect()]
+    assert got == [("f", 0, "null", None), ("f", 1, None, None), ("f", 2, '{"a":[1,"b"]}', None),
+                   ("f", 3, '"yes"', 12)]
 
 
 def test_validate_archives_counts(spark, data_dir):
