@@ -189,6 +189,20 @@ def profile(kind: str, name: str = "full") -> TableSpec:
         raise ValueError(f"unknown table profile {name!r} for {kind!r}") from None
 
 
+def wide_profile(kind: str, prefix_ids: bool = False) -> TableSpec:
+    """The wide profile of a kind; ``prefix_ids`` adds the kind prefix to ``id``.
+
+    Wide ids are bare by default, so they do not match ``link_id`` or
+    ``parent_id``; prefixed ids make the wide tables joinable like the full ones.
+    """
+    spec = PROFILES[(kind, "wide")]
+    if not prefix_ids:
+        return spec
+    prefix = COMMENT_PREFIX if kind == "comments" else SUBMISSION_PREFIX
+    cols = tuple(_prefixed(prefix) if c.name == "id" else c for c in spec.columns)
+    return TableSpec(spec.name, cols, spec.required)
+
+
 def raw_spec() -> TableSpec:
     """The raw profile's parsed fields; ``sub`` and ``body`` come from the file and line."""
     return TableSpec("raw", (
@@ -198,7 +212,7 @@ def raw_spec() -> TableSpec:
 
 
 __all__ = [
-    "ColumnSpec", "TableSpec", "column", "computed", "profile", "raw_spec", "PROFILES",
+    "ColumnSpec", "TableSpec", "column", "computed", "profile", "raw_spec", "wide_profile", "PROFILES",
     "SUBMISSIONS_FULL", "SUBMISSIONS_THIN", "SUBMISSIONS_WIDE",
     "COMMENTS_FULL", "COMMENTS_THIN", "COMMENTS_WIDE",
 ]

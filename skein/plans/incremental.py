@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.columns import archive_kind
-from skein.functions.specs import COMMENTS_WIDE, SUBMISSIONS_WIDE
+from skein.functions.specs import COMMENTS_WIDE, SUBMISSIONS_WIDE, wide_profile
 from skein.plans.dataset import Dataset, batch_id_for
 from skein.plans.loads import LoadRefused, record_command
 from skein.session import checkpoint_root
@@ -56,8 +56,9 @@ class IncrementalLoad:
 
     def __init__(self, spark: SparkSession, root: str, lines: DataFrame, manifest: DataFrame,
                  batch_size: int = 1000, external_ledger: DataFrame | None = None,
-                 paths: Sequence[str] | None = None):
+                 paths: Sequence[str] | None = None, prefix_ids: bool = False):
         self.spark = spark
+        self.specs = {k: wide_profile(k, prefix_ids) for k in WIDE}
         self.ds = Dataset(spark, root)
         self.lines = lines
         self.manifest = manifest
@@ -99,7 +100,7 @@ class IncrementalLoad:
         """Write a batch's wide rows and ledger rows, without committing them."""
         keys = self.spark.createDataFrame([(p,) for p in batch.paths], "file string")
         lines = self.lines.join(keys, "file", "left_semi")
-        for kind, spec in WIDE.items():
+        for kind, spec in self.specs.items():
             part = lines.where(F.col("file").endswith(f"{kind}.zst"))
             self.ds.write_batch(kind, project(part, spec), batch.batch_id)
         ledger = keys.select("file", F.unix_timestamp(F.current_timestamp()).alias("time"),

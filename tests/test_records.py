@@ -223,3 +223,13 @@ def test_quarantine_matches_brute_force(spark, data_dir):
     assert got.columns == ["file", "line_no", "line", "reason"]
     assert got.where("reason IS NULL").count() == 0
     assert_same_rows(spark_rows(got.select("file", "line_no", "line")), want)
+
+
+def test_wide_ids_can_carry_prefixes(spark):
+    from skein.functions.specs import wide_profile
+
+    df = spark.createDataFrame([("a_comments.zst", 0, '{"id": "c1", "link_id": "t3_s"}')],
+                               "file string, line_no bigint, line string")
+    bare = records.project(df, wide_profile("comments")).first()
+    joined = records.project(df, wide_profile("comments", prefix_ids=True)).first()
+    assert (bare.id, joined.id, joined.link_id) == ("c1", "t1_c1", "t3_s")
