@@ -45,10 +45,27 @@ def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_score_quantiles(Tables(spark, data_dir).comments)
 
 
-def approx_distinct_commenters_per_thread(comments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct commenters of every thread (0 when all authors are NULL)."""
-    return (comments.where(F.col("link_id").isNotNull()).groupBy("link_id")
-            .agg(F.approx_count_distinct("author", rsd).alias("commenters")))
+def approx_distinct_commenters_per_thread(comments: DataFrame, rsd: float = DISTINCT_RSD,
+                                          exact: bool = True) -> DataFrame:
+    """Distinct commenters of every thread, within 5% (0 when all authors are NULL).
+
+    Threads are many and mostly small.  A HyperLogLog sketch per thread would
+    hold its full register array for each of possibly billions of threads,
+    while an exact two-step count (distinct (thread, author) pairs, then a count
+    per thread) keeps a few bytes of state per group and shuffles at most one
+    row per pair.  So the count is exact by default; ``exact=False`` uses the
+    sketch, for tables with few, very large threads.
+    """
+    rows = comments.where(F.col("link_id").isNotNull())
+    if exact:
+        return rows.groupBy("link_id").agg(F.countDistinct("author").alias("commenters"))
+    return rows.groupBy("link_id").agg(F.approx_count_distinct("author", rsd).alias("commenters"))
+
+
+DISTINCT_COMMENTERS_PER_THREAD_SQL = """
+SELECT link_id, count(DISTINCT author) AS commenters FROM forum_comments
+WHERE link_id IS NOT NULL GROUP BY link_id
+"""
 
 
 def run_approx_distinct_commenters_per_thread(spark: SparkSession, data_dir: str) -> DataFrame:
