@@ -7,7 +7,8 @@ a dataset batch named by its epoch and committed through the dataset
 manifest (``skein.plans.dataset``).  Spark's checkpoint records which files
 each epoch read; after a stop or crash the last epoch is replayed with the
 same id, its folders are overwritten and the commit is idempotent, so every
-line is loaded exactly once.
+line is loaded exactly once.  ``ingest_comment_archives`` does the same for
+whole ``.zst`` archives announced by small arrival records.
 
 ``community_day_counts`` keeps a running count of comments per community and
 UTC day.  It has no watermark on purpose: rows dated long before the others
@@ -68,6 +69,48 @@ def ingest_comment_lines(spark: SparkSession, source_dir: str, root: str, checkp
     return writer.start()
 
 
+ARRIVAL_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
+                               T.StructField("size_bytes", T.LongType())])
+
+
+def ingest_comment_archives(spark: SparkSession, arrivals_dir: str, root: str, checkpoint: str,
+                            files_per_trigger: int = 100, available_now: bool = True):
+    """Stream of arriving comment archives: each record names one new ``.zst`` file.
+
+    Spark's binary-file stream would hold whole archives in memory and skip
+    names starting with ``_``, so the stream carries small arrival records
+    (JSON lines ``{"path": ..., "size_bytes": ...}``, written by whatever
+    delivers the dumps) and each micro-batch reads the archives it names with
+    the zstd reader of ``skein.sources.archives``.  Commits work as in
+    ``ingest_comment_lines``: one dataset batch per epoch, replayed with the
+    same id after a restart.
+    """
+    from skein.sources.archives import read_archive_lines
+
+    ds = Dataset(spark, root)
+    spec = COMMENTS_FULL
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        bid = _epoch_batch(epoch_id)
+        archives = batch.where(F.col("path").endswith("_comments.zst")).dropDuplicates(["path"])
+        rows = classify(read_archive_lines(archives), spec).persist()
+        try:
+            ds.write_batch("comments", rows.where(F.col(STATUS).isNull()).select(*spec.names), bid)
+            ds.write_batch(QUARANTINE, rows.where(F.col(STATUS).isNotNull())
+                           .select("file", "line_no", "line", F.col(STATUS).alias("reason")), bid)
+            ds.commit(appends={"comments": bid, QUARANTINE: bid},
+                      schemas={"comments": spec.schema(), QUARANTINE: QUARANTINE_SCHEMA},
+                      profiles={"comments": "full"})
+        finally:
+            rows.unpersist()
+
+    stream = (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+              .json(arrivals_dir))
+    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def ingested_comments(spark: SparkSession, root: str) -> DataFrame:
     return Dataset(spark, root).table("comments", COMMENTS_FULL.schema())
 

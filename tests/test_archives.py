@@ -104,3 +104,29 @@ def test_typed_scan_routing_and_type_filter(spark):
         fh.write("made-up file that is not an archive\n")
     with pytest.raises(ValueError):
         archives.route_by_kind(archives.list_archives(spark, d))
+
+
+def test_stream_of_arriving_archives(spark):
+    import json
+
+    from skein.session import work_dir
+    from skein.streaming.ingest import ingest_comment_archives, ingested_comments
+
+    d = tempfile.mkdtemp(prefix="skein-arrive-")
+    arrivals = os.path.join(d, "arrivals")
+    os.makedirs(arrivals)
+    a = os.path.join(d, "dumps", "_meta_comments.zst")
+    b = os.path.join(d, "dumps", "cooks_comments.zst")
+    _write(a, [b'{"id":"a1","subreddit":"_meta"}\n{"id":"a2"}\nnot json'])
+    _write(b, [b'{"id":"b1","score":"7"}'])
+    work = work_dir(spark, "test-arrivals")
+    root, ckpt = f"{work}/ds", f"{work}/ckpt"
+    with open(os.path.join(arrivals, "001.json"), "w") as fh:
+        fh.write(json.dumps({"path": a, "size_bytes": 1}) + "\n")
+    ingest_comment_archives(spark, arrivals, root, ckpt).awaitTermination()
+    with open(os.path.join(arrivals, "002.json"), "w") as fh:
+        fh.write(json.dumps({"path": b, "size_bytes": 1}) + "\n")
+    ingest_comment_archives(spark, arrivals, root, ckpt).awaitTermination()
+    ingest_comment_archives(spark, arrivals, root, ckpt).awaitTermination()
+    got = sorted((r.id, r.subreddit, r.score) for r in ingested_comments(spark, root).collect())
+    assert got == [("t1_a1", "_meta", None), ("t1_a2", None, None), ("t1_b1", None, 7)]
