@@ -222,3 +222,25 @@ def test_commit_refuses_a_taken_version(spark):
         other.commit(appends={"t": "b2"})
     other.state = real_state
     assert ds.table("t").count() == 3
+
+
+def test_day_counts_take_late_rows(spark):
+    from skein.streaming.ingest import community_day_counts, latest_day_counts
+
+    work = work_dir(spark, "test-late")
+    src, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
+    schema = "subreddit string, created_utc bigint"
+    spark.createDataFrame([("a", 1718000000), ("a", 1718000100), ("b", 1718000000)], schema) \
+        .coalesce(1).write.parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        community_day_counts(spark, stream, out, ckpt).awaitTermination()
+
+    run()
+    # A later file holding rows dated a year earlier, plus one for a known day.
+    spark.createDataFrame([("a", 1686000000), ("a", 1718000200), (None, 1718000000)], schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    run()
+    got = sorted(tuple(r) for r in latest_day_counts(spark, out).collect())
+    assert got == [("a", "2023-06-05", 1), ("a", "2024-06-10", 3), ("b", "2024-06-10", 1)]
