@@ -33,10 +33,10 @@ def community_from_path(path: Column | str) -> Column:
     """Community of an archive: its base name up to the last underscore.
 
     ``/d/The_Donald_comments.zst`` gives ``The_Donald`` and ``_x_comments.zst``
-    gives ``_x``.
+    gives ``_x``; a name without an underscore is kept whole.
     """
     base = F.substring_index(_col(path), "/", -1)
-    return F.regexp_extract(base, r"^(.*)_[^_]*$", 1)
+    return F.when(base.contains("_"), F.regexp_extract(base, r"^(.*)_[^_]*$", 1)).otherwise(base)
 
 
 def archive_kind(path: Column | str) -> Column:

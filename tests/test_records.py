@@ -169,8 +169,9 @@ def test_loose_values_and_bounds(spark):
     assert C.month_bounds(2023, 12) == (1701388800, 1704067200)
     assert C.month_bounds(2024, 2) == (1706745600, 1709251200)
     paths = spark.createDataFrame([("/d/_x_comments.zst",), ("/d/The_Donald_comments.zst",),
-                                   ("/d/cook's_corner_submissions.zst",)], "p string")
-    assert [r[0] for r in paths.select(C.community_from_path("p")).collect()] == ["_x", "The_Donald", "cook's_corner"]
+                                   ("/d/cook's_corner_submissions.zst",), ("/d/README.txt",)], "p string")
+    assert [r[0] for r in paths.select(C.community_from_path("p")).collect()] == \
+        ["_x", "The_Donald", "cook's_corner", "README.txt"]
 
 
 def test_utc_formatting_ignores_session_zone(spark):
