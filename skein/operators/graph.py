@@ -180,7 +180,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(centre).where(F.col("u") != F.col("v")).distinct()
 
 
-def _star_components(e: DataFrame) -> DataFrame:
+def star_components(e: DataFrame) -> DataFrame:
     """Smallest vertex of each component of the undirected edge set ``e(u, v)``, as ``(u, component)``.
 
     Alternates large-star and small-star rounds until the edge set stops
@@ -191,13 +191,13 @@ def _star_components(e: DataFrame) -> DataFrame:
     last = _fingerprint(e)
     cap = 4 * _round_cap(last[0]) + 8
     for i in range(1, cap + 1):
-        large = _large_star(e).persist()
-        e = _checkpoint(_small_star(large), i)
-        large.unpersist()
+        e = _checkpoint(_small_star(_large_star(e)), i)
         fp = _fingerprint(e)
         if fp == last:
             break
         last = fp
+    else:
+        raise RuntimeError(f"components did not settle within {cap} rounds")
     both = e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     return both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
 
@@ -253,7 +253,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     if cross.isEmpty():
         comp = cross.select("u", F.col("v").alias("component"))
     else:
-        comp = _star_components(cross)
+        comp = star_components(cross)
     merged = (low.join(comp, low["r"] == comp["u"], "left")
               .select("r", "low", F.coalesce("component", "r").alias("c")))
     label = merged.groupBy("c").agg(F.min("low").alias("label"))
