@@ -128,7 +128,7 @@ def fit_languages(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> La
         return pd.DataFrame({"bucket": [np.flatnonzero(r).astype(np.int32) for r in rows],
                              "share": [r[r > 0].astype(np.float32) for r in rows]})
 
-    sample = (docs.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
               .select("doc_id", "lang", features("text").alias("f")).select("doc_id", "lang", "f.*")
               .toPandas().sort_values("doc_id", kind="stable"))
     sample = sample[sample["bucket"].map(len) > 0]

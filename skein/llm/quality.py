@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENT
 
     chosen = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", measure("text").alias("x")).toPandas().sort_values("doc_id", kind="stable"))
     model = fit_classifier(np.stack(rows["x"]), rows["quality"].to_numpy() > 0) if len(rows) else None
 

@@ -196,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_
         return pd.Series([np.unique([f for w in plain_words(t or "", model, known) for f in _features(w)])
                           .astype(np.int32) for t in texts])
 
-    rows = (docs.select("doc_id", "text").join(chosen.select("doc_id", "toxic"), "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
             .select("doc_id", "toxic", features("text").alias("features"))
             .toPandas().sort_values("doc_id", kind="stable"))
     return fit([np.asarray(f, np.int64) for f in rows["features"]], rows["toxic"].to_numpy(bool), model)
