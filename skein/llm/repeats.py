@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skein.llm.columns import document_key
 from skein.llm.names import lowest_in_window, substring_names
-from skein.session import ship_package, write_and_read
+from skein.session import HadoopFS, ship_package, work_dir
 from skein.sources.tables import read_table
 
 LENGTH = 200
@@ -40,7 +40,12 @@ def string_ranges(data: bytes, length: int, core: int) -> list[dict]:
             for a, i, j in zip(at[first].tolist(), first.tolist(), last.tolist())]
 
 
-def _sort(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _table(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _sort(ranges: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """What the ranks of ``ranges(doc, base, first, last, core, whole)`` say: ``(repeated, open)``.
 
     Ranges whose core is unique hold no repeated string and go.  Where all
@@ -51,7 +56,7 @@ def _sort(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     place = F.struct("doc", "base", "first", "last")
     same = ranges.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
     in_core = same.groupBy("core").agg(F.sum("n").alias("in_core")).where("in_core > 1")
-    same = write_and_read(same.join(in_core, "core"), "ranks")
+    same = _table(same.join(in_core, "core"), f"{folder}/ranks")
     repeated = ranges.join(same.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
     return (repeated.select("doc", (F.col("base") + F.col("first")).alias("first"),
                             (F.col("base") + F.col("last")).alias("last")),
@@ -77,20 +82,24 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return pd.Series([string_ranges(bytes(t), length, core) for t in texts], dtype=object)
         return split("data")
 
+    folder = work_dir(docs.sparkSession, "repeats")
+    files = HadoopFS(docs.sparkSession, folder)
     rest = (docs.select(document_key().alias("doc"), F.lit(0).alias("base"), F.encode("text", "utf-8").alias("data"))
             .where(F.length("data") >= length))
     starts = []
     for core in (int(length * FIRST), int(length * SECOND), length):
-        found = write_and_read(rest.select("doc", "base", F.inline(ranges(core))), "ranges")
-        repeated, still = _sort(found)
-        starts.append(repeated)
+        at = f"{folder}/{core}"
+        found = _table(rest.select("doc", "base", F.inline(ranges(core))), f"{at}/ranges")
+        repeated, still = _sort(found, at)
+        starts.append(_table(repeated, f"{folder}/starts-{core}"))
         if core < length:
             # Only the bytes of open ranges go on.
             cut = lambda o: F.struct((F.col("base") + o["first"]).alias("base"),
                                      F.substring("data", o["first"] + 1, o["last"] - o["first"] + length).alias("data"))
             still = still.groupBy("doc", "base").agg(F.collect_list(F.struct("first", "last")).alias("open"))
-            rest = write_and_read(rest.join(still, ["doc", "base"]).select("doc", F.inline(F.transform("open", cut))),
-                                  "open-ranges")
+            rest = _table(rest.join(still, ["doc", "base"]).select("doc", F.inline(F.transform("open", cut))),
+                          f"{folder}/open-{core}")
+        files.delete(at)  # about as large as the corpus, and all that is needed of it is written
     return starts[0].unionByName(starts[1]).unionByName(starts[2])
 
 
