@@ -26,7 +26,8 @@ DISGUISE = -1.0
 #: Labelled documents of each class that the scores are learnt from, at most.
 TRAIN_PER_CLASS = 3000
 BUCKETS = 1 << 20
-PREFIXES = range(3, 9)
+#: Bytes of a word's beginning that may carry its meaning, whatever ending follows.
+PREFIXES = (4, 6, 8)
 #: Words of a document whose evidence counts, the strongest ones.
 STRONGEST = 3
 CACHED_WORDS = 500_000
@@ -43,7 +44,8 @@ def _fold() -> np.ndarray:
 FOLD = _fold()
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _ODD = re.compile(r"[^\W\d_]?[\d@$!|+€]|([^\W\d_])\1\1|^\w(?:[^\w\s]\w){2,}$")
-_EDGES = re.compile(r"^[^\w@$!|+€]+|\W+$")
+_BEFORE = ".,;:?'\"()[]{}<>*#%&/\\-_=~^`«»“”„‘’…–—¿¡"
+_AFTER = _BEFORE + "@$!|+€"
 
 
 def letters(text: str) -> np.ndarray:
@@ -110,8 +112,8 @@ def restore(written: str, model: np.ndarray) -> str:
 
 def _features(word: str) -> list[int]:
     """Buckets of a word and of its beginnings."""
-    parts = [word[:n] for n in PREFIXES if n <= len(word)] + [word + "$"]
-    return [zlib.crc32(p.encode()) % BUCKETS for p in parts]
+    data = word.encode()
+    return [zlib.crc32(data[:n]) % BUCKETS for n in PREFIXES if n < len(data)] + [zlib.crc32(data + b" ") % BUCKETS]
 
 
 def plain_words(text: str, model: np.ndarray, known: dict[str, tuple[str, ...]]) -> set[str]:
@@ -123,9 +125,9 @@ def plain_words(text: str, model: np.ndarray, known: dict[str, tuple[str, ...]])
         if words is None:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            bare = _EDGES.sub("", written)
+            bare = written.lstrip(_BEFORE).rstrip(_AFTER)
             odd = _ODD.search(bare) and any(map(str.isalpha, bare))
-            words = known[written] = tuple((restore(bare, model) if odd else bare).split())
+            words = known[written] = tuple(restore(bare, model).split()) if odd else (bare,)
         found.update(words)
     return found
 
@@ -216,14 +218,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple[str, ...]] = {}
         strength: dict[str, float] = {}
+        evidence = model.evidence.tolist()
         for texts in batches:
             out = []
             for text in texts:
                 words = plain_words(text or "", model.letters, known)
                 if len(strength) > CACHED_WORDS:
                     strength.clear()
-                for word in words - strength.keys():
-                    strength[word] = float(model.evidence[_features(word)].max())
+                for word in words:
+                    if word not in strength:
+                        strength[word] = max(map(evidence.__getitem__, _features(word)))
                 out.append(model.score(sum(nlargest(STRONGEST, map(strength.__getitem__, words)))))
             yield pd.Series(out, dtype="float64")
 
