@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The six ASCII white-space characters: space, tab, line feed, vertical tab, form feed, return.
@@ -33,3 +33,12 @@ def word_count(text: Column) -> Column:
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the share of documents whose labels no model may learn from (crc32 of the id)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+
+
+def packed(docs: DataFrame, without: tuple[str, ...] = ()) -> tuple[Column, list[Column]]:
+    """All columns of ``docs`` but ``without`` as one column ``row``, and the columns to take out of it again.
+
+    Beside ``row``, a job may use any names for its own columns.
+    """
+    names = [c for c in docs.columns if c.lower() not in without]
+    return F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), [F.col(f"row.`{c}`") for c in names]

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.llm.columns import held_out
+from skein.llm.columns import held_out, packed
 from skein.session import ship_package
 from skein.sources.tables import read_table
 
@@ -163,8 +163,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 out.append((model.languages[best], float(p[best]), bool(p[best] < model.reject_below)))
         return pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
 
-    names = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
-    return docs.select(*names, predict("text").alias("_found")).select(*names, "_found.*")
+    row, columns = packed(docs, ("lang_pred", "score", "rejected"))
+    return docs.select(row, predict("text").alias("found")).select(*columns, "found.*")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.columns import SPACE, ascii_lower, document_key
+from skein.llm.columns import SPACE, ascii_lower, document_key, packed
 from skein.session import write_and_read
 from skein.sources.tables import read_table
 
@@ -42,19 +42,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
               .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("holder").alias("keeper"))
               .where(F.col("documents") >= min_documents).select("h1", "h2", "keeper"))
     dropped = (lines.join(shared, ["h1", "h2"]).where(holder != F.col("keeper"))
-               .groupBy("doc").agg(F.collect_list("pos").alias("_dropped")))
+               .groupBy("doc").agg(F.collect_list("pos").alias("dropped")))
 
-    every = F.sequence(F.lit(0), F.size("_lines") - 1)
-    kept = F.transform(F.array_except(every, "_dropped"), lambda i: F.get("_lines", i))
-    names = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-    return (docs.select(*names, document_key().alias("_doc"))
-            .join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn("_lines", F.split("text", "\n", -1))
-            .select(*[F.when(F.col("_dropped").isNull(), F.col("text"))
-                      .otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c)
-                      for c in names],
-                    F.size("_lines").cast("bigint").alias("n_lines"),
-                    F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped")))
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = F.transform(F.array_except(every, "dropped"), lambda i: F.get("lines", i))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    row, columns = packed(docs, ("n_lines", "n_dropped"))
+    return (docs.select(row, document_key().alias("doc"), F.split("text", "\n", -1).alias("lines"))
+            .join(dropped, "doc", "left")
+            .withColumn("row", F.col("row").withField("text", text)).select(
+                    *columns,
+                    F.size("lines").cast("bigint").alias("n_lines"),
+                    F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped")))
 
 
 SHARED_LINES_SQL = r"""

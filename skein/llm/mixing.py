@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.llm.columns import word_count
+from skein.llm.columns import packed, word_count
 from skein.session import write_and_read
 from skein.sources.tables import read_table
 
@@ -67,27 +67,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     partition, on top of what earlier partitions hold of the source, so no
     task ever sees a whole source.
     """
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in ("source_size", "target", "copies")])
-    order = [F.col("source").isNull(), "source", "size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    placed = write_and_read(docs.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "mix")
-    held = placed.groupBy("source", "_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_size"))
-    held = write_and_read(held, "mix-parts")
-    targets = source_targets(held.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, share, most)
-    earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    starts = (held.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-              .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-              .select(F.struct("source").alias("_key"), "_part", "_before", "source_size", "target",
-                      offset.alias("_offset")))
-
-    within = Window.partitionBy("_part", "source").orderBy(*order[2:])
+    row, columns = packed(docs, ("source_size", "target", "copies"))
+    order = ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    placed = write_and_read(docs.select(row, F.struct("source").alias("of"), "size", "doc_id")
+                            .repartitionByRange("of", *order).withColumn("part", F.spark_partition_id()), "mix")
+    held = write_and_read(placed.groupBy("of", "part").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size")),
+                          "mix-parts")
+    targets = source_targets(held.groupBy("of").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
+                             .select("of.source", "source_size"), weights, share, most)
+    targets = targets.select(F.struct("source").alias("of"), "source_size", "target",
+                             (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("offset"))
+    earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (held.select("of", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+              .join(targets, "of"))
+
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    place = F.col("_before") + F.col("_place")
-    passed = F.floor(place * rate + F.col("_offset")) - F.floor((place - 1) * rate + F.col("_offset"))
-    return (placed.withColumn("_place", F.row_number().over(within)).withColumn("_key", F.struct("source"))
-            .join(starts, ["_key", "_part"])
-            .select(*docs.columns, "source_size", "target",
-                    F.least(passed, F.lit(most)).cast("int").alias("copies")))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("part", "of").orderBy(*order))
+    passed = F.floor(F.col("place") * rate + F.col("offset")) - F.floor((F.col("place") - 1) * rate + F.col("offset"))
+    return (placed.join(starts, ["of", "part"]).withColumn("place", place)
+            .select(*columns, "source_size", "target", F.least(passed, F.lit(most)).cast("int").alias("copies")))
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ TRAIN_PER_CLASS = 3000
 BUCKETS = 1 << 20
 #: Bytes of a word's beginning that may carry its meaning, whatever ending follows.
 PREFIXES = (4, 6, 8)
-#: Words of a document whose evidence counts, the strongest ones.
+#: Buckets of a document whose evidence counts, the strongest ones, and the log-odds that count as evidence.
 STRONGEST = 3
+LEAST = 1.0
 CACHED_WORDS = 500_000
 
 _LETTERS = 27  # a to z and the space
@@ -144,9 +145,9 @@ class ToxicityModel:
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Log-odds of each bucket in toxic over clean documents, 0 for buckets of which nothing is known."""
+    """Log-odds of each bucket in toxic over clean documents; 0 if they are under ``LEAST`` or nothing is known."""
     odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
-    return np.where(toxic + clean > 0, np.maximum(odds, 0), 0).astype(np.float32)
+    return np.where((toxic + clean > 0) & (odds >= LEAST), odds, 0).astype(np.float32)
 
 
 def _strength(features: np.ndarray, evidence: np.ndarray) -> float:
@@ -207,8 +208,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs(doc_id, text)`` with ``score``, from 0 to 1.
 
-    A word counts by the strongest of its beginnings, a document by its
-    strongest words, so one abusive sentence in a long text is enough.  Null
+    A document counts by the strongest of its words and their beginnings, so
+    one abusive sentence in a long text is enough.  Null
     and empty texts get the score of a text without evidence.  There is a row
     for each row of ``docs``.
     """
@@ -217,18 +218,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple[str, ...]] = {}
-        strength: dict[str, float] = {}
+        strong: dict[str, list[int]] = {}
         evidence = model.evidence.tolist()
         for texts in batches:
             out = []
             for text in texts:
                 words = plain_words(text or "", model.letters, known)
-                if len(strength) > CACHED_WORDS:
-                    strength.clear()
+                if len(strong) > CACHED_WORDS:
+                    strong.clear()
                 for word in words:
-                    if word not in strength:
-                        strength[word] = max(map(evidence.__getitem__, _features(word)))
-                out.append(model.score(sum(nlargest(STRONGEST, map(strength.__getitem__, words)))))
+                    if word not in strong:
+                        strong[word] = [f for f in _features(word) if evidence[f]]
+                found = {f for word in words for f in strong[word]}
+                out.append(model.score(sum(nlargest(STRONGEST, map(evidence.__getitem__, found)))))
             yield pd.Series(out, dtype="float64")
 
     return docs.select("doc_id", score("text").alias("score"))
