@@ -240,15 +240,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     rep = _checkpoint(vertices.join(roots, vertices["vertex"] == roots["v"], "left")
                       .select("vertex", F.coalesce("r", "vertex").alias("r")))
     low = rep.groupBy("r").agg(F.min("vertex").alias("low"))
-    # Edges whose ends have different representatives: every edge not chosen as
-    # a parent pointer, and pointers that ended inside a cycle.
-    chosen = parent.select(F.col("t").alias("src"), F.col("v").alias("dst"), F.lit(True).alias("_chosen"))
-    other = (e.join(chosen, ["src", "dst"], "left").where(F.col("_chosen").isNull()).select("src", "dst")
-             .unionByName(parent.join(roots.where(F.col("r") != F.col("v")), "v")
-                          .select(F.col("t").alias("src"), F.col("v").alias("dst"))))
+    # Edges whose ends have different representatives: extra parents, and cycles.
     ra = rep.select(F.col("vertex").alias("src"), F.col("r").alias("u"))
     rb = rep.select(F.col("vertex").alias("dst"), F.col("r").alias("v"))
-    cross = _checkpoint(other.join(ra, "src").join(rb, "dst").select("u", "v")
+    cross = _checkpoint(e.join(ra, "src").join(rb, "dst").select("u", "v")
                         .where(F.col("u") != F.col("v")))
     if cross.isEmpty():
         comp = cross.select("u", F.col("v").alias("component"))
@@ -320,9 +315,10 @@ def _forest_counts(vertices: DataFrame, parent: DataFrame) -> DataFrame | None:
 def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Number of distinct vertices reachable forward from each vertex (itself excluded).
 
-    Reply graphs are forests in practice: then the linear-work doubling of
-    ``_forest_counts`` applies.  A vertex with several parents or a cycle
-    switches to ``_reachable_counts``, which is exact for any graph.
+    Reply graphs are forests but for a few components, and in a forest the
+    linear-work doubling of ``_forest_counts`` applies.  Only components that
+    have a vertex with several parents, or a cycle (as many edges as
+    vertices), go through ``_reachable_counts``.
     """
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
     parent = e.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("n"), F.min("src").alias("t"))
@@ -331,7 +327,16 @@ def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         counts = _forest_counts(vertices, parent.select("v", "t"))
         if counts is not None:
             return counts
-    return _reachable_counts(vertices, edges)
+    component = _checkpoint(connected_components(vertices, e))
+    n_edges = (parent.join(component.withColumnRenamed("vertex", "v"), "v")
+               .groupBy("component").agg(F.sum("n").alias("edges"), F.max("n").alias("most")))
+    odd = _checkpoint(component.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
+                      .join(n_edges, "component").where("edges >= vertices OR most > 1").select("component"))
+    inside = component.join(odd, "component", "left_semi").select("vertex")
+    outside = component.join(odd, "component", "left_anti").select("vertex")
+    part = lambda rows, of: rows.join(of.withColumnRenamed("vertex", "dst"), "dst", "left_semi")
+    trees = part(e, outside).select(F.col("dst").alias("v"), F.col("src").alias("t"))
+    return _forest_counts(outside, trees).unionByName(_reachable_counts(inside, part(e, inside)))
 
 
 def _reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ losing the row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,7 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     line = F.col(line_col)
     schema = T.ArrayType(record_schema(keys, variant_keys))
     arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, JSON_OPTIONS)
+    member = F.from_json(F.concat(F.lit('[{"r":'), line, F.lit("}]")), "array<struct<r: string>>", JSON_OPTIONS)
     # The parse is the output of a generator, so filters on the status cannot
     # be pushed below it and inline (and repeat) the parse in every branch.
     parsed = lines.select("*", F.explode(F.array(arr)).alias("_arr"))
@@ -70,7 +72,10 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     status = (F.when(F.trim(line, F.lit(" \t\r\n")) == "", F.lit(REASON_BLANK))
                .when(a.isNull(), F.lit(REASON_MALFORMED))
                .when(F.size(a) != 1, F.lit(REASON_MULTIPLE))
-               .when(F.get(a, 0).isNull(), F.lit(REASON_NOT_OBJECT)))
+               .when(F.get(a, 0).isNull(), F.lit(REASON_NOT_OBJECT))
+               # The parser stops at the array's end, which such a line may bring
+               # itself.  As a member of an object the line can't close the array.
+               .when(line.rlike(r"\}\s*\]") & (F.coalesce(F.size(member), F.lit(0)) != 1), F.lit(REASON_MALFORMED)))
     if "bad_utf8" in lines.columns:
         status = F.when(F.col("bad_utf8"), F.lit(REASON_BAD_UTF8)).otherwise(status)
     return (parsed.withColumn(REC, F.get(a, 0))
@@ -78,11 +83,25 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
                   .drop("_arr"))
 
 
-def _required_status(spec: TableSpec) -> Column:
+# Texts that a JSON value other than a string can have.
+_NOT_ONLY_STRING = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
+
+
+def _typed(key: str) -> Column:
+    """The last ``key`` of the line as a variant, which keeps its JSON type."""
+    return F.from_json(F.col("line"), record_schema([], [key]), JSON_OPTIONS)[key]
+
+
+def _required_status(required: Sequence[str]) -> Column:
+    """The status, with lines set aside in which a required key is no JSON string.
+
+    Only lines whose value could be something else are parsed again to tell.
+    """
     status = F.col(STATUS)
-    for key in spec.required:
-        status = F.when(status.isNull() & F.col(REC)[key].isNull(),
-                        F.lit(f"missing {key}")).otherwise(status)
+    for key in required:
+        text = F.col(REC)[key]
+        absent = text.isNull() | (text.rlike(_NOT_ONLY_STRING) & (F.schema_of_variant(_typed(key)) != "STRING"))
+        status = F.when(status.isNull() & absent, F.lit(f"missing {key}")).otherwise(status)
     return status
 
 
@@ -90,7 +109,7 @@ def classify(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ("file", "
     """Typed columns of ``spec`` plus ``_status`` and the ``keep`` columns, one row per line."""
     parsed = parse_lines(lines, spec.keys)
     rec = F.col(REC)
-    status = _required_status(spec).alias(STATUS)
+    status = _required_status(spec.required).alias(STATUS)
     kept = [F.col(c) for c in keep if c in lines.columns]
     return parsed.select(*kept, *spec.select_exprs(rec), status)
 
@@ -107,7 +126,7 @@ def quarantine(lines: DataFrame, spec: TableSpec | None = None) -> DataFrame:
         status = F.col(STATUS)
     else:
         parsed = parse_lines(lines, spec.keys)
-        status = _required_status(spec)
+        status = _required_status(spec.required)
     return (parsed.select("file", "line_no", "line", status.alias("reason"))
                   .where(F.col("reason").isNotNull()))
 
@@ -130,8 +149,7 @@ def json_type(value: Column, text: Column) -> Column:
              .when(t == "STRING", F.lit("string"))
              .when(t == "BOOLEAN", F.lit("boolean"))
              .when(t == "VOID", F.lit("null"))
-             .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-             .when(t.startswith("DECIMAL") & text.rlike(r"^-?\d+$"), F.lit("integer"))
+             .when(text.rlike(r"^-?\d+$"), F.lit("integer"))
              .otherwise(F.lit("number")))
 
 
@@ -142,8 +160,7 @@ def filter_by_value_type(lines: DataFrame, field: str, type_name: str) -> DataFr
     integers.
     """
     parsed = parse_lines(lines, [field])
-    typed = F.from_json(F.col("line"), record_schema([], [field]), JSON_OPTIONS)[field]
-    kind = json_type(typed, F.col(REC)[field])
+    kind = json_type(_typed(field), F.col(REC)[field])
     wanted = type_name.lower()
     match = kind.isin("integer", "number") if wanted == "number" else kind == F.lit(wanted)
     return (parsed.where(F.col(STATUS).isNull())
@@ -169,12 +186,23 @@ def raw_json_fields(lines: DataFrame, json_keys: Sequence[str], int_keys: Sequen
     """
     from skein.functions.columns import loose_bigint
 
-    parsed = parse_lines(lines, list(int_keys), variant_keys=list(json_keys))
+    parsed = parse_lines(lines, [*int_keys, *(k for k in json_keys if k not in int_keys)])
     rec = F.col(REC)
     # A key present with the value null reads as NULL; the key list tells it
     # apart from a missing key, which stays NULL.
     keys = F.json_object_keys(F.col("line"))
-    cols = [F.when(F.array_contains(keys, k), F.coalesce(F.to_json(rec[k]), F.lit("null"))).alias(f"{k}_json")
+
+    def written(key: str) -> Column:
+        """The value as the line has it.  Strings need their quotes back, and fractions their own digits."""
+        number = rf'"{re.escape(key)}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+        same = F.filter(F.regexp_extract_all("line", F.lit(number), 1),
+                        lambda n: n.try_cast("double") == rec[key].try_cast("double"))
+        return (F.when(F.schema_of_variant(_typed(key)) == "STRING", F.to_json(_typed(key)))
+                .when(rec[key].rlike(r"^-?\d+(\.\d+)?([eE].*)?$") & ~rec[key].rlike(r"^-?\d+$"),
+                      F.coalesce(F.try_element_at(same, F.lit(-1)), rec[key]))
+                .otherwise(rec[key]))
+
+    cols = [F.when(F.array_contains(keys, k), F.coalesce(written(k), F.lit("null"))).alias(f"{k}_json")
             for k in json_keys]
     cols += [loose_bigint(rec[k]).alias(k) for k in int_keys]
     return parsed.where(F.col(STATUS).isNull()).select("file", "line_no", *cols)
@@ -191,7 +219,4 @@ ID_REQUIRED = ("id",)
 def classify_status(lines: DataFrame, required: Sequence[str] = ID_REQUIRED) -> DataFrame:
     """The lines with ``_status``: NULL for a good object carrying every ``required`` key."""
     parsed = parse_lines(lines, list(required))
-    status = F.col(STATUS)
-    for key in required:
-        status = F.when(status.isNull() & F.col(REC)[key].isNull(), F.lit(f"missing {key}")).otherwise(status)
-    return parsed.withColumn(STATUS, status).drop(REC)
+    return parsed.withColumn(STATUS, _required_status(required)).drop(REC)

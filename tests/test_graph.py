@@ -137,3 +137,15 @@ def test_subtree_sizes_with_extra_parents_and_cycles(spark):
     cyc = [("t1_f", "t1_g", "t3_s"), ("t1_g", "t1_f", "t3_s"), ("t1_h", "t1_g", "t3_s")]
     sizes = {r.vertex: r.descendants for r in graph.subtree_sizes(_comments(spark, cyc)).collect()}
     assert sizes == {"t1_f": 2, "t1_g": 2, "t1_h": 0}
+
+
+def test_cycles_and_second_parents_stay_in_their_components(spark):
+    """Made-up replies: cycles of several lengths, a tree, and a comment with two parents."""
+    edges = [(f"c{k}_{i}", f"c{k}_{(i + 1) % k}") for k in (2, 3, 4, 8) for i in range(k)]
+    edges += [("t", "u"), ("u", "v"), ("t", "w"), ("p", "x"), ("q", "x"), ("x", "y")]
+    e = spark.createDataFrame(edges, "src string, dst string")
+    v = e.selectExpr("src AS vertex").union(e.selectExpr("dst")).distinct()
+    component = {r.vertex: r.component for r in graph.connected_components(v, e).collect()}
+    assert component == {x: ("p" if x in "pqxy" else "t" if x in "tuvw" else x[:3] + "0") for x in component}
+    below = dict(map(tuple, graph.descendant_counts(v, e).collect()))
+    assert below == {x: {"t": 3, "u": 1, "p": 2, "q": 2, "x": 1}.get(x, int(x[1]) - 1 if "_" in x else 0) for x in component}

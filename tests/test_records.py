@@ -234,3 +234,24 @@ def test_wide_ids_can_carry_prefixes(spark):
     bare = records.project(df, wide_profile("comments")).first()
     joined = records.project(df, wide_profile("comments", prefix_ids=True)).first()
     assert (bare.id, joined.id, joined.link_id) == ("c1", "t1_c1", "t3_s")
+
+
+def test_lines_that_close_the_array_and_ids_that_are_no_strings(spark):
+    """Deliberately broken lines, made up for this test."""
+    from skein.sources import records
+
+    good = ['{"id":"a"}', '{"id":"55"}', '{"id":"true"}', '{"id":"1e5","x":[{"a":1}]}']
+    bad = ['{"id":"a"}] garbage', '{"id":"c"}],[{"id":"d"}', '{"id":"x"}  ]', '{"id":5}', '{"id":true}', '{"id":{"a":1}}']
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(good + bad)], "file string, line_no long, line string")
+    status = {r.line: r._status for r in records.classify_status(lines).collect()}
+    assert {x for x, s in status.items() if s is None} == set(good)
+
+
+def test_raw_fields_keep_the_text_of_their_values(spark):
+    from skein.sources import records
+
+    values = ["1389820806.0", '{"b":1,"a":2}', '"t\\"x"', "null", "1" * 45, "-2.5e3", "false"]
+    lines = spark.createDataFrame([("f", i, '{"id":"q","edited":%s}' % v) for i, v in enumerate(values)],
+                                  "file string, line_no long, line string")
+    assert [r.edited_json for r in records.raw_json_fields(lines, ["edited"], []).orderBy("line_no").collect()] == values
+    assert [r.line_no for r in records.filter_by_value_type(lines, "edited", "integer").collect()] == [4]
