@@ -223,14 +223,15 @@ def thread_lifetime(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Per submission with loaded comments: seconds from posting to its last comment.
 
     Comments are reduced to one row per thread before the join; the
-    submission's time is its earliest ``created_utc`` over repeated rows.
+    submission's time is its earliest ``created_utc`` over repeated rows, and
+    its community the first by name if those differ.
     Comments dated before their submission give a negative lifetime.
     """
     last = (comments.where(F.col("link_id").isNotNull() & F.col("created_utc").isNotNull())
             .groupBy("link_id").agg(F.max("created_utc").alias("last_comment_utc"),
                                     F.count(F.lit(1)).alias("comments")))
     posted = (submissions.where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
-              .groupBy("id", "subreddit").agg(F.min("created_utc").alias("posted_utc")))
+              .groupBy("id").agg(F.min("subreddit").alias("subreddit"), F.min("created_utc").alias("posted_utc")))
     joined = posted.join(last, posted["id"] == last["link_id"])
     return joined.select("id", "subreddit", "posted_utc", "last_comment_utc", "comments",
                          (F.col("last_comment_utc") - F.col("posted_utc")).alias("lifetime_seconds"))
@@ -239,8 +240,8 @@ def thread_lifetime(submissions: DataFrame, comments: DataFrame) -> DataFrame:
 THREAD_LIFETIME_SQL = """
 WITH l AS (SELECT link_id, max(created_utc) AS last_comment_utc, count(*) AS comments
            FROM forum_comments WHERE link_id IS NOT NULL AND created_utc IS NOT NULL GROUP BY link_id),
-     p AS (SELECT id, subreddit, min(created_utc) AS posted_utc FROM forum_submissions
-           WHERE id IS NOT NULL AND created_utc IS NOT NULL GROUP BY id, subreddit)
+     p AS (SELECT id, min(subreddit) AS subreddit, min(created_utc) AS posted_utc FROM forum_submissions
+           WHERE id IS NOT NULL AND created_utc IS NOT NULL GROUP BY id)
 SELECT p.id, p.subreddit, p.posted_utc, l.last_comment_utc, l.comments,
        l.last_comment_utc - p.posted_utc AS lifetime_seconds
 FROM p JOIN l ON p.id = l.link_id
