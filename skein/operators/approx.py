@@ -81,8 +81,8 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int | None = None) -
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def run_stratified_comment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratified_sample(Tables(spark, data_dir).comments, 0.01, seed=42)
+def run_stratified_comment_sample(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+    return stratified_sample(Tables(spark, data_dir).comments, 0.01, seed)
 
 
 def frequent_values(df: DataFrame, col: str, min_share: float, count_name: str = "count") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.specs import COMMENTS_FULL, SUBMISSIONS_FULL, TableSpec
+from skein.functions.specs import COMMENTS_FULL, TableSpec
 from skein.sources.records import STATUS, classify, lines_of_kind
 from skein.sources.tables import FORUM_COMMENTS, FORUM_SUBMISSIONS, Tables
 
@@ -95,7 +95,3 @@ def parsed_updates(lines: DataFrame, kind: str, spec: TableSpec) -> DataFrame:
 
 def upsert_comments(comments: DataFrame, lines: DataFrame) -> DataFrame:
     return upsert_by_id(comments, parsed_updates(lines, "comments", COMMENTS_FULL), COMMENTS_FULL)
-
-
-def upsert_submissions(submissions: DataFrame, lines: DataFrame) -> DataFrame:
-    return upsert_by_id(submissions, parsed_updates(lines, "submissions", SUBMISSIONS_FULL), SUBMISSIONS_FULL)

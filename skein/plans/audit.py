@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.columns import archive_kind
-from skein.plans.loads import load_report
+from skein.plans.loads import bad_lines, load_report
 from skein.session import work_dir
-from skein.sources.records import ID_REQUIRED, STATUS, classify_status
+from skein.sources.records import ID_REQUIRED, STATUS, classify_status, is_one_value
 from skein.sources.tables import Tables
 
 
@@ -56,8 +57,8 @@ def load_command_audit(history: DataFrame) -> DataFrame:
     v = F.try_parse_json("command")
     arr = F.from_json("command", T.ArrayType(T.StringType()))
     shape = F.schema_of_variant(v)
-    ok = (v.isNotNull() & (shape == "ARRAY<STRING>") & ~F.exists(arr, lambda x: x.isNull())) \
-        | (shape.startswith("ARRAY") & (F.size(arr) == 0))
+    texts = (shape == "ARRAY<STRING>") & ~F.exists(arr, lambda x: x.isNull())
+    ok = is_one_value(F.col("command")) & v.isNotNull() & (texts | (shape.startswith("ARRAY") & (F.size(arr) == 0)))
     pos = F.array_position(arr, "--sub-list")
     sub_list = F.when(pos > 0, F.get(arr, pos.cast("int")))
 
@@ -76,26 +77,33 @@ def run_load_command_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_command_audit(Tables(spark, data_dir).history)
 
 
-def validate_archives(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check every listed archive before loading.
+def validate_archives(lines: DataFrame, files: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Check every listed archive before loading; the results are tables in the new folder ``out``.
 
-    Returns the per-archive report (kind, lines, bad lines, bytes, byte share)
-    and the bad lines with ``file, line_no, line, reason``.  A line is bad when
-    it is not exactly one strict JSON object, or is an object without a
-    non-null ``id``.
+    Returns the report per archive (kind, lines, bad lines, bytes, byte share),
+    the bad lines with ``file, line_no, line, reason``, and one row of totals
+    over all archives.  A line is bad when it is not exactly one strict JSON
+    object, or is an object without a text ``id``.  Each line is parsed once.
     """
+    spark = lines.sparkSession
     archives = files.where(archive_kind("path").isNotNull()).select("path", "size_bytes")
     picked = lines.join(archives.select(F.col("path").alias("file")), "file", "left_semi")
-    checked = classify_status(picked, ID_REQUIRED)
-    report = load_report(checked.select("file", STATUS), archives)
-    bad = checked.where(F.col(STATUS).isNotNull()).select("file", "line_no", "line",
-                                                          F.col(STATUS).alias("reason"))
-    return report, bad
+    checked = (classify_status(picked, ID_REQUIRED)
+               .select("file", "line_no", F.when(F.col(STATUS).isNotNull(), F.col("line")).alias("line"), STATUS)
+               .persist(StorageLevel.DISK_ONLY))
+    try:
+        bad_lines(checked).write.parquet(f"{out}/quarantine")
+        load_report(checked.select("file", STATUS), archives).write.parquet(f"{out}/report")
+    finally:
+        checked.unpersist()
+    report = spark.read.parquet(f"{out}/report")
+    totals = report.agg(F.count(F.lit(1)).alias("archives"), F.sum("lines").alias("lines"),
+                        F.sum("bad_lines").alias("bad_lines"), F.sum("size_bytes").alias("size_bytes"))
+    totals.write.parquet(f"{out}/totals")
+    return report, spark.read.parquet(f"{out}/quarantine"), spark.read.parquet(f"{out}/totals")
 
 
 def run_validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per archive; the bad lines are written to a quarantine table in a work folder."""
+    """The report per archive; bad lines and totals are written beside it."""
     t = Tables(spark, data_dir)
-    report, bad = validate_archives(t.lines, t.files)
-    bad.write.mode("overwrite").parquet(f"{work_dir(spark, 'validate')}/quarantine")
-    return report
+    return validate_archives(t.lines, t.files, work_dir(spark, "validate"))[0]

@@ -7,9 +7,9 @@ Layout under the dataset root::
 
 Each batch is written by an ordinary Spark job (``mode("overwrite")`` on its
 own folder, so a retried batch replaces a half-written one).  It becomes
-visible only when a new manifest version naming it is created; the version
-file is created with ``overwrite=False``, so two writers cannot both commit
-the same version.  Several tables (for example data, quarantine and ledger
+visible only when a new manifest version naming it is created.  A version
+file appears whole or not at all and is never replaced, so two writers cannot
+both commit the same version; the later one adds its batches to the next.  Several tables (for example data, quarantine and ledger
 rows of one load) are committed together by one version, and replacing a
 table swaps its batch list in one version, so readers see the old or the new
 table whole.  Folders of batches that never got committed stay invisible.
@@ -28,6 +28,12 @@ from pyspark.sql import types as T
 from skein.session import HadoopFS
 
 MANIFEST_DIR = "_manifest"
+#: Times a commit is tried again because other writers took its version.
+COMMIT_ATTEMPTS = 50
+
+
+class LoadRefused(ValueError):
+    """The load was refused before any data became visible."""
 
 
 def batch_id_for(paths: Iterable[str]) -> str:
@@ -36,6 +42,11 @@ def batch_id_for(paths: Iterable[str]) -> str:
     return f"b{h[:20]}"
 
 
+def _same_profile(name: str, existing: str | None, wanted: str) -> None:
+    if existing not in (None, wanted):
+        raise LoadRefused(f"table {name} was created with the {existing} profile, not {wanted}")
+
+
 def fresh_batch_id() -> str:
     return f"b{uuid.uuid4().hex[:20]}"
 
@@ -70,8 +81,28 @@ class Dataset:
                replaces: Mapping[str, str] | None = None,
                schemas: Mapping[str, T.StructType] | None = None,
                profiles: Mapping[str, str] | None = None) -> int:
-        """Make written batches visible in one new manifest version."""
-        v, st = self.state()
+        """Make written batches visible in one new manifest version.
+
+        A table keeps the profile that it was created with: rows of another
+        profile are refused.
+        """
+        for _ in range(COMMIT_ATTEMPTS):
+            v, st = self.state()
+            self._apply(st, appends, replaces, schemas, profiles)
+            self.fs.mkdirs(f"{self.root}/{MANIFEST_DIR}")
+            try:
+                self.fs.create_text(f"{self.root}/{MANIFEST_DIR}/{v + 1:010d}.json", json.dumps(st, sort_keys=True))
+                return v + 1
+            except FileExistsError:
+                continue
+        raise RuntimeError(f"other writers keep committing to {self.root}")
+
+    def check_profile(self, name: str, wanted: str) -> None:
+        """Refuse rows of profile ``wanted`` for a table that was created with another."""
+        _same_profile(name, self.profile(name), wanted)
+
+    @staticmethod
+    def _apply(st: dict, appends, replaces, schemas, profiles) -> None:
         tables = st.setdefault("tables", {})
         for name, bid in (appends or {}).items():
             entry = tables.setdefault(name, {"batches": []})
@@ -83,14 +114,9 @@ class Dataset:
         for name, schema in (schemas or {}).items():
             tables.setdefault(name, {"batches": []})["schema"] = schema.json()
         for name, prof in (profiles or {}).items():
-            tables.setdefault(name, {"batches": []})["profile"] = prof
-        path = f"{self.root}/{MANIFEST_DIR}/{v + 1:010d}.json"
-        self.fs.mkdirs(f"{self.root}/{MANIFEST_DIR}")
-        try:
-            self.fs.write_text(path, json.dumps(st, sort_keys=True), overwrite=False)
-        except Exception as exc:
-            raise RuntimeError(f"another writer committed version {v + 1} of {self.root}") from exc
-        return v + 1
+            entry = tables.setdefault(name, {"batches": []})
+            _same_profile(name, entry.get("profile"), prof)
+            entry["profile"] = prof
 
     # -- data -----------------------------------------------------------------
 
@@ -103,6 +129,9 @@ class Dataset:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def tables(self) -> list[str]:
+        return sorted(self.state()[1]["tables"])
+
     def has_table(self, name: str) -> bool:
         return name in self.state()[1]["tables"]
 

@@ -4,32 +4,35 @@ Pending archives are the listed ``.zst`` paths with no ledger row of exactly
 the same path string (a left anti-join).  They are cut into batches in path
 order; a batch's id is derived from its paths, so a rerun after a crash
 rebuilds the same batch and overwrites its half-written folders.  Each
-batch writes both wide tables and its ledger rows, then commits all three in
-one manifest version: the ledger row is the commit, and data without ledger
+batch writes both wide tables, its line counts and its ledger rows, then
+commits all of them in one manifest version: the ledger row is the commit, and data without ledger
 rows is never visible.  A second run over the same inputs finds nothing
 pending and writes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.functions.columns import archive_kind
 from skein.functions.specs import COMMENTS_WIDE, SUBMISSIONS_WIDE, wide_profile
-from skein.plans.dataset import Dataset, batch_id_for
-from skein.plans.loads import LoadRefused, record_command
-from skein.session import checkpoint_root
-from skein.sources.records import STATUS, parse_lines, project
+from skein.plans.dataset import Dataset, LoadRefused, batch_id_for
+from skein.plans.loads import record_command
+from skein.sources.records import STATUS, classify
 
 LEDGER = "loaded_files"
 LEDGER_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                               T.StructField("time", T.LongType()),
                               T.StructField("batch_id", T.StringType())])
+#: Good and bad lines of every loaded archive.
+COUNTS = "loaded_lines"
+COUNTS_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("kind", T.StringType()),
+                              T.StructField("rows_loaded", T.LongType()), T.StructField("lines_bad", T.LongType())])
 WIDE = {"comments": COMMENTS_WIDE, "submissions": SUBMISSIONS_WIDE}
 
 
@@ -48,19 +51,35 @@ def kind_of_path(path: Column | str) -> Column:
 @dataclass
 class Batch:
     batch_id: str
-    paths: list[str]
+    archives: list[tuple[str, int | None]]     # path and compressed size
+
+    @property
+    def paths(self) -> list[str]:
+        return [path for path, _size in self.archives]
+
+
+def lines_from_table(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A reader for ``IncrementalLoad`` that takes the lines of archives from a table of lines."""
+    return lambda archives: lines.join(archives.select(F.col("path").alias("file")), "file", "left_semi")
 
 
 class IncrementalLoad:
-    """One incremental run over a dataset root; ``run()`` does all the steps."""
+    """One incremental run over a dataset root; ``run()`` does all the steps.
+
+    ``read(archives)`` gives the lines of the archives named by a table
+    ``(path, size_bytes)``: ``skein.sources.archives.read_archive_lines`` for
+    files, ``lines_from_table`` for lines already in a table.  It is called
+    once for each batch and kind, so every archive is opened and parsed once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, lines: DataFrame, manifest: DataFrame,
-                 batch_size: int = 1000, external_ledger: DataFrame | None = None,
+    def __init__(self, spark: SparkSession, root: str, read: Callable[[DataFrame], DataFrame],
+                 manifest: DataFrame, batch_size: int = 1000, external_ledger: DataFrame | None = None,
                  paths: Sequence[str] | None = None, prefix_ids: bool = False):
         self.spark = spark
         self.specs = {k: wide_profile(k, prefix_ids) for k in WIDE}
+        self.profile = "wide with prefixes" if prefix_ids else "wide"
         self.ds = Dataset(spark, root)
-        self.lines = lines
+        self.read = read
         self.manifest = manifest
         self.batch_size = batch_size
         self.external_ledger = external_ledger
@@ -80,78 +99,79 @@ class IncrementalLoad:
         return listed.dropDuplicates(["path"])
 
     def plan(self) -> tuple[list[Batch], int]:
-        """Batches of pending paths, and the number of candidates skipped as loaded.
+        """Batches of pending archives, and the number of candidates skipped as loaded.
 
-        The pending list is materialised once on the driver (paths only), since
-        it is computed from the ledger that the run itself appends to.
+        The pending list is materialised once on the driver (paths and sizes
+        only), since it is computed from the ledger that the run itself appends to.
         """
+        for kind in self.specs:
+            self.ds.check_profile(kind, self.profile)
         cands = self.candidates()
         pend = pending_archives(cands, self.ledger())
-        rows = pend.select("path", kind_of_path("path").alias("kind")).orderBy("path").collect()
+        rows = pend.select("path", "size_bytes", kind_of_path("path").alias("kind")).orderBy("path").collect()
         bad = [r.path for r in rows if r.kind is None]
         if bad:
             raise LoadRefused("unknown archive kind: " + ", ".join(bad[:5]))
         skipped = cands.count() - len(rows)
-        paths = [r.path for r in rows]
-        batches = [paths[i:i + self.batch_size] for i in range(0, len(paths), self.batch_size)]
-        return [Batch(batch_id_for(b), b) for b in batches], skipped
+        cuts = [rows[i:i + self.batch_size] for i in range(0, len(rows), self.batch_size)]
+        return [Batch(batch_id_for(r.path for r in cut), [(r.path, r.size_bytes) for r in cut])
+                for cut in cuts], skipped
 
     def write(self, batch: Batch) -> None:
-        """Write a batch's wide rows and ledger rows, without committing them."""
-        keys = self.spark.createDataFrame([(p,) for p in batch.paths], "file string")
-        lines = self.lines.join(keys, "file", "left_semi")
-        for kind, spec in self.specs.items():
-            part = lines.where(F.col("file").endswith(f"{kind}.zst"))
-            self.ds.write_batch(kind, project(part, spec), batch.batch_id)
-        ledger = keys.select("file", F.unix_timestamp(F.current_timestamp()).alias("time"),
-                             F.lit(batch.batch_id).alias("batch_id"))
+        """Write a batch's wide rows, line counts and ledger rows, without committing them."""
+        archives = self.spark.createDataFrame(batch.archives, "path string, size_bytes bigint")
+        counts = []
+        parses = []
+        try:
+            for kind, spec in self.specs.items():
+                lines = self.read(archives.where(F.col("path").endswith(f"{kind}.zst")))
+                parsed = classify(lines, spec, keep=("file",)).persist(StorageLevel.DISK_ONLY)
+                parses.append(parsed)
+                good = F.col(STATUS).isNull()
+                self.ds.write_batch(kind, parsed.where(good).select(*spec.names), batch.batch_id)
+                counts.append(parsed.groupBy(F.col("file").alias("path"))
+                              .agg(F.count_if(good).alias("rows_loaded"), F.count_if(~good).alias("lines_bad")))
+            report = archives.join(counts[0].unionByName(counts[1]), "path", "left").select(
+                F.col("path").alias("file"), kind_of_path("path").alias("kind"),
+                F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+                F.coalesce("lines_bad", F.lit(0)).cast("bigint").alias("lines_bad"))
+            self.ds.write_batch(COUNTS, report, batch.batch_id)
+        finally:
+            for parsed in parses:
+                parsed.unpersist()
+        ledger = archives.select(F.col("path").alias("file"), F.unix_timestamp(F.current_timestamp()).alias("time"),
+                                 F.lit(batch.batch_id).alias("batch_id"))
         self.ds.write_batch(LEDGER, ledger, batch.batch_id)
 
     def commit(self, batch: Batch) -> None:
-        self.ds.commit(appends={"comments": batch.batch_id, "submissions": batch.batch_id,
-                                LEDGER: batch.batch_id},
-                       schemas={"comments": COMMENTS_WIDE.schema(),
-                                "submissions": SUBMISSIONS_WIDE.schema(), LEDGER: LEDGER_SCHEMA},
-                       profiles={"comments": "wide", "submissions": "wide"})
-
-    def run(self, max_batches: int | None = None, argv: Sequence[str] | None = None) -> dict:
-        """Load pending batches (at most ``max_batches``); returns paths loaded and skipped."""
+        schemas = {kind: spec.schema() for kind, spec in self.specs.items()}
+        self.ds.commit(appends={name: batch.batch_id for name in (*self.specs, COUNTS, LEDGER)},
+                       schemas=schemas | {COUNTS: COUNTS_SCHEMA, LEDGER: LEDGER_SCHEMA},
+                       profiles={kind: self.profile for kind in self.specs})
+
+    def run(self, max_batches: int | None = None, argv: Sequence[str] | None = None) -> LoadedArchives:
+        """Load pending batches, at most ``max_batches`` of them."""
         record_command(self.ds, list(argv) if argv is not None else ["load_incremental", self.ds.root])
         batches, skipped = self.plan()
-        done = []
-        for batch in batches[:max_batches] if max_batches is not None else batches:
+        done = batches[:max_batches]
+        for batch in done:
             self.write(batch)
             self.commit(batch)
-            done.extend(batch.paths)
-        return {"loaded": done, "skipped": skipped, "batches": len(batches)}
-
-
-def pending_report(lines: DataFrame, pending: DataFrame) -> DataFrame:
-    """Per pending path: kind, good lines (strict JSON objects) and other lines."""
-    parsed = parse_lines(lines.join(pending.select(F.col("path").alias("file")), "file", "left_semi"), [])
-    per_file = (parsed.groupBy("file")
-                .agg(F.count_if(F.col(STATUS).isNull()).alias("rows_loaded"),
-                     F.count_if(F.col(STATUS).isNotNull()).alias("lines_bad")))
-    rep = pending.select("path").join(per_file, pending["path"] == per_file["file"], "left")
-    return rep.select(F.col("path").alias("file"), kind_of_path(F.col("path")).alias("kind"),
-                      F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                      F.coalesce("lines_bad", F.lit(0)).cast("bigint").alias("lines_bad"))
+        reader = self.spark.read.schema(COUNTS_SCHEMA)
+        report = (reader.parquet(*[self.ds.batch_path(COUNTS, b.batch_id) for b in done]) if done
+                  else self.spark.createDataFrame([], COUNTS_SCHEMA))
+        return LoadedArchives(report, skipped)
 
 
-def load_incremental(spark: SparkSession, root: str, lines: DataFrame, manifest: DataFrame,
-                     batch_size: int = 1000, external_ledger: DataFrame | None = None) -> DataFrame:
-    """Run an incremental load and report what it loaded for each pending path.
+@dataclass
+class LoadedArchives:
+    """What an incremental run did."""
 
-    The report is computed before the load from the same pending set, and is
-    persisted so that it does not change once the ledger has grown.
-    """
-    job = IncrementalLoad(spark, root, lines, manifest, batch_size, external_ledger)
-    pend = pending_archives(job.candidates(), job.ledger())
-    checkpoint_root(spark)
-    report = pending_report(lines, pend).checkpoint(eager=True)
-    job.run()
-    return report
+    report: DataFrame          # per loaded archive: file, kind, rows_loaded, lines_bad
+    skipped: int               # candidates that the ledger already had
 
 
-__all__ = ["IncrementalLoad", "Batch", "load_incremental", "pending_archives", "pending_report",
-           "LEDGER", "LEDGER_SCHEMA", "archive_kind"]
+def load_incremental(spark: SparkSession, root: str, read: Callable[[DataFrame], DataFrame], manifest: DataFrame,
+                     batch_size: int = 1000, external_ledger: DataFrame | None = None) -> LoadedArchives:
+    """Load every listed archive that no ledger has; see ``IncrementalLoad``."""
+    return IncrementalLoad(spark, root, read, manifest, batch_size, external_ledger).run()

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from skein.functions.columns import utc_day
 from skein.functions.specs import (COMMENTS_FULL, SUBMISSIONS_FULL, SUBMISSIONS_WIDE, COMMENTS_WIDE,
-                                   TableSpec, column, computed)
-from skein.operators.quality import dedupe_rows, upsert_comments, upsert_submissions
+                                   TableSpec, column, computed, profile)
+from skein.operators.quality import dedupe_rows, upsert_by_id
 from skein.plans.dataset import Dataset, fresh_batch_id
 from skein.plans.extract import export_monthly
-from skein.plans.incremental import load_incremental
+from skein.plans.incremental import lines_from_table, load_incremental
 from skein.plans.layout import index_tables
-from skein.plans.loads import load_archives, load_raw, read_raw
-from skein.plans.publish import build_and_publish, published_summary
+from skein.plans.loads import (QUARANTINE, QUARANTINE_SCHEMA, bad_lines, load_archives, load_raw, parse_once,
+                               read_raw)
+from skein.plans.publish import build_and_publish, current_version, open_published, published_summary
 from skein.session import checkpoint_root, work_dir
 from skein.sources.archives import parse_slice, select_from_lists
-from skein.sources.records import (classify, filter_by_value_type, lines_of_kind, project,
-                                   raw_json_fields)
+from skein.sources.records import STATUS, filter_by_value_type, lines_of_kind, project, raw_json_fields
 from skein.sources.tables import FORUM_COMMENTS, FORUM_SUBMISSIONS, Tables
 
 
@@ -113,7 +113,7 @@ def run_load_incremental_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental wide load of every listed archive not in the given ledger."""
     t = Tables(spark, data_dir)
     root = work_dir(spark, "load-incremental")
-    return load_incremental(spark, root, t.lines, t.files, external_ledger=t.ledger)
+    return load_incremental(spark, root, lines_from_table(t.lines), t.files, external_ledger=t.ledger).report
 
 
 # --- layout and publishing ----------------------------------------------------------------
@@ -121,7 +121,8 @@ def run_load_incremental_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_index_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = work_dir(spark, "layout")
-    return index_tables(spark, {FORUM_SUBMISSIONS: t.submissions, FORUM_COMMENTS: t.comments}, out)
+    database = out.rsplit("/", 1)[-1].replace("-", "_")
+    return index_tables(spark, {FORUM_SUBMISSIONS: t.submissions, FORUM_COMMENTS: t.comments}, out, database=database)
 
 
 def run_build_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,17 +146,31 @@ def run_dedupe_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(spark, root, "comments", dedupe_rows(Tables(spark, data_dir).comments))
 
 
+def merge_lines(spark: SparkSession, root: str, base: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+    """Replace table ``kind`` of ``root`` by ``base`` merged with newer ``lines``, one row for each id.
+
+    The lines are parsed once.  The merged table and the bad lines, which join
+    the quarantine, become visible in one commit.
+    """
+    spec = profile(kind, "full")
+    ds = Dataset(spark, root)
+    ds.check_profile(kind, "full")
+    parsed = parse_once(lines, spec)
+    try:
+        bid = fresh_batch_id()
+        ds.write_batch(kind, upsert_by_id(base, parsed.where(F.col(STATUS).isNull()), spec), bid)
+        ds.write_batch(QUARANTINE, bad_lines(parsed), bid)
+        ds.commit(replaces={kind: bid}, appends={QUARANTINE: bid},
+                  schemas={kind: spec.schema(), QUARANTINE: QUARANTINE_SCHEMA}, profiles={kind: "full"})
+    finally:
+        parsed.unpersist()
+    return ds.table(kind)
+
+
 def _upsert(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    root = work_dir(spark, f"upsert-{kind}")
-    if kind == "comments":
-        merged, spec = upsert_comments(t.comments, t.lines), COMMENTS_FULL
-    else:
-        merged, spec = upsert_submissions(t.submissions, t.lines), SUBMISSIONS_FULL
-    bad = classify(lines_of_kind(t.lines, kind), spec)
-    bad.where(F.col("_status").isNotNull()).select("file", "line_no", "line", F.col("_status").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
-    return replace_table(spark, root, kind, merged)
+    base = t.comments if kind == "comments" else t.submissions
+    return merge_lines(spark, work_dir(spark, f"upsert-{kind}"), base, lines_of_kind(t.lines, kind), kind)
 
 
 def run_upsert_comments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,22 +189,33 @@ def run_monthly_extract_folders(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- SQL over a dataset ---------------------------------------------------------------------
 
-def open_dataset(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the forum tables of a folder as temporary views (they are read-only)."""
-    t = Tables(spark, data_dir)
-    t.submissions.createOrReplaceTempView(FORUM_SUBMISSIONS)
-    t.comments.createOrReplaceTempView(FORUM_COMMENTS)
-    return [FORUM_SUBMISSIONS, FORUM_COMMENTS]
+def open_dataset(spark: SparkSession, path: str) -> list[str]:
+    """Register the tables at ``path`` as temporary views under their names.
+
+    ``path`` is a dataset that a load wrote, the root of published versions, or
+    a folder of forum tables.
+    """
+    loaded = Dataset(spark, path)
+    if loaded.tables():
+        found = {name: loaded.table(name) for name in loaded.tables()}
+    elif current_version(spark, path):
+        found = open_published(spark, path)
+    else:
+        t = Tables(spark, path)
+        found = {FORUM_SUBMISSIONS: t.submissions, FORUM_COMMENTS: t.comments}
+    for name, table in found.items():
+        table.createOrReplaceTempView(name)
+    return list(found)
 
 
-def sql_over_dataset(spark: SparkSession, data_dir: str, sql: str, args: dict | None = None) -> DataFrame:
-    """Run the caller's SQL with bound named parameters over an opened dataset.
+def sql_over_dataset(spark: SparkSession, path: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run the caller's query with bound named parameters over an opened dataset.
 
-    Consume the result with ``.collect()``, ``.toLocalIterator()`` or
-    ``.toPandas()``.
+    Only queries run: a statement that writes or changes anything can't stand
+    in the place of a table, and raises ``ParseException``.
     """
-    open_dataset(spark, data_dir)
-    return spark.sql(sql, args=args or {})
+    open_dataset(spark, path)
+    return spark.sql(f"SELECT * FROM (\n{sql}\n)", args=args or {})
 
 
 ACTIVE_COMMUNITIES_SQL = """

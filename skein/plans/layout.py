@@ -8,9 +8,10 @@ served by Parquet bloom filters on those columns, which let the reader skip
 row groups that cannot hold the value.  Columns missing from a table (a thin
 table has no ``parent_id``) simply get no filter.
 
-Statistics are one aggregation per table (count, nulls, exact distinct count,
-min and max of every column), stored next to the tables as a small Parquet
-table that planners and users can read.  A layout records a fingerprint of
+Statistics (count, nulls, exact distinct count, min and max of every column)
+are stored next to the tables as a small Parquet table.  With a ``database``
+the tables are also entered in the catalog and analysed, so that Spark's
+planner knows their sizes.  A layout records a fingerprint of
 its inputs; running it again on the same inputs does nothing.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,36 +41,31 @@ STATS_SCHEMA = T.StructType([
 ])
 
 
-def _text(c) -> "F.Column":
-    return c.cast("string")
-
-
 def column_statistics(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, exact distinct non-NULL values, min and max as text.
 
-    Everything comes from a single aggregation; exact distinct counts are
-    planned by Spark as one shuffle of de-duplicated (column, value) pairs.
+    One pass gathers counts and extremes, which shuffles one row a task.  A
+    second one counts distinct values of all columns together; values are
+    shuffled as 128-bit digests, each once a task, so long texts never travel.
     Minimum and maximum follow the column's type (numbers numerically,
     strings by code point, false before true).
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs += [F.count(col).alias(f"n{i}"), F.countDistinct(col).alias(f"d{i}"),
-                 F.min(col).alias(f"lo{i}"), F.max(col).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    parts = []
-    for i, c in enumerate(df.columns):
-        parts.append(row.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                                F.col("_rows").alias("row_count"),
-                                (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
-                                F.col(f"d{i}").alias("distinct_count"),
-                                _text(F.col(f"lo{i}")).alias("min_value"),
-                                _text(F.col(f"hi{i}")).alias("max_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = df.columns
+    row = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.struct(F.count(c).alias("n"), F.min(c).cast("string").alias("lo"),
+                            F.max(c).cast("string").alias("hi")).alias(f"_c{i}") for i, c in enumerate(map(F.col, names))])
+    columns = row.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("_c"))
+        for i, c in enumerate(names)])))
+    values = F.array(*[F.struct(F.lit(i).alias("_i"), F.unhex(F.md5(F.col(c).cast("string"))).alias("_v"))
+                       for i, c in enumerate(names)])
+    distinct = (df.select(F.inline(values)).where("_v IS NOT NULL").distinct()
+                .groupBy("_i").agg(F.count(F.lit(1)).alias("_distinct")))
+    return (columns.join(distinct, "_i", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("row_count"),
+                    (F.col("_rows") - F.col("_c.n")).alias("null_count"),
+                    F.coalesce("_distinct", F.lit(0).cast("bigint")).alias("distinct_count"),
+                    F.col("_c.lo").alias("min_value"), F.col("_c.hi").alias("max_value")))
 
 
 def _fingerprint(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
@@ -100,7 +97,7 @@ def cluster_table(df: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE
 
 
 def index_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                 bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
+                 bytes_per_file: int = BYTES_PER_FILE, database: str | None = None) -> DataFrame:
     """Cluster every table into ``out_root/<name>`` and store statistics in ``out_root/_stats``.
 
     Returns the statistics table.  When ``out_root`` already holds a layout of
@@ -119,10 +116,17 @@ def index_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
             s = column_statistics(spark.read.parquet(f"{out_root}/{name}"), name)
             stats = s if stats is None else stats.unionByName(s)
         stats.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/{STATS}")
+        if database:
+            register_tables(spark, out_root, tables, database)
         fs.replace_text(marker, json.dumps({"fingerprint": fp, "tables": sorted(tables)}))
     return spark.read.schema(STATS_SCHEMA).parquet(f"{out_root}/{STATS}")
 
 
-def analyze_catalog_table(spark: SparkSession, table: str) -> None:
-    """Store statistics of a catalog table in the metastore for the cost-based optimizer."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+def register_tables(spark: SparkSession, out_root: str, names: Iterable[str], database: str) -> None:
+    """Enter the laid-out tables in the catalog with column statistics, which the planner then uses."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in names:
+        table = f"`{database}`.`{name}`"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path=f"{out_root}/{name}", source="parquet")
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -1,9 +1,10 @@
 """Load jobs: archive lines into typed, thin or raw tables, with quarantine and history.
 
 A load is one scan of the archive lines: lines are parsed once (see
-``skein.sources.records``), the result is kept on executor disks for the
-three outputs that read it (good rows, quarantined lines, the per-archive
-report), and nothing is shuffled except the small report aggregation.  Rows
+``skein.sources.records``), the typed rows are kept on executor disks for the
+three outputs that read them (good rows, quarantined lines, the per-archive
+report), and nothing is shuffled except the small report aggregation.  Only bad
+lines keep their text; a lost executor's rows are parsed again.  Rows
 and quarantine are written as one batch and committed together; the command
 is recorded in the ``history`` table before any data is read, so failed
 attempts are logged too.
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from skein.functions.columns import archive_kind, community_from_path
 from skein.functions.specs import TableSpec, profile, raw_spec
-from skein.plans.dataset import Dataset, fresh_batch_id
+from skein.plans.dataset import Dataset, LoadRefused, fresh_batch_id
 from skein.sources.records import REC, STATUS, classify, parse_lines
 
 HISTORY = "history"
@@ -36,10 +37,6 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                                   T.StructField("reason", T.StringType())])
 
 
-class LoadRefused(ValueError):
-    """The load was refused before any data was written."""
-
-
 @dataclass
 class LoadResult:
     batch_id: str
@@ -113,6 +110,28 @@ def report_totals(report: DataFrame) -> dict:
     return {k: int(row[k] or 0) for k in ("archives", "lines", "bad_lines", "bytes")}
 
 
+def parse_once(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows and status of every line, to be read by several outputs; only bad lines keep their text."""
+    parsed = classify(lines, spec)
+    return (parsed.withColumn("line", F.when(F.col(STATUS).isNotNull(), F.col("line")))
+            .persist(StorageLevel.DISK_ONLY))
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of parsed lines."""
+    return (parsed.where(F.col(STATUS).isNotNull())
+            .select("file", "line_no", "line", F.col(STATUS).alias("reason")))
+
+
+def append_parsed(ds: Dataset, kind: str, profile_name: str, parsed: DataFrame, batch_id: str) -> None:
+    """Write the good rows and the bad lines of one parse and commit them together."""
+    spec = profile(kind, profile_name)
+    ds.write_batch(kind, parsed.where(F.col(STATUS).isNull()).select(*spec.names), batch_id)
+    ds.write_batch(QUARANTINE, bad_lines(parsed), batch_id)
+    ds.commit(appends={kind: batch_id, QUARANTINE: batch_id},
+              schemas={kind: spec.schema(), QUARANTINE: QUARANTINE_SCHEMA}, profiles={kind: profile_name})
+
+
 def load_archives(spark: SparkSession, root: str, lines: DataFrame, manifest: DataFrame,
                   kind: str, profile_name: str = "full", paths: Sequence[str] | None = None,
                   argv: Sequence[str] | None = None) -> LoadResult:
@@ -130,21 +149,14 @@ def load_archives(spark: SparkSession, root: str, lines: DataFrame, manifest: Da
                                                 *(["--comments"] if kind == "comments" else []),
                                                 *(["--thin"] if profile_name == "thin" else [])]
     record_command(ds, argv)
-    existing = ds.profile(kind)
-    if existing is not None and existing != profile_name:
-        raise LoadRefused(f"table {kind} was created with the {existing} profile, not {profile_name}")
+    ds.check_profile(kind, profile_name)
     if paths is not None:
         check_paths(manifest, paths, kind)
     picked, chosen = _select_lines(lines, manifest, paths, kind)
-    parsed = classify(picked, spec).persist(StorageLevel.DISK_ONLY)
+    parsed = parse_once(picked, spec)
     try:
         bid = fresh_batch_id()
-        ds.write_batch(kind, parsed.where(F.col(STATUS).isNull()).select(*spec.names), bid)
-        ds.write_batch(QUARANTINE, parsed.where(F.col(STATUS).isNotNull())
-                       .select("file", "line_no", "line", F.col(STATUS).alias("reason")), bid)
-        ds.commit(appends={kind: bid, QUARANTINE: bid},
-                  schemas={kind: spec.schema(), QUARANTINE: QUARANTINE_SCHEMA},
-                  profiles={kind: profile_name})
+        append_parsed(ds, kind, profile_name, parsed, bid)
         report = load_report(parsed.select("file", STATUS), chosen)
         report = report.persist(StorageLevel.DISK_ONLY)
         totals = report_totals(report)
@@ -156,13 +168,13 @@ def load_archives(spark: SparkSession, root: str, lines: DataFrame, manifest: Da
 # --- raw tables ------------------------------------------------------------------------
 
 def raw_rows(lines: DataFrame) -> DataFrame:
-    """Good lines of either kind as ``kind, sub, time, author, body`` (the untouched line)."""
+    """Lines of either kind as ``kind, sub, time, author, body`` (the untouched line), with place and status."""
     spec = raw_spec()
     parsed = parse_lines(lines.where(archive_kind("file").isNotNull()), spec.keys)
     rec = F.col(REC)
-    return (parsed.where(F.col(STATUS).isNull())
-            .select(archive_kind("file").alias("kind"), community_from_path("file").alias("sub"),
-                    *spec.select_exprs(rec), F.col("line").alias("body")))
+    return parsed.select("file", "line_no", STATUS, archive_kind("file").alias("kind"),
+                         community_from_path("file").alias("sub"), *spec.select_exprs(rec),
+                         F.col("line").alias("body"))
 
 
 RAW_SCHEMA = T.StructType([T.StructField("sub", T.StringType()), T.StructField("time", T.LongType()),
@@ -177,11 +189,10 @@ def load_raw(spark: SparkSession, root: str, lines: DataFrame,
     rows = raw_rows(lines).persist(StorageLevel.DISK_ONLY)
     try:
         bid = fresh_batch_id()
+        good = rows.where(F.col(STATUS).isNull())
         for kind in ("comments", "submissions"):
-            ds.write_batch(f"raw_{kind}", rows.where(F.col("kind") == kind).drop("kind"), bid)
-        bad = parse_lines(lines.where(archive_kind("file").isNotNull()), [])
-        ds.write_batch(QUARANTINE, bad.where(F.col(STATUS).isNotNull())
-                       .select("file", "line_no", "line", F.col(STATUS).alias("reason")), bid)
+            ds.write_batch(f"raw_{kind}", good.where(F.col("kind") == kind).select(*RAW_SCHEMA.names), bid)
+        ds.write_batch(QUARANTINE, bad_lines(rows.withColumnRenamed("body", "line")), bid)
         ds.commit(appends={"raw_comments": bid, "raw_submissions": bid, QUARANTINE: bid},
                   schemas={"raw_comments": RAW_SCHEMA, "raw_submissions": RAW_SCHEMA,
                            QUARANTINE: QUARANTINE_SCHEMA})
@@ -198,5 +209,5 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["load_archives", "load_raw", "read_raw", "raw_rows", "record_command", "check_paths",
-           "load_report", "report_totals", "LoadRefused", "LoadResult", "HISTORY", "QUARANTINE",
+           "load_report", "report_totals", "parse_once", "append_parsed", "bad_lines", "LoadRefused", "LoadResult", "HISTORY", "QUARANTINE",
            "TableSpec"]

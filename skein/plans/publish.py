@@ -2,8 +2,8 @@
 
 A build writes everything under ``<root>/versions/<version>/``: the loaded
 tables (a plain dataset, see ``skein.plans.dataset``), the clustered copies
-and their statistics (``skein.plans.layout``), and the ledger carried over
-from the previous version.  Only when every step has succeeded does it
+and their statistics (``skein.plans.layout``), and a ledger of the archives
+that the version holds, with the earlier loads that ``ledger`` knows of them.  Only when every step has succeeded does it
 replace ``<root>/CURRENT`` (a one-line file naming the version), so readers
 opening the dataset never see a half-built version.  A failed build leaves
 its folder behind, unreferenced.
@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.columns import archive_kind
 from skein.plans.dataset import Dataset
 from skein.plans.incremental import LEDGER, LEDGER_SCHEMA
 from skein.plans.layout import STATS_SCHEMA, STATS, index_tables
@@ -54,11 +55,14 @@ def build_and_publish(spark: SparkSession, root: str, lines: DataFrame, manifest
         load_archives(spark, f"{stage}/loaded", lines, manifest, kind, profile_name,
                       argv=["build_and_publish", stage, kind, f"--{profile_name}"])
     ds = Dataset(spark, f"{stage}/loaded")
+    held = (manifest.where(archive_kind("path").isNotNull()).select(F.col("path").alias("file")).distinct()
+            .select("file", F.unix_timestamp(F.current_timestamp()).alias("time"), F.lit(version).alias("batch_id")))
     if ledger is not None:
-        carried = ledger.select("file", F.col("time").cast("bigint").alias("time"),
+        earlier = ledger.select("file", F.col("time").cast("bigint").alias("time"),
                                 F.lit(None).cast("string").alias("batch_id"))
-        ds.write_batch(LEDGER, carried, "carried")
-        ds.commit(appends={LEDGER: "carried"}, schemas={LEDGER: LEDGER_SCHEMA})
+        held = held.unionByName(earlier.join(held.select("file"), "file", "left_semi"))
+    ds.write_batch(LEDGER, held, version)
+    ds.commit(appends={LEDGER: version}, schemas={LEDGER: LEDGER_SCHEMA})
     index_tables(spark, {"submissions": ds.table("submissions"), "comments": ds.table("comments")},
                  f"{stage}/clustered")
     HadoopFS(spark, root).replace_text(f"{root}/{CURRENT}", version + "\n")

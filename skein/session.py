@@ -18,14 +18,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that is unset, as
-    in a local test session, a new temporary folder is created and set.
+    It is the session's ``spark.checkpoint.dir``.  Only a local session may
+    leave it unset; a new temporary folder is then created and set.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="skein-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
@@ -42,6 +44,7 @@ class HadoopFS:
     """Small wrapper over Hadoop's FileSystem for driver-side metadata calls."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path(path).getFileSystem(self._conf)
@@ -94,14 +97,33 @@ class HadoopFS:
         finally:
             stream.close()
 
+    def _write_whole(self, p: str, text: str, mode: str) -> None:
+        """Write under another name, then move into place in one step (``mode``: NONE or OVERWRITE)."""
+        tmp = self._path(f"{p}.{uuid.uuid4().hex}.tmp")
+        self.write_text(tmp.toString(), text)
+        kinds = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(kinds, 1)
+        options[0] = getattr(kinds, mode)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.makeQualified(tmp).toUri(), self._conf)
+        try:
+            context.rename(self._fs.makeQualified(tmp), self._fs.makeQualified(self._path(p)), options)
+        except Exception:
+            self._fs.delete(tmp, False)
+            raise
+
     def replace_text(self, p: str, text: str) -> None:
-        """Write a small file so readers see the old or the new content whole."""
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        self.write_text(tmp, text)
-        if self.exists(p):
-            self.delete(p, recursive=False)
-        if not self.rename(tmp, p):
-            raise OSError(f"could not move {tmp} to {p}")
+        """Write a small file so that readers see the old or the new content whole."""
+        self._write_whole(p, text, "OVERWRITE")
+
+    def create_text(self, p: str, text: str) -> None:
+        """Write a small new file that readers see whole; ``FileExistsError`` if there is one already."""
+        try:
+            self._write_whole(p, text, "NONE")
+        except Exception as exc:
+            if self.exists(p):
+                raise FileExistsError(p) from exc
+            raise
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -153,7 +175,7 @@ def estimated_bytes(df) -> int:
     return size if isinstance(size, int) else int(size.toString())
 
 
-def partitions_for(df, target_bytes: int, most: int = 100_000) -> int:
+def partitions_for(df, target_bytes: int) -> int:
     """Number of partitions that gives about ``target_bytes`` of input each.
 
     When the optimizer has no real estimate (it then reports about 2**63),
@@ -162,4 +184,4 @@ def partitions_for(df, target_bytes: int, most: int = 100_000) -> int:
     size = estimated_bytes(df)
     if size >= 2 ** 62:
         return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(most, max(1, -(-size // target_bytes))))
+    return int(max(1, -(-size // target_bytes)))

@@ -11,8 +11,8 @@ bytes on ``\\n`` and decodes each line as UTF-8, yielding Arrow batches of
 ``file, line_no, line, bad_utf8`` -- JSON parsing then happens in the JVM.
 A read that ends inside a frame fails the task, and with it the job, so a
 truncated archive never yields partial lines.  A single archive is one task
-however it is read, so with fewer archives than task slots the lines are
-redistributed before parsing.
+however it is read, so the lines of large archives are redistributed before
+parsing.
 
 ``read_archive_lines_builtin`` is the faster path for archives whose windows
 fit Spark's codec; it gives no line numbers.
@@ -32,6 +32,10 @@ MAX_WINDOW = 2 ** 31
 # Compressed bytes per read: bounds the decompressed block held at once.
 READ_SIZE = 64 * 1024
 BATCH_LINES = 8192
+#: Compressed bytes from which an archive's lines are spread over several tasks.
+LARGE_ARCHIVE = 32 * 1024 * 1024
+#: Tasks that parse the lines of one archive of that size.
+SPREAD = 4
 
 LINES_SCHEMA = "file string, line_no bigint, line string, bad_utf8 boolean"
 
@@ -156,23 +160,37 @@ def _read_task(batches):
                     n += k
 
 
-def read_archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
-    """Lines of the archives in ``archives(path, size_bytes)``: one task per archive.
+def _read(archives: DataFrame, tasks: int) -> DataFrame:
+    """Lines of the archives, which are dealt out evenly to ``tasks`` tasks."""
+    # From one partition, rows are dealt out in turn.  Only paths pass through it.
+    return archives.select("path").coalesce(1).repartition(tasks).mapInArrow(_read_task, LINES_SCHEMA)
 
-    Decompression of one archive cannot be split, but what follows can: when
-    there are fewer archives than task slots and ``spread`` is set, the lines
-    are redistributed round-robin so that parsing uses every slot.
+
+def read_archive_lines(archives: DataFrame, large: int = LARGE_ARCHIVE) -> DataFrame:
+    """Lines of the archives in ``archives(path, size_bytes)``.
+
+    Decompression of one archive cannot be split, but what follows can: an
+    archive of ``large`` compressed bytes or more, or of unknown size, has a task
+    of its own and its lines are spread evenly over as many tasks as its size
+    needs.  Smaller ones share tasks of about that size.
     """
     spark = archives.sparkSession
     ship_package(spark)
-    n = archives.count()
-    if n == 0:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    lines = archives.select("path").repartition(n).mapInArrow(_read_task, LINES_SCHEMA)
+    size = F.col("size_bytes")
+    is_large = F.coalesce(size >= large, F.lit(True))
+    sums = archives.groupBy(is_large.alias("large")).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
+    found = {r.large: (r.n, r.bytes or 0) for r in sums.collect()}
     slots = spark.sparkContext.defaultParallelism
-    if spread and n < slots:
-        lines = lines.repartition(slots)
-    return lines
+    parts = []
+    if False in found:
+        n, total = found[False]
+        parts.append(_read(archives.where(~is_large), min(n, max(slots, -(-total // large)))))
+    if True in found:
+        n, total = found[True]
+        parts.append(_read(archives.where(is_large), n).repartition(max(slots, -(-total * SPREAD // large))))
+    if not parts:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def scan_archive_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -54,6 +54,22 @@ def record_schema(keys: Iterable[str], variant_keys: Iterable[str] = ()) -> T.St
     return T.StructType(fields)
 
 
+def _fits_in_object(text: Column) -> Column:
+    """Whether ``text`` is one member's value when put into an object."""
+    member = F.from_json(F.concat(F.lit('[{"r":'), text, F.lit("}]")), "array<struct<r: string>>", JSON_OPTIONS)
+    return F.coalesce(F.size(member), F.lit(0)) == 1
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, with nothing after it.
+
+    The parser stops at the end of what surrounds the value, and no text can
+    close both an array and an object by itself.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return (F.coalesce(F.size(element), F.lit(0)) == 1) & _fits_in_object(text)
+
+
 def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[str] = (),
                 line_col: str = "line") -> DataFrame:
     """Add ``_rec`` (the extracted fields) and ``_status`` (NULL or a reason).
@@ -64,7 +80,6 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     line = F.col(line_col)
     schema = T.ArrayType(record_schema(keys, variant_keys))
     arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, JSON_OPTIONS)
-    member = F.from_json(F.concat(F.lit('[{"r":'), line, F.lit("}]")), "array<struct<r: string>>", JSON_OPTIONS)
     # The parse is the output of a generator, so filters on the status cannot
     # be pushed below it and inline (and repeat) the parse in every branch.
     parsed = lines.select("*", F.explode(F.array(arr)).alias("_arr"))
@@ -75,7 +90,7 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
                .when(F.get(a, 0).isNull(), F.lit(REASON_NOT_OBJECT))
                # The parser stops at the array's end, which such a line may bring
                # itself.  As a member of an object the line can't close the array.
-               .when(line.rlike(r"\}\s*\]") & (F.coalesce(F.size(member), F.lit(0)) != 1), F.lit(REASON_MALFORMED)))
+               .when(line.rlike(r"\}\s*\]") & ~_fits_in_object(line), F.lit(REASON_MALFORMED)))
     if "bad_utf8" in lines.columns:
         status = F.when(F.col("bad_utf8"), F.lit(REASON_BAD_UTF8)).otherwise(status)
     return (parsed.withColumn(REC, F.get(a, 0))
@@ -105,13 +120,27 @@ def _required_status(required: Sequence[str]) -> Column:
     return status
 
 
+def _quoted_boolean(key: str) -> Column:
+    """Whether the line has the string "true" or "false" for ``key``, which is neither number nor boolean.
+
+    Only lines that hold such a string somewhere are parsed again to tell.
+    """
+    text = F.col(REC)[key]
+    quoted = F.col("line").contains(F.concat(F.lit('"'), text, F.lit('"')))
+    return F.coalesce(text.isin("true", "false") & quoted & (F.schema_of_variant(_typed(key)) == "STRING"),
+                      F.lit(False))
+
+
 def classify(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ("file", "line_no", "line")) -> DataFrame:
     """Typed columns of ``spec`` plus ``_status`` and the ``keep`` columns, one row per line."""
     parsed = parse_lines(lines, spec.keys)
     rec = F.col(REC)
     status = _required_status(spec.required).alias(STATUS)
     kept = [F.col(c) for c in keep if c in lines.columns]
-    return parsed.select(*kept, *spec.select_exprs(rec), status)
+    cols = [F.when(~_quoted_boolean(c.name), value).alias(c.name)
+            if c.compute is None and c.dtype != "string" else value
+            for c, value in zip(spec.columns, spec.select_exprs(rec))]
+    return parsed.select(*kept, *cols, status)
 
 
 def project(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.session import HadoopFS
+
 FORUM_SUBMISSIONS = "forum_submissions"
 FORUM_COMMENTS = "forum_comments"
 ARCHIVE_LINES = "archive_lines"
@@ -18,16 +20,16 @@ LOAD_HISTORY = "load_history"
 COMMUNITY_LISTS = "community_lists"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir``."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` of ``data_dir`` lies; a file or a folder of files."""
     base = data_dir.rstrip("/")
-    from skein.session import HadoopFS
-
-    fs = HadoopFS(spark, base)
     path = f"{base}/{name}.parquet"
-    if not fs.exists(path):
-        path = f"{base}/{name}"
-    return spark.read.parquet(path)
+    return path if HadoopFS(spark, base).exists(path) else f"{base}/{name}"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``data_dir``."""
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 class Tables:

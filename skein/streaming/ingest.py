@@ -3,11 +3,10 @@
 ``ingest_comment_lines`` reads new files of archive lines
 (``file, line_no, line``) as they appear in a folder and appends parsed
 comments and quarantined lines to a dataset.  Each micro-batch is written as
-a dataset batch named by its epoch and committed through the dataset
-manifest (``skein.plans.dataset``).  Spark's checkpoint records which files
-each epoch read; after a stop or crash the last epoch is replayed with the
-same id, its folders are overwritten and the commit is idempotent, so every
-line is loaded exactly once.  ``ingest_comment_archives`` does the same for
+a dataset batch of its own and committed through the dataset manifest
+(``skein.plans.dataset``).  Spark's checkpoint records which files each epoch
+read; an epoch replayed after a stop or crash gets the same batch name, so
+every line is loaded exactly once.  ``ingest_comment_archives`` does the same for
 whole ``.zst`` archives announced by small arrival records.
 
 ``community_day_counts`` keeps a running count of comments per community and
@@ -19,6 +18,8 @@ communities times days, not by the number of comments.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,47 +27,60 @@ from pyspark.sql import types as T
 from skein.functions.columns import utc_day
 from skein.functions.specs import COMMENTS_FULL
 from skein.plans.dataset import Dataset
-from skein.plans.loads import QUARANTINE, QUARANTINE_SCHEMA
-from skein.sources.records import STATUS, classify, lines_of_kind
+from skein.plans.loads import append_parsed, parse_once
+from skein.session import HadoopFS, work_dir
+from skein.sources.archives import read_archive_lines
+from skein.sources.records import lines_of_kind
+from skein.sources.tables import FORUM_COMMENTS, read_table, table_path
 
 LINE_SCHEMA = T.StructType([T.StructField("file", T.StringType()),
                             T.StructField("line_no", T.LongType()),
                             T.StructField("line", T.StringType())])
 
 
-def _epoch_batch(epoch_id: int) -> str:
-    return f"e{epoch_id:012d}"
+def _start(stream: DataFrame, write_epoch, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
-def ingest_comment_lines(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                         files_per_trigger: int = 100, available_now: bool = True):
-    """Start the ingestion stream; returns the ``StreamingQuery``.
+def _load_comments(stream: DataFrame, lines_of, root: str, checkpoint: str, available_now: bool):
+    """Append the comments in ``lines_of(micro-batch)`` to a dataset, one dataset batch an epoch.
 
-    With ``available_now`` the query processes what is there and stops, which
-    suits scheduled runs; otherwise it keeps polling for new files.
+    A batch is named by the stream's id, which its checkpoint keeps over
+    restarts, and the epoch.  So streams never touch each other's batches, and
+    an epoch that was committed before a crash is skipped when replayed.
     """
-    ds = Dataset(spark, root)
-    spec = COMMENTS_FULL
+    ds = Dataset(stream.sparkSession, root)
+    ds.check_profile("comments", "full")
+    stream_id = Future()
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch_batch(epoch_id)
-        rows = classify(lines_of_kind(batch, "comments"), spec).persist()
+        bid = f"s{stream_id.result()}-{epoch_id:012d}"
+        if bid in ds.batches("comments"):
+            return
+        parsed = parse_once(lines_of(batch), COMMENTS_FULL)
         try:
-            ds.write_batch("comments", rows.where(F.col(STATUS).isNull()).select(*spec.names), bid)
-            ds.write_batch(QUARANTINE, rows.where(F.col(STATUS).isNotNull())
-                           .select("file", "line_no", "line", F.col(STATUS).alias("reason")), bid)
-            ds.commit(appends={"comments": bid, QUARANTINE: bid},
-                      schemas={"comments": spec.schema(), QUARANTINE: QUARANTINE_SCHEMA},
-                      profiles={"comments": "full"})
+            append_parsed(ds, "comments", "full", parsed, bid)
         finally:
-            rows.unpersist()
+            parsed.unpersist()
 
+    query = _start(stream, write_epoch, checkpoint, available_now)
+    stream_id.set_result(query.id)
+    return query
+
+
+def ingest_comment_lines(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                         files_per_trigger: int = 100, available_now: bool = True):
+    """Start the ingestion stream; returns the ``StreamingQuery``.
+
+    With ``available_now`` the query processes what is there and stops, which
+    suits scheduled runs; otherwise it keeps polling for new files.
+    """
     stream = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
-    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _load_comments(stream, lambda batch: lines_of_kind(batch, "comments"), root, checkpoint, available_now)
 
 
 ARRIVAL_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
@@ -81,34 +95,15 @@ def ingest_comment_archives(spark: SparkSession, arrivals_dir: str, root: str, c
     names starting with ``_``, so the stream carries small arrival records
     (JSON lines ``{"path": ..., "size_bytes": ...}``, written by whatever
     delivers the dumps) and each micro-batch reads the archives it names with
-    the zstd reader of ``skein.sources.archives``.  Commits work as in
-    ``ingest_comment_lines``: one dataset batch per epoch, replayed with the
-    same id after a restart.
+    the zstd reader of ``skein.sources.archives``.
     """
-    from skein.sources.archives import read_archive_lines
-
-    ds = Dataset(spark, root)
-    spec = COMMENTS_FULL
-
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch_batch(epoch_id)
-        archives = batch.where(F.col("path").endswith("_comments.zst")).dropDuplicates(["path"])
-        rows = classify(read_archive_lines(archives), spec).persist()
-        try:
-            ds.write_batch("comments", rows.where(F.col(STATUS).isNull()).select(*spec.names), bid)
-            ds.write_batch(QUARANTINE, rows.where(F.col(STATUS).isNotNull())
-                           .select("file", "line_no", "line", F.col(STATUS).alias("reason")), bid)
-            ds.commit(appends={"comments": bid, QUARANTINE: bid},
-                      schemas={"comments": spec.schema(), QUARANTINE: QUARANTINE_SCHEMA},
-                      profiles={"comments": "full"})
-        finally:
-            rows.unpersist()
-
     stream = (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .json(arrivals_dir))
-    writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+
+    def lines_of(batch: DataFrame) -> DataFrame:
+        return read_archive_lines(batch.where(F.col("path").endswith("_comments.zst")).dropDuplicates(["path"]))
+
+    return _load_comments(stream, lines_of, root, checkpoint, available_now)
 
 
 def ingested_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +118,7 @@ def community_day_counts(spark: SparkSession, comments_stream: DataFrame, out_di
               .agg(F.count(F.lit(1)).alias("comments")))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{_epoch_batch(epoch_id)}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/e{epoch_id:012d}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_epoch)
               .option("checkpointLocation", checkpoint))
@@ -134,8 +129,6 @@ def community_day_counts(spark: SparkSession, comments_stream: DataFrame, out_di
 def latest_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current count per (subreddit, day): counts only grow, so the latest is the largest."""
     schema = "subreddit string, day string, comments bigint"
-    from skein.session import HadoopFS
-
     parts = [p for p, _s, is_dir, _m in HadoopFS(spark, out_dir).list(out_dir) if is_dir]
     if not parts:
         return spark.createDataFrame([], schema)
@@ -145,21 +138,17 @@ def latest_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def comments_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The ``forum_comments`` table of a data folder read as a stream of files."""
-    from skein.session import HadoopFS
-    from skein.sources.tables import FORUM_COMMENTS, read_table
-
-    schema = read_table(spark, data_dir, FORUM_COMMENTS).schema
-    base = data_dir.rstrip("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if HadoopFS(spark, base).is_dir(f"{base}/{FORUM_COMMENTS}"):
-        return reader.parquet(f"{base}/{FORUM_COMMENTS}")
-    return reader.option("pathGlobFilter", f"{FORUM_COMMENTS}.parquet").parquet(base)
+    path = table_path(spark, data_dir, FORUM_COMMENTS)
+    reader = (spark.readStream.schema(read_table(spark, data_dir, FORUM_COMMENTS).schema)
+              .option("maxFilesPerTrigger", files_per_trigger))
+    if HadoopFS(spark, path).is_dir(path):
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_stream_community_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comments table through the running count and read the final counts."""
-    from skein.session import work_dir
-
     work = work_dir(spark, "day-counts")
     q = community_day_counts(spark, comments_stream(spark, data_dir), f"{work}/counts", f"{work}/checkpoint")
     q.awaitTermination()

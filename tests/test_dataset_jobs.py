@@ -14,7 +14,7 @@ from skein.functions.specs import COMMENTS_FULL
 from skein.operators import approx, quality
 from skein.plans.dataset import Dataset
 from skein.plans.extract import export_monthly
-from skein.plans.incremental import LEDGER, IncrementalLoad, load_incremental
+from skein.plans.incremental import LEDGER, IncrementalLoad, lines_from_table, load_incremental
 from skein.plans.layout import column_statistics, index_tables
 from skein.plans.publish import build_and_publish, current_version, open_published
 from skein.session import work_dir
@@ -29,11 +29,20 @@ def _good_lines(pdf):
 def test_incremental_load_twice_equals_once(spark, data_dir):
     t = Tables(spark, data_dir)
     root = work_dir(spark, "test-incr")
-    report = load_incremental(spark, root, t.lines, t.files, batch_size=4, external_ledger=t.ledger)
+    opened = []
+
+    def read(archives):
+        opened.extend(r.path for r in archives.collect())
+        return lines_from_table(t.lines)(archives)
+
+    loaded = load_incremental(spark, root, read, t.files, batch_size=4, external_ledger=t.ledger)
+    report = loaded.report
+    assert sorted(opened) == sorted(r.file for r in report.collect())
+    assert loaded.skipped + len(opened) == t.files.where("path LIKE '%.zst'").select("path").distinct().count()
     ds = Dataset(spark, root)
     first = {k: ds.table(k).count() for k in ("comments", "submissions", LEDGER)}
-    second = load_incremental(spark, root, t.lines, t.files, batch_size=1, external_ledger=t.ledger)
-    assert second.count() == 0
+    second = load_incremental(spark, root, read, t.files, batch_size=1, external_ledger=t.ledger)
+    assert second.report.count() == 0 and second.skipped == loaded.skipped + len(opened)
     assert {k: ds.table(k).count() for k in ("comments", "submissions", LEDGER)} == first
     rep = report.toPandas()
     assert rep["rows_loaded"].sum() == first["comments"] + first["submissions"]
@@ -45,7 +54,7 @@ def test_restart_after_crash_loads_every_archive_once(spark, data_dir):
     root = work_dir(spark, "test-crash")
 
     def job():
-        return IncrementalLoad(spark, root, t.lines, t.files, batch_size=3, external_ledger=t.ledger)
+        return IncrementalLoad(spark, root, lines_from_table(t.lines), t.files, batch_size=3, external_ledger=t.ledger)
 
     job().run(max_batches=1)
     remaining, _ = job().plan()
@@ -217,11 +226,15 @@ def test_commit_refuses_a_taken_version(spark):
     assert ds.commit(appends={"t": "b1"}) == 1
     other = Dataset(spark, root)
     real_state = other.state
-    other.state = lambda: (0, {"tables": {}})   # a writer that missed version 1
+    other.state = lambda: (0, {"tables": {}})   # a writer that never sees version 1
     with pytest.raises(RuntimeError):
         other.commit(appends={"t": "b2"})
-    other.state = real_state
-    assert ds.table("t").count() == 3
+    seen = iter([(0, {"tables": {}})])          # a writer that was overtaken once
+    other.state = lambda: next(seen, None) or real_state()
+    other.write_batch("t", spark.range(2), "b2")
+    assert other.commit(appends={"t": "b2"}) == 2
+    assert ds.table("t").count() == 5
+    assert all(f.endswith(".json") for f in os.listdir(f"{root}/_manifest") if not f.startswith("."))
 
 
 def test_day_counts_take_late_rows(spark):

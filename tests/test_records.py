@@ -118,9 +118,10 @@ def test_validate_archives_counts(spark, data_dir):
                      len(ls), bad, int(size), round(size / total, 9)))
     lines = spark.read.parquet(os.path.join(data_dir, "archive_lines.parquet"))
     fdf = spark.read.parquet(os.path.join(data_dir, "archive_files.parquet"))
-    report, bad = audit.validate_archives(lines, fdf)
+    report, bad, totals = audit.validate_archives(lines, fdf, work_dir(spark, "test-validate"))
     assert_same_rows(spark_rows(report), want)
     assert bad.count() == sum(w[3] for w in want)
+    assert tuple(totals.first()) == (len(want), sum(w[2] for w in want), sum(w[3] for w in want), total)
 
 
 def test_selection_follows_python_slices(spark):
