@@ -540,3 +540,72 @@ GROUP BY a.subreddit, a.m
 
 def run_author_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return author_retention_monthly(Tables(spark, data_dir).comments)
+
+
+# --- moderator_activity --------------------------------------------------------------------------
+
+def moderator_activity(comments: DataFrame) -> DataFrame:
+    """Comments marked as a moderator's or admin's per community and UTC month, and the accounts behind them."""
+    mark = F.col("distinguished")
+    official = comments.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull()
+                              & mark.isin("moderator", "admin"))
+    return (official.groupBy("subreddit", utc_month("created_utc").alias("month"))
+            .agg(F.countDistinct("id").alias("comments"),
+                 F.countDistinct(F.when(mark == "moderator", F.col("id"))).alias("moderator_comments"),
+                 F.countDistinct(F.when(mark == "admin", F.col("id"))).alias("admin_comments"),
+                 F.countDistinct(F.when(F.col("author") != DELETED, F.col("author"))).alias("accounts")))
+
+
+MODERATOR_ACTIVITY_SQL = f"""
+SELECT subreddit, strftime({_ts('created_utc')}, '%Y-%m') AS month, count(DISTINCT id) AS comments,
+       count(DISTINCT id) FILTER (WHERE distinguished = 'moderator') AS moderator_comments,
+       count(DISTINCT id) FILTER (WHERE distinguished = 'admin') AS admin_comments,
+       count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS accounts
+FROM forum_comments
+WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL AND distinguished IN ('moderator', 'admin')
+GROUP BY 1, 2
+"""
+
+
+def run_moderator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moderator_activity(Tables(spark, data_dir).comments)
+
+
+# --- community_migration -------------------------------------------------------------------------
+
+def community_migration(comments: DataFrame) -> DataFrame:
+    """How many people moved their main activity between communities from one UTC month to the next.
+
+    A person's home in a month is the community with most of their comments
+    (the first by name among equals).  Those who stayed are counted too.
+    """
+    rows = comments.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull()
+                          & (F.col("author") != DELETED))
+    counts = (rows.groupBy("author", utc_month("created_utc").alias("month"), "subreddit")
+              .agg(F.countDistinct("id").alias("n")))
+    homes = (counts.groupBy("author", "month")
+             .agg(F.min(F.struct(-F.col("n"), "subreddit"))["subreddit"].alias("to_community")))
+    # One row a month for each person.
+    earlier = Window.partitionBy("author").orderBy("month")
+    moves = homes.select("month", "to_community", F.lag("month").over(earlier).alias("_last"),
+                         F.lag("to_community").over(earlier).alias("from_community"))
+    follows = F.add_months(F.to_date(F.concat("_last", F.lit("-01"))), 1) == F.to_date(F.concat("month", F.lit("-01")))
+    return (moves.where(follows).groupBy("month", "from_community", "to_community")
+            .agg(F.count(F.lit(1)).alias("authors")))
+
+
+COMMUNITY_MIGRATION_SQL = f"""
+WITH c AS (SELECT author, date_trunc('month', {_ts('created_utc')}) AS m, subreddit, count(DISTINCT id) AS n
+           FROM forum_comments WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL AND author <> '[deleted]'
+           GROUP BY 1, 2, 3),
+     h AS (SELECT author, m, subreddit FROM c
+           QUALIFY row_number() OVER (PARTITION BY author, m ORDER BY n DESC, subreddit) = 1)
+SELECT strftime(b.m, '%Y-%m') AS month, a.subreddit AS from_community, b.subreddit AS to_community,
+       count(*) AS authors
+FROM h a JOIN h b ON a.author = b.author AND b.m = a.m + INTERVAL 1 MONTH
+GROUP BY 1, 2, 3
+"""
+
+
+def run_community_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community_migration(Tables(spark, data_dir).comments)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.ranking import number_rows
 from skein.sources.tables import Tables
 
 
@@ -251,3 +252,34 @@ FROM p JOIN l ON p.id = l.link_id
 def run_thread_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return thread_lifetime(t.submissions, t.comments)
+
+
+# --- controversial_threads -------------------------------------------------------------------
+
+def controversial_threads(comments: DataFrame, min_comments: int = 10) -> DataFrame:
+    """Threads of at least ``min_comments`` comments, ranked by their share of controversial ones.
+
+    Comments are told apart by id, so repeated rows change nothing.
+    """
+    by_id = (comments.where(F.col("link_id").isNotNull()).groupBy("link_id", "id")
+             .agg(F.max(F.coalesce(F.col("controversiality") == 1, F.lit(False))).alias("_marked")))
+    shares = (by_id.groupBy("link_id")
+              .agg(F.count("id").alias("comments"), F.count_if(F.col("_marked") & F.col("id").isNotNull())
+                   .alias("controversial"))
+              .where(F.col("comments") >= min_comments)
+              .withColumn("share", F.col("controversial") / F.col("comments")))
+    return number_rows(shares, [F.desc("share"), F.desc("comments"), F.asc("link_id")])
+
+
+CONTROVERSIAL_THREADS_SQL = """
+WITH t AS (SELECT link_id, count(DISTINCT id) AS comments,
+                  count(DISTINCT id) FILTER (WHERE controversiality = 1) AS controversial
+           FROM forum_comments WHERE link_id IS NOT NULL GROUP BY link_id HAVING count(DISTINCT id) >= 10)
+SELECT row_number() OVER (ORDER BY controversial::DOUBLE / comments DESC, comments DESC, link_id) AS rank,
+       link_id, comments, controversial, controversial::DOUBLE / comments AS share
+FROM t
+"""
+
+
+def run_controversial_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return controversial_threads(Tables(spark, data_dir).comments)

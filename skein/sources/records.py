@@ -71,9 +71,12 @@ def is_one_value(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[str] = (),
-                line_col: str = "line") -> DataFrame:
+                line_col: str = "line", typed_keys: Sequence[str] = ()) -> DataFrame:
     """Add ``_rec`` (the extracted fields) and ``_status`` (NULL or a reason).
 
+    With ``typed_keys`` there is also ``_typed``, which holds these keys as
+    variants where the line has a string "true" or "false" somewhere.
+
     Lines flagged by the archive reader as invalid UTF-8 (a ``bad_utf8``
     column) are rejected with that reason.
     """
@@ -82,7 +85,12 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
     arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, JSON_OPTIONS)
     # The parse is the output of a generator, so filters on the status cannot
     # be pushed below it and inline (and repeat) the parse in every branch.
-    parsed = lines.select("*", F.explode(F.array(arr)).alias("_arr"))
+    # Only the few lines that could mislead the first parse get another.
+    found = [arr.alias("_arr"), F.when(line.rlike(r"\}\s*\]"), _fits_in_object(line)).alias("_fits")]
+    if typed_keys:
+        typed = F.from_json(line, record_schema([], typed_keys), JSON_OPTIONS)
+        found.append(F.when(line.rlike('"(true|false)"'), typed).alias("_typed"))
+    parsed = lines.select("*", F.inline(F.array(F.struct(*found))))
     a = F.col("_arr")
     status = (F.when(F.trim(line, F.lit(" \t\r\n")) == "", F.lit(REASON_BLANK))
                .when(a.isNull(), F.lit(REASON_MALFORMED))
@@ -90,12 +98,12 @@ def parse_lines(lines: DataFrame, keys: Sequence[str], variant_keys: Sequence[st
                .when(F.get(a, 0).isNull(), F.lit(REASON_NOT_OBJECT))
                # The parser stops at the array's end, which such a line may bring
                # itself.  As a member of an object the line can't close the array.
-               .when(line.rlike(r"\}\s*\]") & ~_fits_in_object(line), F.lit(REASON_MALFORMED)))
+               .when(~F.col("_fits"), F.lit(REASON_MALFORMED)))
     if "bad_utf8" in lines.columns:
         status = F.when(F.col("bad_utf8"), F.lit(REASON_BAD_UTF8)).otherwise(status)
     return (parsed.withColumn(REC, F.get(a, 0))
                   .withColumn(STATUS, status)
-                  .drop("_arr"))
+                  .drop("_arr", "_fits"))
 
 
 # Texts that a JSON value other than a string can have.
@@ -121,24 +129,20 @@ def _required_status(required: Sequence[str]) -> Column:
 
 
 def _quoted_boolean(key: str) -> Column:
-    """Whether the line has the string "true" or "false" for ``key``, which is neither number nor boolean.
-
-    Only lines that hold such a string somewhere are parsed again to tell.
-    """
-    text = F.col(REC)[key]
-    quoted = F.col("line").contains(F.concat(F.lit('"'), text, F.lit('"')))
-    return F.coalesce(text.isin("true", "false") & quoted & (F.schema_of_variant(_typed(key)) == "STRING"),
+    """Whether the line has the string "true" or "false" for ``key``, which is neither number nor boolean."""
+    return F.coalesce(F.col(REC)[key].isin("true", "false") & (F.schema_of_variant(F.col("_typed")[key]) == "STRING"),
                       F.lit(False))
 
 
 def classify(lines: DataFrame, spec: TableSpec, keep: Sequence[str] = ("file", "line_no", "line")) -> DataFrame:
     """Typed columns of ``spec`` plus ``_status`` and the ``keep`` columns, one row per line."""
-    parsed = parse_lines(lines, spec.keys)
+    plain = [c.name for c in spec.columns if c.compute is None and c.dtype != "string"]
+    parsed = parse_lines(lines, spec.keys, typed_keys=plain)
     rec = F.col(REC)
     status = _required_status(spec.required).alias(STATUS)
     kept = [F.col(c) for c in keep if c in lines.columns]
     cols = [F.when(~_quoted_boolean(c.name), value).alias(c.name)
-            if c.compute is None and c.dtype != "string" else value
+            if c.name in plain else value
             for c, value in zip(spec.columns, spec.select_exprs(rec))]
     return parsed.select(*kept, *cols, status)
 
