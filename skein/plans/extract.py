@@ -14,11 +14,13 @@ holds, through Arrow.  Months are half-open UTC months.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.columns import utc_month
-from skein.session import checkpoint_root, partitions_for, ship_package
+from skein.session import HadoopFS, partitions_for, ship_package, write_and_read
 from skein.operators.lookups import COMMENTS_IN_MONTH_COLUMNS, SUBMISSIONS_IN_MONTH_COLUMNS
 
 # Input bytes per export task (from the size estimate of the rows to export).
@@ -37,14 +39,18 @@ def _writer(out_root: str, kind: str, columns: list[str]):
             else (pafs.LocalFileSystem(), out_root)
         from pyspark import TaskContext
 
-        # One file per task and group, named by the partition: a retried task
-        # overwrites its own files instead of adding copies.
+        # One file per task and group, named by the partition.  It is written
+        # under a hidden name of this attempt and moved when complete, so attempts
+        # of one task never write to the same file and leave one copy.
         token = f"{TaskContext.get().partitionId():05d}"
-        current, writer, count, path = None, None, 0, None
+        attempt = TaskContext.get().taskAttemptId()
+        current, writer, count, path, hidden, sink = None, None, 0, None, None, None
 
         def finish():
             if writer is not None:
                 writer.close()
+                sink.close()
+                filesystem.move(hidden, path)
                 yield pa.RecordBatch.from_pydict({
                     "subreddit": [current[0]], "month": [current[1]], "kind": [kind],
                     "rows": [count], "path": [path]})
@@ -66,7 +72,9 @@ def _writer(out_root: str, kind: str, columns: list[str]):
                     filesystem.create_dir(folder, recursive=True)
                     path = f"{folder}/part-{token}.parquet"
                     piece = batch.slice(start, end - start).select(columns)
-                    writer = pq.ParquetWriter(filesystem.open_output_stream(path), piece.schema)
+                    hidden = f"{folder}/.part-{token}-{attempt}"
+                    sink = filesystem.open_output_stream(hidden)
+                    writer = pq.ParquetWriter(sink, piece.schema)
                 piece = batch.slice(start, end - start).select(columns)
                 writer.write_batch(piece)
                 count += end - start
@@ -89,11 +97,22 @@ def export_kind(df: DataFrame, out_root: str, kind: str, columns: list[str],
 
 
 def export_monthly(submissions: DataFrame, comments: DataFrame, out_root: str) -> DataFrame:
-    """Write every community-month's comments and submissions; count what was written."""
-    written = (export_kind(comments, out_root, "comments", COMMENTS_IN_MONTH_COLUMNS)
-               .unionByName(export_kind(submissions, out_root, "submissions", SUBMISSIONS_IN_MONTH_COLUMNS)))
-    checkpoint_root(submissions.sparkSession)
-    written = written.checkpoint(eager=True)
+    """Write every community-month's comments and submissions; count what was written.
+
+    ``out_root`` must not exist yet.  It appears when every file is complete.
+    """
+    spark = submissions.sparkSession
+    fs = HadoopFS(spark, out_root)
+    out = fs.qualified(out_root)
+    if fs.exists(out):
+        raise FileExistsError(out)
+    partial = f"{out}.{uuid.uuid4().hex[:12]}.partial"
+    fs.mkdirs(partial)
+    written = (export_kind(comments, partial, "comments", COMMENTS_IN_MONTH_COLUMNS)
+               .unionByName(export_kind(submissions, partial, "submissions", SUBMISSIONS_IN_MONTH_COLUMNS)))
+    written = write_and_read(written.select("subreddit", "month", "kind", "rows"), "exported")
+    if not fs.rename(partial, out):
+        raise OSError(f"could not move {partial} to {out}")
     return (written.groupBy("subreddit", "month")
             .agg(F.sum(F.when(F.col("kind") == "comments", F.col("rows")).otherwise(0)).alias("comments"),
                  F.sum(F.when(F.col("kind") == "submissions", F.col("rows")).otherwise(0)).alias("submissions")))

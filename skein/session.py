@@ -52,6 +52,11 @@ class HadoopFS:
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
+    def qualified(self, p: str) -> str:
+        """The path with its scheme; a local one without, as ordinary file calls take it."""
+        full = self._fs.makeQualified(self._path(p)).toString()
+        return full[len("file:"):] if full.startswith("file:") else full
+
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 

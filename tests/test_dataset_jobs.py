@@ -192,6 +192,8 @@ def test_monthly_folders_keep_names(spark):
     assert os.path.isdir(os.path.join(out, "cook's_corner", "2023-12", "comments"))
     back = pd.read_parquet(os.path.join(out, "_meta", "2023-12", "comments"))
     assert back["id"].tolist() == ["t1_2"]
+    with pytest.raises(FileExistsError):
+        export_monthly(s, c, out)
 
 
 def test_stream_ingest_survives_restart(spark, data_dir):
@@ -219,6 +221,17 @@ def test_sample_rows_are_input_rows(spark, data_dir):
     assert sample.count() <= t.comments.count()
 
 
+def test_sample_keeps_shares_whatever_the_seed(spark):
+    rows = spark.range(60_000).select(F.pmod("id", F.lit(20)).alias("subreddit")).cache()
+    misses, n, seeds = 0, 3_000, 30
+    for seed in range(seeds):
+        counts = {r.subreddit: r["count"] for r in
+                  approx.stratified_sample(rows, 0.01, seed).groupBy("subreddit").count().collect()}
+        misses += sum(abs(counts.get(s, 0) - 0.01 * n) > 3 * (0.01 * n) ** 0.5 + 1 for s in range(20))
+    # Beyond three standard deviations lie about 3 in 1000 draws.
+    assert misses <= 0.015 * seeds * 20
+
+
 def test_commit_refuses_a_taken_version(spark):
     root = work_dir(spark, "test-commit")
     ds = Dataset(spark, root)
