@@ -124,7 +124,7 @@ def index_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
 
 def register_tables(spark: SparkSession, out_root: str, names: Iterable[str], database: str) -> None:
     """Enter the laid-out tables in the catalog with column statistics, which the planner then uses."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :root", args={"root": out_root})
     for name in names:
         table = f"`{database}`.`{name}`"
         if not spark.catalog.tableExists(table):

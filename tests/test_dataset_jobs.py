@@ -141,7 +141,11 @@ def _text(v):
 def test_layout_keeps_rows_and_statistics_match(spark, data_dir):
     t = Tables(spark, data_dir)
     out = work_dir(spark, "test-layout")
-    stats = index_tables(spark, {"forum_comments": t.comments}, out)
+    database = out.rsplit("/", 1)[-1].replace("-", "_")
+    stats = index_tables(spark, {"forum_comments": t.comments}, out, database=database)
+    known = {r.info_name: r.info_value for r in
+             spark.sql(f"DESCRIBE EXTENDED {database}.forum_comments author").collect()}
+    assert int(known["num_nulls"]) == t.comments.where("author IS NULL").count()
     laid = spark.read.parquet(f"{out}/forum_comments")
     assert laid.exceptAll(t.comments).count() == 0 and t.comments.exceptAll(laid).count() == 0
     pdf = t.comments.toPandas()
@@ -153,8 +157,10 @@ def test_layout_keeps_rows_and_statistics_match(spark, data_dir):
         if len(s):
             lo, hi = (_text(min(s.tolist())), _text(max(s.tolist())))
             assert (r.min_value, r.max_value) == (lo, hi)
+    written = {f: os.stat(f"{out}/forum_comments/{f}").st_mtime_ns for f in os.listdir(f"{out}/forum_comments")}
     again = index_tables(spark, {"forum_comments": t.comments}, out)
     assert again.count() == stats.count()
+    assert written == {f: os.stat(f"{out}/forum_comments/{f}").st_mtime_ns for f in os.listdir(f"{out}/forum_comments")}
 
 
 def test_statistics_of_booleans_and_empty_columns(spark):
