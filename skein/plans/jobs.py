@@ -231,6 +231,23 @@ def run_sql_over_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
                             {"start": 1704067200, "end": 1735689600})
 
 
+YEARLY_POSTS_SQL = """
+SELECT table_name, date_format(to_utc_timestamp(timestamp_seconds(created_utc), current_timezone()), :period) AS year,
+       subreddit, count(*) AS posts, count(DISTINCT author) AS authors
+FROM (SELECT 'submissions' AS table_name, created_utc, subreddit, author FROM submissions
+      UNION ALL SELECT 'comments', created_utc, subreddit, author FROM comments)
+GROUP BY ALL
+"""
+
+
+def run_archives_to_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw archives to an answer: publish both tables, then ask in SQL what each community wrote per year."""
+    t = Tables(spark, data_dir)
+    root = work_dir(spark, "yearly-report")
+    build_and_publish(spark, root, t.lines, t.files)
+    return sql_over_dataset(spark, root, YEARLY_POSTS_SQL, {"period": "yyyy"})
+
+
 # --- single steps of the loaders, as queries over the lines and listing -------------------
 
 def run_project_submissions_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,15 +32,28 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return text.strip() if text else None
 
 
+def _database(version: str) -> str:
+    return version.lower().replace("-", "_")
+
+
 def open_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The clustered tables and statistics of the published version."""
+    """The clustered tables and statistics of the published version.
+
+    Where the session's catalog knows the version, the planner uses the column
+    statistics gathered when it was built; other sessions read the same files.
+    """
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     base = f"{root.rstrip('/')}/versions/{version}/clustered"
+
+    def table(name: str) -> DataFrame:
+        known = f"`{_database(version)}`.`{name}`"
+        return spark.table(known) if spark.catalog.tableExists(known) else spark.read.parquet(f"{base}/{name}")
+
     return {
-        "submissions": spark.read.parquet(f"{base}/submissions"),
-        "comments": spark.read.parquet(f"{base}/comments"),
+        "submissions": table("submissions"),
+        "comments": table("comments"),
         "statistics": spark.read.schema(STATS_SCHEMA).parquet(f"{base}/{STATS}"),
     }
 
@@ -64,7 +77,7 @@ def build_and_publish(spark: SparkSession, root: str, lines: DataFrame, manifest
     ds.write_batch(LEDGER, held, version)
     ds.commit(appends={LEDGER: version}, schemas={LEDGER: LEDGER_SCHEMA})
     index_tables(spark, {"submissions": ds.table("submissions"), "comments": ds.table("comments")},
-                 f"{stage}/clustered")
+                 f"{stage}/clustered", database=_database(version))
     HadoopFS(spark, root).replace_text(f"{root}/{CURRENT}", version + "\n")
     return version
 
