@@ -43,10 +43,15 @@ def _fold() -> np.ndarray:
 
 
 FOLD = _fold()
-_SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-_ODD = re.compile(r"[^\W\d_]?[\d@$!|+€]|([^\W\d_])\1\1|^\w(?:[^\w\s]\w){2,}$")
 _BEFORE = ".,;:?'\"()[]{}<>*#%&/\\-_=~^`«»“”„‘’…–—¿¡"
 _AFTER = _BEFORE + "@$!|+€"
+_GAP = rf"\s{re.escape(_BEFORE)}"
+#: Three or more single letters, or symbols for them, with white space or punctuation of any width between them.
+_APART = re.compile(rf"(?<![^\W_])[^{_GAP}](?:[{_GAP}]+[^{_GAP}]){{2,}}(?![^\W_])")
+_RUN = re.compile(r"(.)\1*", re.DOTALL)
+_BETWEEN = re.compile(rf"[{_GAP}]+")
+#: What a disguised word has: a symbol or digit in it, or a letter twice in a row.
+_ODD = re.compile(r"[\W\d_]|(.)\1")
 
 
 def letters(text: str) -> np.ndarray:
@@ -79,36 +84,58 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True)).astype(np.float32)
 
 
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain text behind ``written``, one disguised word or letters set apart.
+class Decoder:
+    """Finds the likeliest plain text behind disguised words.
 
     A noisy channel: a lattice holds what each character may stand for (a
-    letter, a letter it looks like, one or two of a repeated letter, nothing
-    or a word's end between letters set apart), and Viterbi decoding finds the
-    path that is likeliest under the letter model and the channel.
+    letter, letters it looks like, one or two of a repeated one, nothing, or a
+    word's end where a symbol stands or letters are set apart), and Viterbi
+    decoding finds the path that is likeliest under the letter model and the
+    channel.
     """
-    apart = len(written) > 4 and all(not c.isalnum() for c in written[1::2])
-    typical = -float(model.max(2).mean())  # makes up for the cost that every further letter has
-    best = {(0, 0): (0.0, "")}
-    for run in re.finditer(r"(.)\1*", written[::2] if apart else written):
-        char, length = run.group(1), len(run.group())
-        if char.isalpha():
+
+    def __init__(self, model: np.ndarray):
+        typical = -float(model.max(2).mean())  # makes up for the cost that every further letter has
+        self.gain = (model.astype(np.float64) + typical).ravel().tolist()
+        self.end = model[:, :, 0].ravel().tolist()
+        self.options: dict[tuple[str, int, bool], list[tuple[str, list[int], float]]] = {}
+
+    def _options(self, char: str, length: int, apart: bool) -> list[tuple[str, list[int], float]]:
+        """What ``length`` times ``char`` may stand for: texts, their letter numbers and their cost."""
+        if char.isalpha() or unicodedata.category(char)[0] == "M":
             options = [(char, 0.0)] if length == 1 else [(char, DISGUISE * (length == 2)), (char * 2, DISGUISE * (length > 2))]
+        elif char in LOOKALIKES:
+            options = [(c * n, DISGUISE) for c in LOOKALIKES[char] for n in range(1, min(length, 2) + 1)]
         else:
-            options = [(c, DISGUISE) for c in LOOKALIKES.get(char, "")] or [("", 0.0)]
+            options = [("", 0.0)] if apart else [("", 0.0), (" ", 0.0)]
         if apart:
             options += [(" " + c, cost + DISGUISE) for c, cost in options]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            for option, cost in options:
-                x, y, total = a, b, score + cost
-                for z in letters(option).tolist():
-                    total += float(model[x, y, z]) + typical
-                    x, y = y, z
-                if (x, y) not in following or following[x, y][0] < total:
-                    following[x, y] = (total, text + option)
-        best = following
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in best.items())[1]
+        return [(c, letters(c).tolist(), cost) for c, cost in options]
+
+    def restore(self, written: str) -> str:
+        """The plain text of one disguised word, or of letters set apart by one character each."""
+        apart = len(written) > 4 and all(not c.isalnum() for c in written[1::2])
+        best = {0: (0.0, "")}  # by the last two letters
+        for run in _RUN.finditer(written[::2] if apart else written):
+            key = run.group(1), min(len(run.group()), 3), apart
+            if key not in self.options:
+                self.options[key] = self._options(*key)
+            following: dict[int, tuple[float, str]] = {}
+            for before, (score, text) in best.items():
+                for option, numbers, cost in self.options[key]:
+                    last, total = before, score + cost
+                    for z in numbers:
+                        total += self.gain[last * _LETTERS + z]
+                        last = last % _LETTERS * _LETTERS + z
+                    if last not in following or following[last][0] < total:
+                        following[last] = (total, text + option)
+            best = following
+        return max((score + self.end[last], text) for last, (score, text) in best.items())[1]
+
+
+def restore(written: str, model: np.ndarray) -> str:
+    """The likeliest plain text behind ``written``, one disguised word or letters set apart."""
+    return Decoder(model).restore(written)
 
 
 def _features(word: str) -> list[int]:
@@ -117,18 +144,33 @@ def _features(word: str) -> list[int]:
     return [zlib.crc32(data[:n]) % BUCKETS for n in PREFIXES if n < len(data)] + [zlib.crc32(data + b" ") % BUCKETS]
 
 
-def plain_words(text: str, model: np.ndarray, known: dict[str, tuple[str, ...]]) -> set[str]:
+def _joined(text: str) -> Iterator[str]:
+    """Words whose letters are set apart in ``text``, by white space or punctuation.
+
+    A wider gap may end a word, and the first or last letter may be a word of
+    its own ("a l o s e r"), so each way to read them is given.
+    """
+    for run in _APART.findall(text):
+        chars, gaps = _BETWEEN.split(run), _BETWEEN.findall(run)
+        yield " ".join(chars)
+        least = min(map(len, gaps))
+        parts = chars[0] + "".join(" " * (len(gap) > least) + char for gap, char in zip(gaps, chars[1:]))
+        for word in {"".join(chars), *parts.split()}:
+            yield from (word, word[1:], word[:-1], word[1:-1])
+
+
+def plain_words(text: str, decoder: Decoder, known: dict[str, tuple[str, ...]]) -> set[str]:
     """The distinct words of ``text``, disguised ones restored."""
     text = text.lower()
     found: set[str] = set()
-    for written in {*text.split(), *_SPACED.findall(text)}:
+    for written in {*text.split(), *_joined(text)}:
         words = known.get(written)
         if words is None:
             if len(known) > CACHED_WORDS:
                 known.clear()
             bare = written.lstrip(_BEFORE).rstrip(_AFTER)
             odd = _ODD.search(bare) and any(map(str.isalpha, bare))
-            words = known[written] = tuple(restore(bare, model).split()) if odd else (bare,)
+            words = known[written] = tuple(decoder.restore(bare).split()) if odd else (bare,)
         found.update(words)
     return found
 
@@ -196,7 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
         known: dict[str, tuple[str, ...]] = {}
-        return pd.Series([np.unique([f for w in plain_words(t or "", model, known) for f in _features(w)])
+        decoder = Decoder(model)
+        return pd.Series([np.unique([f for w in plain_words(t or "", decoder, known) for f in _features(w)])
                           .astype(np.int32) for t in texts])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
@@ -219,11 +262,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, tuple[str, ...]] = {}
         strong: dict[str, list[int]] = {}
-        evidence = model.evidence.tolist()
+        decoder, evidence = Decoder(model.letters), model.evidence.tolist()
         for texts in batches:
             out = []
             for text in texts:
-                words = plain_words(text or "", model.letters, known)
+                words = plain_words(text or "", decoder, known)
                 if len(strong) > CACHED_WORDS:
                     strong.clear()
                 for word in words:

@@ -166,6 +166,10 @@ def test_toxic_documents_score_higher(spark, docs, nothing):
         spark.createDataFrame([(3000, "a mudbr4in and a r0tm0uth"), (3001, ""), (3001, None)], table.schema))
     for doc_id, score in collected(toxicity.score_toxicity(tests, model)):
         assert (score >= 0.5) == (doc_id % 3 == 0)
+    spellings = ["muudbrain slimeehead", "m_u_d_b_r_a_i_n s_l_i_m_e_h_e_a_d", "mud.brain slime*head",
+                 "m u d b r a i n! and s l i m e h e a d!", "m  u  d  b  r  a  i  n and s  l  i  m  e  h  e  a  d"]
+    disguised = spark.createDataFrame([(i, f"{words(9, i)} {s}") for i, s in enumerate(spellings)], table.schema)
+    assert [spellings[i] for i, score in collected(toxicity.score_toxicity(disguised, model)) if score < 0.5] == []
     empty = toxicity.fit_toxicity(nothing, labels.limit(0))
     assert all(0 <= s <= 1 for _, s in collected(toxicity.score_toxicity(docs, empty)))
 
