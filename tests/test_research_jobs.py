@@ -6,7 +6,7 @@ import hashlib
 import hmac
 
 from skein.operators.transcripts import conversation_transcripts
-from skein.operators.words import run_submission_topics
+from skein.operators.words import run_submission_topics, submission_topics
 from skein.plans.jobs import run_archives_to_yearly_report
 from skein.plans.release import release
 from skein.session import work_dir
@@ -48,6 +48,17 @@ def test_release_hides_authors_and_mentions(spark):
 def test_topic_shares_add_up(spark, data_dir):
     rows = run_submission_topics(spark, data_dir).groupBy("id").sum("share").collect()
     assert rows and all(abs(r[1] - 1) < 1e-6 for r in rows)
+    assert {r.id for r in rows} == {r.id for r in Tables(spark, data_dir).submissions.select("id").distinct().collect()}
+
+
+def test_submissions_without_known_words_have_topics(spark):
+    subjects = ["bread flour oven yeast", "planet comet orbit telescope"]
+    rows = [(f"t3_{i}", subjects[i % 2] if i % 8 < 2 else f"rare{i}", None) for i in range(80)] + [("t3_none", None, "")]
+    posts = spark.createDataFrame(rows, "id string, title string, selftext string")
+    for table in (posts, posts.where("title LIKE 'rare%' OR title IS NULL")):
+        shares = submission_topics(table, topics=2).groupBy("id").sum("share").collect()
+        assert len(shares) == table.count() and all(abs(r[1] - 1) < 1e-6 for r in shares)
+    assert submission_topics(posts.limit(0)).count() == 0
 
 
 def test_yearly_report_counts_every_good_line(spark, data_dir):
