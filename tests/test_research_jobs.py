@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import hmac
 
+from pyspark.ml.clustering import LDA
+
 from skein.operators.transcripts import conversation_transcripts
 from skein.operators.words import run_submission_topics, submission_topics
 from skein.plans.jobs import run_archives_to_yearly_report
@@ -61,6 +63,20 @@ def test_submissions_without_known_words_have_topics(spark):
     assert submission_topics(posts.limit(0)).count() == 0
 
 
+def test_topics_are_fitted_on_all_submissions(spark, monkeypatch):
+    passes, fit = [], LDA.fit
+
+    def counting(self, *args):
+        passes.append(self.getSubsamplingRate() * self.getMaxIter())
+        return fit(self, *args)
+
+    monkeypatch.setattr(LDA, "fit", counting)
+    posts = spark.createDataFrame([(f"t3_{i}", "bread" if i % 9 == 0 else f"rare{i}", None) for i in range(90)],
+                                  "id string, title string, selftext string")
+    assert submission_topics(posts, topics=2).count() == 180
+    assert passes and passes[0] >= 5  # expected draws of each submission
+
+
 def test_yearly_report_counts_every_good_line(spark, data_dir):
     report = run_archives_to_yearly_report(spark, data_dir).groupBy("table_name").sum("posts").collect()
     lines = Tables(spark, data_dir).lines
