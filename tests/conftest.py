@@ -13,10 +13,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["forum_submissions", "forum_comments", "archive_lines", "archive_files",
-          "load_ledger", "load_history", "community_lists"]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -53,10 +49,10 @@ def duck(data_dir: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name in os.listdir(data_dir):
+        table, ext = os.path.splitext(name)
+        if ext == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     return con.execute(sql).fetch_df()
 
 
