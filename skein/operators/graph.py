@@ -33,7 +33,7 @@ from skein.sources.tables import Tables
 RESET_EVERY = 5
 
 
-def _checkpoint(df: DataFrame, round_no: int = 1) -> DataFrame:
+def saved_round(df: DataFrame, round_no: int = 1) -> DataFrame:
     if round_no % RESET_EVERY == 0:
         return write_and_read(df, "graph-round")
     checkpoint_root(df.sparkSession)
@@ -74,7 +74,7 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     open_ = nodes.where(~is_root).select(F.col("id").alias("u"), F.col("parent_id").alias("t"),
                                          F.lit(1).alias("d"), F.lit(None).cast("string").alias("root_id"),
                                          F.lit(True).alias("open"))
-    state = _checkpoint(best.unionByName(open_))
+    state = saved_round(best.unionByName(open_))
     cap = _round_cap(state.where("open").count())
     rounds = 0
     while rounds < cap and not state.where("open").isEmpty():
@@ -89,13 +89,13 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
                 .select("u", F.lit(None).cast("string").alias("t"), "d", "root_id", F.lit(False).alias("open")))
         still = (step.where("open").groupBy("u", "t").agg(F.min("d").alias("d"))
                  .select("u", "t", "d", F.lit(None).cast("string").alias("root_id"), F.lit(True).alias("open")))
-        state = _checkpoint(done.unionByName(still), rounds)
+        state = saved_round(done.unionByName(still), rounds)
     return state.where(~F.col("open")).select(F.col("u").alias("id"), F.col("d").alias("depth"), "root_id")
 
 
 def comment_depth(comments: DataFrame) -> DataFrame:
     """Depth of every (id, parent_id) node: 1 under a submission, else 1 + the parent's depth."""
-    nodes = _checkpoint(reply_nodes(comments))
+    nodes = saved_round(reply_nodes(comments))
     best = resolve_roots(nodes)
     parent = best.select(F.col("id").alias("parent_id"), F.col("depth").alias("pdepth"))
     joined = nodes.join(parent, "parent_id", "left")
@@ -105,7 +105,7 @@ def comment_depth(comments: DataFrame) -> DataFrame:
 
 def thread_root_resolution(comments: DataFrame) -> DataFrame:
     """Submission at the root of each comment's reply chain, checked against ``link_id``."""
-    nodes = _checkpoint(reply_nodes(comments))
+    nodes = saved_round(reply_nodes(comments))
     best = resolve_roots(nodes)
     parent = best.select(F.col("id").alias("parent_id"), F.col("root_id").alias("proot"))
     triples = (comments.where(F.col("id").isNotNull() & F.col("parent_id").isNotNull())
@@ -186,12 +186,12 @@ def star_components(e: DataFrame) -> DataFrame:
     Alternates large-star and small-star rounds until the edge set stops
     changing; only vertices that have an edge get a row.
     """
-    e = _checkpoint(e.where(F.col("u") != F.col("v"))
+    e = saved_round(e.where(F.col("u") != F.col("v"))
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     last = _fingerprint(e)
     cap = 4 * _round_cap(last[0]) + 8
     for i in range(1, cap + 1):
-        e = _checkpoint(_small_star(_large_star(e)), i)
+        e = saved_round(_small_star(_large_star(e)), i)
         fp = _fingerprint(e)
         if fp == last:
             break
@@ -211,7 +211,7 @@ def _forest_roots(parent: DataFrame) -> DataFrame:
     merge those through the edges of the cycle.
     """
     has_parent = parent.select(F.col("v").alias("t"), F.lit(True).alias("_more"))
-    state = _checkpoint(parent.join(has_parent, "t", "left")
+    state = saved_round(parent.join(has_parent, "t", "left")
                         .select("v", "t", F.coalesce("_more", F.lit(False)).alias("open")))
     cap = _round_cap(state.where("open").count())
     for i in range(1, cap + 1):
@@ -220,7 +220,7 @@ def _forest_roots(parent: DataFrame) -> DataFrame:
         nxt = state.where("open").alias("a").join(state.alias("b"), F.col("a.t") == F.col("b.v"), "left")
         moved = nxt.select(F.col("a.v").alias("v"), F.coalesce(F.col("b.t"), F.col("a.t")).alias("t"),
                            F.coalesce(F.col("b.open"), F.lit(False)).alias("open"))
-        state = _checkpoint(state.where(~F.col("open")).unionByName(moved), i)
+        state = saved_round(state.where(~F.col("open")).unionByName(moved), i)
     return state.select("v", F.col("t").alias("r"))
 
 
@@ -234,16 +234,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     parents and cycles -- go through the general large-star/small-star
     contraction, which is then small.
     """
-    e = _checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    e = saved_round(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     parent = e.groupBy(F.col("dst").alias("v")).agg(F.min("src").alias("t"))
     roots = _forest_roots(parent)
-    rep = _checkpoint(vertices.join(roots, vertices["vertex"] == roots["v"], "left")
+    rep = saved_round(vertices.join(roots, vertices["vertex"] == roots["v"], "left")
                       .select("vertex", F.coalesce("r", "vertex").alias("r")))
     low = rep.groupBy("r").agg(F.min("vertex").alias("low"))
     # Edges whose ends have different representatives: extra parents, and cycles.
     ra = rep.select(F.col("vertex").alias("src"), F.col("r").alias("u"))
     rb = rep.select(F.col("vertex").alias("dst"), F.col("r").alias("v"))
-    cross = _checkpoint(e.join(ra, "src").join(rb, "dst").select("u", "v")
+    cross = saved_round(e.join(ra, "src").join(rb, "dst").select("u", "v")
                         .where(F.col("u") != F.col("v")))
     if cross.isEmpty():
         comp = cross.select("u", F.col("v").alias("component"))
@@ -295,7 +295,7 @@ def _forest_counts(vertices: DataFrame, parent: DataFrame) -> DataFrame | None:
     state = (vertices.join(parent, vertices["vertex"] == parent["v"], "left")
              .select(F.col("vertex").alias("w"), F.col("t").alias("j")))
     children = parent.groupBy(F.col("t").alias("w")).agg(F.count(F.lit(1)).alias("f"))
-    state = _checkpoint(state.join(children, "w", "left")
+    state = saved_round(state.join(children, "w", "left")
                         .select("w", "j", F.coalesce("f", F.lit(0)).cast("bigint").alias("f")))
     cap = _round_cap(state.count())
     for i in range(1, cap + 2):
@@ -306,7 +306,7 @@ def _forest_counts(vertices: DataFrame, parent: DataFrame) -> DataFrame | None:
             return None
         add = live.groupBy(F.col("j").alias("w")).agg(F.sum("f").alias("add"))
         up = state.select(F.col("w").alias("j"), F.col("j").alias("j2"))
-        state = _checkpoint(state.join(add, "w", "left").join(up, "j", "left")
+        state = saved_round(state.join(add, "w", "left").join(up, "j", "left")
                             .select("w", F.col("j2").alias("j"),
                                     (F.col("f") + F.coalesce("add", F.lit(0))).alias("f")), i)
     return None
@@ -322,15 +322,15 @@ def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
     parent = e.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("n"), F.min("src").alias("t"))
-    parent = _checkpoint(parent)
+    parent = saved_round(parent)
     if parent.where(F.col("n") > 1).isEmpty():
         counts = _forest_counts(vertices, parent.select("v", "t"))
         if counts is not None:
             return counts
-    component = _checkpoint(connected_components(vertices, e))
+    component = saved_round(connected_components(vertices, e))
     n_edges = (parent.join(component.withColumnRenamed("vertex", "v"), "v")
                .groupBy("component").agg(F.sum("n").alias("edges"), F.max("n").alias("most")))
-    odd = _checkpoint(component.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
+    odd = saved_round(component.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
                       .join(n_edges, "component").where("edges >= vertices OR most > 1").select("component"))
     inside = component.join(odd, "component", "left_semi").select("vertex")
     outside = component.join(odd, "component", "left_anti").select("vertex")
@@ -349,7 +349,7 @@ def _reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     the ancestor relation stops growing.
     """
     step = edges.select(F.col("dst").alias("u"), F.col("src").alias("a")).distinct()
-    state = _checkpoint(step.withColumn("jump", F.lit(False))
+    state = saved_round(step.withColumn("jump", F.lit(False))
                         .unionByName(step.withColumn("jump", F.lit(True))))
     size = state.where(~F.col("jump")).count()
     cap = _round_cap(size + 1)
@@ -362,7 +362,7 @@ def _reachable_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                .select(F.col("j.u").alias("u"), F.col("x.a").alias("a")))
         far = (jump.alias("j").join(jump.alias("k"), F.col("j.a") == F.col("k.u"))
                .select(F.col("j.u").alias("u"), F.col("k.a").alias("a")))
-        state = _checkpoint(anc.union(ext).distinct().withColumn("jump", F.lit(False))
+        state = saved_round(anc.union(ext).distinct().withColumn("jump", F.lit(False))
                             .unionByName(far.distinct().withColumn("jump", F.lit(True))), i)
         new_size = state.where(~F.col("jump")).count()
         if new_size == size:
@@ -416,21 +416,21 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     out_w = e.groupBy("src").agg(F.sum("weight").alias("w_out"))
     norm = (e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
             .repartition(nparts, "src"))
-    norm = _checkpoint(norm)
+    norm = saved_round(norm)
     nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
              .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    nodes = _checkpoint(nodes.repartition(nparts, "node"))
+    nodes = saved_round(nodes.repartition(nparts, "node"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = saved_round(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = float(ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0)
     for i in range(1, max_rounds + 1):
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        step = _checkpoint(ranks.join(contrib, "node", "left")
+        step = saved_round(ranks.join(contrib, "node", "left")
                            .select("node", "has_out", F.col("rank").alias("old"),
                                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")),
                            i)

@@ -23,6 +23,7 @@ from skein.plans.incremental import lines_from_table, load_incremental
 from skein.plans.layout import index_tables
 from skein.plans.loads import (QUARANTINE, QUARANTINE_SCHEMA, bad_lines, load_archives, load_raw, parse_once,
                                read_raw)
+from skein.plans.queries import only_reads
 from skein.plans.publish import build_and_publish, current_version, open_published, published_summary
 from skein.session import checkpoint_root, work_dir
 from skein.sources.archives import parse_slice, select_from_lists
@@ -212,10 +213,11 @@ def sql_over_dataset(spark: SparkSession, path: str, sql: str, args: dict | None
     """Run the caller's query with bound named parameters over an opened dataset.
 
     Only queries run: a statement that writes or changes anything can't stand
-    in the place of a table, and raises ``ParseException``.
+    in the place of a table, and raises ``ParseException``.  A query that would
+    start a program or call Java methods by name raises ``PermissionError``.
     """
     open_dataset(spark, path)
-    return spark.sql(f"SELECT * FROM (\n{sql}\n)", args=args or {})
+    return only_reads(spark.sql(f"SELECT * FROM (\n{sql}\n)", args=args or {}))
 
 
 ACTIVE_COMMUNITIES_SQL = """

@@ -18,7 +18,7 @@ from skein.plans.jobs import sql_over_dataset
 from skein.plans.loads import load_archives
 from skein.plans.selection import choose_archives, load_chosen, run_load_selected_communities
 from skein.plans.withdraw import withdraw_posts
-from skein.session import work_dir
+from skein.session import HadoopFS, work_dir
 from skein.sources.tables import Tables
 from skein.streaming.ingest import ingest_comment_lines, ingested_comments, run_stream_community_day_counts
 
@@ -62,6 +62,17 @@ def test_loaded_dataset_answers_queries_only(spark):
                       "CREATE TABLE t AS SELECT 1"):
         with pytest.raises(ParseException):
             sql_over_dataset(spark, root, statement)
+    call = "reflect('java.lang.System', 'getProperty', 'user.home')"
+    target = f"{root}/written-by-a-program"
+    for query in (f"SELECT TRANSFORM(id) USING 'tee -a {target}' AS (id STRING) FROM comments", f"SELECT {call}",
+                  f"WITH c AS (SELECT {call.replace('reflect', '`java_method`')} AS x FROM comments) SELECT 1 FROM c",
+                  f"SELECT id FROM comments WHERE id IN (SELECT try_{call})",
+                  f"SELECT 1 WHERE EXISTS (SELECT TRANSFORM(id) USING 'tee -a {target}' AS (x STRING) FROM comments)"):
+        with pytest.raises(PermissionError):
+            sql_over_dataset(spark, root, query)
+    assert not HadoopFS(spark, root).exists(target)
+    allowed = "SELECT transform(array(id), x -> upper(x))[0] AS id FROM comments WHERE id IN (SELECT max(id) FROM comments)"
+    assert [r.id for r in sql_over_dataset(spark, root, allowed).collect()] == ["T1_A"]
     with pytest.raises(LoadRefused):
         load_incremental(spark, root, lines_from_table(lines), listing)
     assert Dataset(spark, root).table("comments").columns[-1] == "author_flair_text"
