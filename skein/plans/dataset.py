@@ -17,10 +17,9 @@ table whole.  Folders of batches that never got committed stay invisible.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,12 +35,6 @@ class LoadRefused(ValueError):
     """The load was refused before any data became visible."""
 
 
-def batch_id_for(paths: Iterable[str]) -> str:
-    """Deterministic batch id of a set of archive paths: a retry gets the same id."""
-    h = hashlib.sha1("\n".join(sorted(set(paths))).encode("utf-8")).hexdigest()
-    return f"b{h[:20]}"
-
-
 def _same_profile(name: str, existing: str | None, wanted: str) -> None:
     if existing not in (None, wanted):
         raise LoadRefused(f"table {name} was created with the {existing} profile, not {wanted}")
@@ -80,14 +73,18 @@ class Dataset:
     def commit(self, appends: Mapping[str, str] | None = None,
                replaces: Mapping[str, str] | None = None,
                schemas: Mapping[str, T.StructType] | None = None,
-               profiles: Mapping[str, str] | None = None) -> int:
+               profiles: Mapping[str, str] | None = None,
+               check: Callable[[dict], None] | None = None) -> int:
         """Make written batches visible in one new manifest version.
 
         A table keeps the profile that it was created with: rows of another
-        profile are refused.
+        profile are refused.  ``check`` sees the tables that the new version
+        follows, and stops the commit by raising an error.
         """
         for _ in range(COMMIT_ATTEMPTS):
             v, st = self.state()
+            if check is not None:
+                check(st["tables"])
             self._apply(st, appends, replaces, schemas, profiles)
             self.fs.mkdirs(f"{self.root}/{MANIFEST_DIR}")
             try:

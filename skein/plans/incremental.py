@@ -2,18 +2,21 @@
 
 Pending archives are the listed ``.zst`` paths with no ledger row of exactly
 the same path string (a left anti-join).  They are cut into batches in path
-order; a batch's id is derived from its paths, so a rerun after a crash
-rebuilds the same batch and overwrites its half-written folders.  Each
-batch writes both wide tables, its line counts and its ledger rows, then
-commits all of them in one manifest version: the ledger row is the commit, and data without ledger
-rows is never visible.  A second run over the same inputs finds nothing
-pending and writes nothing.
+order.  Each batch writes both wide tables, its line counts and its ledger
+rows into folders of its own, then commits all of them in one manifest
+version: the ledger row is the commit, and data without ledger rows is never
+visible, such as what a crashed run left.  A second run over the same inputs
+finds nothing pending and writes nothing.
+
+Several runs may go on at once.  A commit looks at the ledger rows that others
+have added since the run was planned.  If they name archives of its batch, the
+batch is written again without those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.specs import COMMENTS_WIDE, SUBMISSIONS_WIDE, wide_profile
-from skein.plans.dataset import Dataset, LoadRefused, batch_id_for
+from skein.plans.dataset import Dataset, LoadRefused, fresh_batch_id
 from skein.plans.loads import record_command
 from skein.sources.records import STATUS, classify
 
@@ -48,14 +51,21 @@ def kind_of_path(path: Column | str) -> Column:
              .when(p.endswith("submissions.zst"), F.lit("submissions")))
 
 
+class LoadedMeanwhile(Exception):
+    """Another run has committed some archives of the batch: ``paths``."""
+
+    def __init__(self, paths: set[str]):
+        super().__init__(", ".join(sorted(paths)[:5]))
+        self.paths = paths
+
+
 @dataclass
 class Batch:
-    batch_id: str
     archives: list[tuple[str, int | None]]     # path and compressed size
+    batch_id: str = field(default_factory=fresh_batch_id)
 
-    @property
-    def paths(self) -> list[str]:
-        return [path for path, _size in self.archives]
+    def without(self, paths: set[str]) -> Batch:
+        return Batch([a for a in self.archives if a[0] not in paths])
 
 
 def lines_from_table(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -84,8 +94,10 @@ class IncrementalLoad:
         self.batch_size = batch_size
         self.external_ledger = external_ledger
         self.paths = paths
+        self.seen: set[str] = set()     # ledger batches that the plan knew, and its own
 
     def ledger(self) -> DataFrame:
+        self.seen = set(self.ds.batches(LEDGER))
         own = self.ds.table(LEDGER, LEDGER_SCHEMA).select("file")
         if self.external_ledger is not None:
             own = own.unionByName(self.external_ledger.select("file"))
@@ -114,8 +126,7 @@ class IncrementalLoad:
             raise LoadRefused("unknown archive kind: " + ", ".join(bad[:5]))
         skipped = cands.count() - len(rows)
         cuts = [rows[i:i + self.batch_size] for i in range(0, len(rows), self.batch_size)]
-        return [Batch(batch_id_for(r.path for r in cut), [(r.path, r.size_bytes) for r in cut])
-                for cut in cuts], skipped
+        return [Batch([(r.path, r.size_bytes) for r in cut]) for cut in cuts], skipped
 
     def write(self, batch: Batch) -> None:
         """Write a batch's wide rows, line counts and ledger rows, without committing them."""
@@ -143,20 +154,42 @@ class IncrementalLoad:
                                  F.lit(batch.batch_id).alias("batch_id"))
         self.ds.write_batch(LEDGER, ledger, batch.batch_id)
 
+    def check_ledger(self, batch: Batch, tables: dict) -> None:
+        """Raise ``LoadedMeanwhile`` if other runs have committed archives of ``batch`` since the plan."""
+        new = set(tables.get(LEDGER, {}).get("batches", [])) - self.seen
+        if new:
+            ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(*[self.ds.batch_path(LEDGER, b) for b in new])
+            mine = self.spark.createDataFrame(batch.archives, "file string, size_bytes bigint")
+            taken = {r.file for r in mine.join(ledger, "file", "left_semi").collect()}
+            if taken:
+                raise LoadedMeanwhile(taken)
+
     def commit(self, batch: Batch) -> None:
         schemas = {kind: spec.schema() for kind, spec in self.specs.items()}
         self.ds.commit(appends={name: batch.batch_id for name in (*self.specs, COUNTS, LEDGER)},
                        schemas=schemas | {COUNTS: COUNTS_SCHEMA, LEDGER: LEDGER_SCHEMA},
-                       profiles={kind: self.profile for kind in self.specs})
+                       profiles={kind: self.profile for kind in self.specs},
+                       check=lambda tables: self.check_ledger(batch, tables))
+        self.seen.add(batch.batch_id)
+
+    def load(self, batch: Batch) -> Batch:
+        """Write and commit what no other run has loaded of a batch."""
+        while batch.archives:
+            self.write(batch)
+            try:
+                self.commit(batch)
+                break
+            except LoadedMeanwhile as taken:
+                batch = batch.without(taken.paths)
+        return batch
 
     def run(self, max_batches: int | None = None, argv: Sequence[str] | None = None) -> LoadedArchives:
         """Load pending batches, at most ``max_batches`` of them."""
         record_command(self.ds, list(argv) if argv is not None else ["load_incremental", self.ds.root])
         batches, skipped = self.plan()
-        done = batches[:max_batches]
-        for batch in done:
-            self.write(batch)
-            self.commit(batch)
+        loaded = [self.load(batch) for batch in batches[:max_batches]]
+        done = [batch for batch in loaded if batch.archives]
+        skipped += sum(len(b.archives) for b in batches[:max_batches]) - sum(len(b.archives) for b in done)
         reader = self.spark.read.schema(COUNTS_SCHEMA)
         report = (reader.parquet(*[self.ds.batch_path(COUNTS, b.batch_id) for b in done]) if done
                   else self.spark.createDataFrame([], COUNTS_SCHEMA))

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force_parse as ref
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, data_root, spark_rows
 from skein.functions.specs import COMMENTS_FULL
 from skein.operators import approx, quality
 from skein.plans.dataset import Dataset
 from skein.plans.extract import export_monthly
-from skein.plans.incremental import LEDGER, IncrementalLoad, lines_from_table, load_incremental
+from skein.plans.incremental import LEDGER, Batch, IncrementalLoad, lines_from_table, load_incremental
 from skein.plans.layout import column_statistics, index_tables
 from skein.plans.publish import build_and_publish, current_version, open_published
 from skein.session import work_dir
@@ -73,6 +73,30 @@ def test_restart_after_crash_loads_every_archive_once(spark, data_dir):
     assert led.count() == len(set(pending)) and led.where("count > 1").count() == 0
 
 
+@pytest.mark.parametrize("other_batches", [30, 1000])
+def test_runs_planned_together_load_each_archive_once(spark, other_batches):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, data_dir)
+    root = work_dir(spark, "test-together")
+    first, second = (IncrementalLoad(spark, root, lines_from_table(t.lines), t.files, batch_size=size, external_ledger=t.ledger)
+                     for size in (1000, other_batches))
+    plans = first.plan(), second.plan()
+    only, skipped = plans[0]
+    half = len(only[0].archives) // 2
+    first.plan = lambda: ([Batch(only[0].archives[:half])], skipped)  # the first run gets through half of them
+    second.plan = lambda: plans[1]
+    results = first.run(), second.run()
+    ds = Dataset(spark, root)
+    ledger = [r.file for r in ds.table(LEDGER).collect()]
+    assert sorted(ledger) == sorted(path for path, _ in only[0].archives)
+    assert sum(r.report.count() for r in results) == len(ledger)
+    assert results[1].skipped == skipped + half
+    alone = work_dir(spark, "test-alone")
+    load_incremental(spark, alone, lines_from_table(t.lines), t.files, external_ledger=t.ledger)
+    for kind in ("comments", "submissions"):
+        assert_same_rows(spark_rows(ds.table(kind)), spark_rows(Dataset(spark, alone).table(kind)))
+
+
 def test_upsert_matches_brute_force(spark, data_dir):
     base = pd.read_parquet(os.path.join(data_dir, "forum_comments.parquet"))
     lines = pd.read_parquet(os.path.join(data_dir, "archive_lines.parquet"))
