@@ -18,6 +18,8 @@ GROUPS = 8
 #: Vectors, and queries, that one task holds at a time, about.
 BLOCK = 20_000
 NEAREST = 20
+NOTHING = pd.DataFrame({"query": pd.Series([], dtype=object), "vector": pd.Series([], dtype=object),
+                        "score": pd.Series([], dtype=float)})
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -66,7 +68,7 @@ def nearest_in_group(members: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd
                 q, m = np.divmod(np.arange(rough.size), len(at))
             out.append((part[q], at[m]))
     if not out:
-        return pd.DataFrame({"query": [], "vector": [], "score": []})
+        return NOTHING
     q, m = (np.concatenate(x) for x in zip(*out))
     score = np.concatenate([(wanted[a] * vectors[b]).sum(1) for a, b in
                             zip(np.array_split(q, 1 + len(q) // 50_000), np.array_split(m, 1 + len(m) // 50_000))])
@@ -76,36 +78,12 @@ def nearest_in_group(members: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd
     return best[best["score"] >= kth]
 
 
-def nearest_vectors(rows: DataFrame, is_query: str, k: int = NEAREST) -> DataFrame:
-    """For each row of ``rows(vec_id, embedding)`` with ``is_query``, its ``k`` nearest other rows.
-
-    Nearest is the largest inner product, ties going to the smaller id:
-    ``(query_id, rank, vec_id, score)``.  Scores are exact; neighbours are
-    those found.  Vectors that are null, zero or hold a null or non-finite
-    component take no part, and vectors of different lengths never meet.
-    Repeated ids are separate rows, but no row finds its own id.
+def search(distinct: DataFrame, k: int, probed: float) -> DataFrame:
+    """For each of ``distinct(vector, embedding, asks)`` that asks, its ``k`` best among those found: ``(query, vector, score)``.
 
-    Each of ``TABLES`` random rotations puts a vector on its nearest signed
-    axis, and a query looks at the ``PROBED`` nearest axes.  Directions are
-    hashed, so recall is best for vectors of similar norm.  Equal vectors are
-    searched as one, with their ``k + 1`` smallest ids.  Groups of axes with
-    many vectors are cut into blocks, which every query visits: a task holds
-    a bounded block, and returns the best few of it for each query.
+    ``probed`` is the share of axes that it looks at; with all of them, every
+    vector of the same length is found.  Ties with the last one are kept.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    usable = (F.size("embedding") > 0) & F.forall(
-        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
-        "embedding", lambda x: x != 0)
-    rows = write_and_read(
-        rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-        .select("vec_id", F.transform("embedding", lambda x: x + F.lit(0).cast("float")).alias("embedding"),  # -0 is 0
-                F.expr(is_query).alias("asks"))
-        .withColumn("vector", F.sha2(F.to_json("embedding"), 256)), "vectors")
-    by_id = Window.partitionBy("vector").orderBy("vec_id")
-    ids = write_and_read(rows.select("vector", "vec_id").withColumn("place", F.row_number().over(by_id))
-                         .where(F.col("place") <= k + 1).select("vector", "vec_id"), "vector-ids")
-    distinct = rows.groupBy("vector").agg(F.first("embedding").alias("embedding"), F.max("asks").alias("asks"))
 
     @F.pandas_udf("array<struct<place: int, axis: int, axes: array<int>>>")
     def hashed(embeddings: pd.Series) -> pd.Series:
@@ -115,9 +93,9 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = NEAREST) -> DataFra
             at = np.flatnonzero(sizes == size)
             vectors = np.stack(embeddings.iloc[at]).astype(np.float64)
             vectors /= np.abs(vectors).max(1, keepdims=True)
-            for table in range(TABLES):
+            for table in range(TABLES if probed < 1 else 1):
                 near = np.argsort(-signed_axes(vectors, table), axis=1, kind="stable")
-                for i, axes in zip(at, near[:, :max(1, int(near.shape[1] * PROBED))]):
+                for i, axes in zip(at, near[:, :max(1, int(near.shape[1] * probed))]):
                     out[i].append({"place": table, "axis": int(axes[0]), "axes": axes.astype(np.int32)})
         return pd.Series(out)
 
@@ -125,8 +103,9 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = NEAREST) -> DataFra
                             .select("vector", "embedding", "asks", F.size("embedding").alias("size"), "at.*"), "axes")
     group = lambda axis: F.pmod(axis, F.lit(GROUPS))
     members = placed.select("vector", "embedding", "size", "place", "axis", group(F.col("axis")).alias("group"))
-    queries = (placed.toDF(*placed.columns).where("asks").select(F.col("vector").alias("query"), "embedding", "size", "place", "axes",
-                                           F.explode(F.array_distinct(F.transform("axes", group))).alias("group")))
+    queries = placed.toDF(*placed.columns).where("asks").select(
+        F.col("vector").alias("query"), "embedding", "size", "place", "axes",
+        F.explode(F.array_distinct(F.transform("axes", group))).alias("group"))
     # How many blocks the members and queries of each group of axes fall into: a few rows for each vector length.
     keys = ["size", "place", "group"]
     blocks = (members.groupBy(keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("m"))
@@ -137,24 +116,66 @@ def nearest_vectors(rows: DataFrame, is_query: str, k: int = NEAREST) -> DataFra
     queries = (queries.join(blocks, keys).withColumn("qb", block("query", "q")).withColumn("mb", each("m")))
     keys += ["mb", "qb"]
 
-    def search(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if members.empty or queries.empty:
-            return pd.DataFrame({"query": [], "vector": [], "score": []})
-        return nearest_in_group(members, queries, k + 1)  # one may be the query itself
+    def compare(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        return NOTHING if members.empty or queries.empty else nearest_in_group(members, queries, k)
 
     found = (members.select("vector", "embedding", "axis", *keys).groupBy(keys)
              .cogroup(queries.select("query", "embedding", "axes", *keys).groupBy(keys))
-             .applyInPandas(search, "query string, vector string, score double")
+             .applyInPandas(compare, "query string, vector string, score double")
              .groupBy("query", "vector").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query").orderBy(F.desc("score"))
-    found = found.withColumn("r", F.rank().over(best)).where(F.col("r") <= k + 1).drop("r")
+    return found.withColumn("r", F.rank().over(best)).where(F.col("r") <= k).drop("r")
+
+
+def nearest_vectors(rows: DataFrame, is_query: str, k: int = NEAREST, probed: float = PROBED) -> DataFrame:
+    """For each row of ``rows(vec_id, embedding)`` with ``is_query``, its ``k`` nearest other rows.
+
+    Nearest is the largest inner product, ties going to the smaller id:
+    ``(query_id, rank, vec_id, score)``.  Scores are exact; neighbours are
+    those found.  Vectors that are null, zero or hold a null or non-finite
+    component take no part, and vectors of different lengths never meet.
+    Repeated ids are separate rows, but no row finds its own id.
+
+    Each of ``TABLES`` random rotations puts a vector on its nearest signed
+    axis, and a query looks at the ``probed`` nearest axes.  Directions are
+    hashed, so recall is best for vectors of similar norm.  A query that finds
+    fewer than ``k`` looks at all axes, so it misses none if there are no more.
+
+    Equal vectors are searched as one, with their ``k + 1`` smallest ids.
+    Groups of axes with many vectors are cut into blocks, which every query
+    visits: a task holds a bounded block, and returns the best few of it for
+    each query.
+    """
+    ship_package(rows.sparkSession)
+    usable = (F.size("embedding") > 0) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
+        "embedding", lambda x: x != 0)
+    rows = write_and_read(
+        rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
+        .select("vec_id", F.transform("embedding", lambda x: x + F.lit(0).cast("float")).alias("embedding"),  # -0 is 0
+                F.expr(is_query).alias("asks"))
+        .withColumn("vector", F.sha2(F.to_json("embedding"), 256)), "vectors")
+    by_id = Window.partitionBy("vector").orderBy("vec_id")
+    ids = write_and_read(rows.select("vector", "vec_id").withColumn("place", F.row_number().over(by_id))
+                         .where(F.col("place") <= k + 1).select("vector", "vec_id"), "vector-ids")
+    distinct = rows.groupBy("vector").agg(F.first("embedding").alias("embedding"), F.max("asks").alias("asks"))
+
+    def answers(found: DataFrame) -> DataFrame:
+        # Equal queries have equal answers but for themselves: one list of k + 1 ids serves them all.
+        nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return (found.join(ids, "vector").withColumn("r", F.row_number().over(nearest))
+                .where(F.col("r") <= k + 1).select("query", "vec_id", "score"))
+
+    found = write_and_read(answers(search(distinct, k + 1, probed)), "neighbours")  # one may be the query itself
+    full = found.groupBy("query").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k).select("query")
+    few = write_and_read(distinct.where("asks").select(F.col("vector").alias("query")).join(full, "query", "left_anti"), "few")
+    if not few.isEmpty():
+        again = distinct.drop("asks").join(few.select(F.col("query").alias("vector"), F.lit(True).alias("asks")), "vector", "left")
+        found = found.join(few, "query", "left_anti").unionByName(answers(search(again.fillna(False, ["asks"]), k + 1, 1.0)))
+
     asked = rows.where("asks").select(F.col("vector").alias("query"), F.col("vec_id").alias("query_id")).distinct()
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # Equal queries have equal answers but for themselves: one list of k + 1 ids serves them all.
-    answers = (found.join(ids, "vector")
-               .withColumn("r", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")))
-               .where(F.col("r") <= k + 1).select("query", "vec_id", "score"))
-    return (asked.join(answers, "query").where("vec_id <> query_id")
+    return (asked.join(found, "query").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

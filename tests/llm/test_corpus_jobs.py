@@ -205,6 +205,25 @@ def test_passages_are_found_with_small_changes(spark, docs, nothing):
     assert docs.select(contamination.benchmark_leaks(bench.limit(0)).alias("l")).where("size(l) > 0").count() == 0
 
 
+@pytest.mark.parametrize("size", [0, 1, 5, 15, 25])
+def test_small_tables_give_every_neighbour(spark, size):
+    rng = np.random.default_rng(size)
+    rows = [(i, rng.normal(size=64).round(3).tolist()) for i in range(size)]
+    rows += [(100 + i, [float(i + 1), 0.5, 1.0]) for i in range(3)] if size else []  # of another length
+    out = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 2 = 0")
+    vectors = {i: np.array(v, np.float32).astype(float) for i, v in rows}
+    expected = []
+    for q, v in vectors.items():
+        near = sorted((-(v * w).sum(), i) for i, w in vectors.items() if i != q and len(w) == len(v))[:20]
+        expected += [(q, rank, i) for rank, (_, i) in enumerate(near, 1)] if q % 2 == 0 else []
+    found = sorted(tuple(r)[:3] for r in out.collect())
+    if size <= 21:
+        assert found == sorted(expected)
+    else:  # more than are asked for: as many, and nearly all the right ones
+        assert [r[:2] for r in found] == [r[:2] for r in sorted(expected)]
+        assert len({(q, v) for q, _, v in found} & {(q, v) for q, _, v in expected}) > 0.9 * len(expected)
+
+
 def test_neighbours_have_exact_scores_and_high_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((1500, 32)).astype(np.float32)
