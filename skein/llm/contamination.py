@@ -18,6 +18,12 @@ GRAM = 12
 EDITS_PER_CHAR = 0.05
 #: Benchmark text that is searched for at a time.
 BLOCK_CHARS = 1_000_000
+#: More numbers of bands than any text has.
+BANDS = 1 << 40
+#: Neighbouring bands are checked as one region.  One of up to so many widths is aligned along its diagonals.
+NARROW = 16
+#: Equal q-grams for each character of a text, from which all of it is one region.
+MOST_MEETINGS = 8
 LEAKS = "array<struct<item_id: bigint, start: int, stop: int, edits: int>>"
 
 _SPACES = re.compile(r"\s+")
@@ -59,6 +65,33 @@ def banded_distance(item: np.ndarray, text: np.ndarray, first: int, band: int, b
     return int(row[best]), min(len(text), first + len(item) + best)
 
 
+def fewest_edits(item: str, text: str) -> tuple[int, int]:
+    """Fewest edits from ``item`` to any part of ``text``, and where the first such part ends.
+
+    This is Myers' bit-parallel search: one bit for each character of ``item``
+    says whether the number of edits rises or falls there, so a step takes a
+    few operations on long integers, however alike the parts of the text are.
+    """
+    places: dict[str, int] = {}
+    for i, symbol in enumerate(item):
+        places[symbol] = places.get(symbol, 0) | 1 << i
+    every, top = (1 << len(item)) - 1, 1 << len(item) - 1
+    rises, falls, edits = every, 0, len(item)
+    best, stop = edits, 0
+    for at, symbol in enumerate(text, 1):
+        same = places.get(symbol, 0)
+        across = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | every & ~(across | rises), rises & across
+        edits += bool(up & top) - bool(down & top)
+        if edits < best:
+            best, stop = edits, at
+            if not best:
+                break
+        up, down, same = up << 1, down << 1, same | falls
+        rises, falls = every & (down | ~(same | up)), every & up & same
+    return best, stop
+
+
 class PassageIndex:
     """The q-grams of one block of benchmark passages, with where they stand."""
 
@@ -74,10 +107,14 @@ class PassageIndex:
         self.least = np.maximum(1, lengths - gram + 1 - gram * self.budget)
         names = [substring_names(t, gram) for t in self.texts]
         every = np.concatenate([np.empty(0, np.uint64), *names])
-        order = np.argsort(every, kind="stable")
-        self.names = every[order]
-        self.item = np.repeat(np.arange(len(items)), [len(n) for n in names])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(n)) for n in names)])[order]
+        owner = np.repeat(np.arange(len(items)), [len(n) for n in names])
+        place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(n)) for n in names)])
+        order = np.lexsort((owner, every))
+        self.place, every, owner = place[order], every[order], owner[order]
+        # One entry for each q-gram and passage, with its run of places.
+        self.first = np.flatnonzero(np.append(True, (every[1:] != every[:-1]) | (owner[1:] != owner[:-1]))[:len(every)])
+        self.times = np.diff(np.append(self.first, len(every)))
+        self.names, self.item = every[self.first], owner[self.first]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.names >> np.uint64(42)] = True
 
@@ -90,19 +127,38 @@ class PassageIndex:
         names = substring_names(symbols, self.gram)
         at = np.flatnonzero(self.seen[names >> np.uint64(42)])
         first = np.searchsorted(self.names, names[at])
-        count = np.searchsorted(self.names, names[at], "right") - first
-        hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, shift = self.item[hit], np.repeat(at, count) - self.place[hit]
+        entry, of = _spread(first, np.searchsorted(self.names, names[at], "right") - first)
+        at = at[of]
+        # Where both repeat themselves, q-grams meet on nearly all diagonals: then the whole text is one region.
+        meetings = np.bincount(self.item[entry], self.times[entry], len(self.texts))
+        whole = meetings > MOST_MEETINGS * len(text)
+        apart = ~whole[self.item[entry]]
+        entry, at = entry[apart], at[apart]
+        hit, of = _spread(self.first[entry], self.times[entry])
+        item, shift = self.item[entry][of], at[of] - self.place[hit]
         # Each diagonal lies in two bands, of which one holds all diagonals within the budget of it.
         width = self.budget[item] + 1
-        band = np.concatenate([shift // width, shift // width - 1])
-        pairs, shared = np.unique(np.stack([np.tile(item, 2), band]), axis=1, return_counts=True)
-        for n, b in pairs[:, shared >= self.least[pairs[0]]].T.tolist():
+        band = np.concatenate([shift // width, shift // width - 1]) + BANDS // 2
+        pairs, shared = np.unique(np.tile(item, 2) * BANDS + band, return_counts=True)
+        item, band = pairs // BANDS, pairs % BANDS - BANDS // 2
+        enough = shared >= self.least[item]
+        item, band = item[enough], band[enough]
+        regions = [(n, 0, len(text)) for n in np.flatnonzero(whole).tolist()]
+        for run in np.split(np.arange(len(item)), np.flatnonzero((np.diff(item) != 0) | (np.diff(band) != 1)) + 1):
+            if len(run):
+                width = int(self.budget[item[run[0]]]) + 1
+                regions.append((int(item[run[0]]), int(band[run[0]]) * width - width + 1, (len(run) + 3) * width))
+        for n, first, diagonals in regions:
             budget, passage = int(self.budget[n]), self.texts[n]
-            first, band = b * (budget + 1) - budget, 4 * budget + 2
-            exact = text.find(self.plain[n], max(0, first), max(0, first + band + len(passage)))
-            edits, stop = ((0, exact + len(passage)) if exact >= 0
-                           else banded_distance(passage, symbols, first, band, budget))
+            begin, end = max(0, first), max(0, first + diagonals + len(passage))
+            exact = text.find(self.plain[n], begin, end)
+            if exact >= 0:
+                edits, stop = 0, exact + len(passage)
+            elif diagonals <= NARROW * (budget + 1) and not whole[n]:
+                edits, stop = banded_distance(passage, symbols, first, diagonals, budget)
+            else:
+                edits, stop = fewest_edits(self.plain[n], text[begin:end])
+                stop += begin
             if edits <= budget:
                 found.append({"item_id": self.ids[n], "start": max(0, stop - len(passage)), "stop": stop,
                               "edits": edits})
@@ -112,6 +168,12 @@ class PassageIndex:
         return list(best.values())
 
 
+def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``first`` on, ``count`` of them, and whose they are."""
+    of = np.repeat(np.arange(len(first)), count)
+    return np.arange(len(of)) + np.repeat(first - np.cumsum(count) + count, count), of
+
+
 def _blocks(benchmark: DataFrame, chars: int) -> Iterator[list[tuple[int, str]]]:
     block, held = [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():

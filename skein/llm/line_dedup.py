@@ -42,7 +42,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
               .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"), F.max("holder").alias("keeper"))
               .where(F.col("documents") >= min_documents).select("h1", "h2", "keeper"))
     dropped = (lines.join(shared, ["h1", "h2"]).where(holder != F.col("keeper"))
-               .groupBy("doc").agg(F.collect_list("pos").alias("dropped")))
+               .groupBy("doc").agg(F.collect_set("pos").alias("dropped")))
 
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(every, "dropped"), lambda i: F.get("lines", i))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.columns import packed, word_count
@@ -12,6 +12,7 @@ from skein.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
+OFFSETS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -55,8 +56,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     size the expected copies are summed, starting at a random offset, and a
     document is taken once for each whole number that the sum passes.
     Neighbours in that order are about equally long, so the sizes taken come
-    as near to the target as the counts do.  The same rows and seed give the
-    same mix.
+    as near to the target as the counts do.  In a source of few documents a
+    single long one still matters, so of ``OFFSETS`` offsets, drawn together,
+    the one that comes nearest to the target is used.  The same rows and seed
+    give the same mix.
 
     A null source is a source.  Documents of size 0 never count for anything
     and follow the same rule; a source of size 0 takes no copies.  Repeated
@@ -76,16 +79,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     targets = source_targets(held.groupBy("of").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
                              .select("of.source", "source_size"), weights, share, most)
     targets = targets.select(F.struct("source").alias("of"), "source_size", "target",
-                             (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("offset"))
+                             (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("drawn"))
     earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (held.select("of", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
               .join(targets, "of"))
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     place = F.col("before") + F.row_number().over(Window.partitionBy("part", "of").orderBy(*order))
-    passed = F.floor(F.col("place") * rate + F.col("offset")) - F.floor((F.col("place") - 1) * rate + F.col("offset"))
-    return (placed.join(starts, ["of", "part"]).withColumn("place", place)
-            .select(*columns, "source_size", "target", F.least(passed, F.lit(most)).cast("int").alias("copies")))
+
+    def copies(offset: Column) -> Column:
+        passed = F.floor(F.col("place") * rate + offset) - F.floor((F.col("place") - 1) * rate + offset)
+        return F.least(passed, F.lit(most))
+
+    offsets = [(F.col("drawn") + i / OFFSETS) % 1.0 for i in range(OFFSETS)]
+    sizes = (placed.select("of", "part", "size", "doc_id").join(starts, ["of", "part"]).withColumn("place", place)
+             .groupBy("of").agg(F.first("target").alias("target"), F.first("drawn").alias("drawn"),
+                                *[F.sum(copies(o) * F.col("size")).alias(f"taken{i}") for i, o in enumerate(offsets)]))
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("gap"), o.alias("offset"))
+                                    for i, o in enumerate(offsets)]))
+    best = write_and_read(sizes.select("of", nearest["offset"].alias("offset")), "mix-offsets")
+    return (placed.join(starts.join(best, "of"), ["of", "part"]).withColumn("place", place)
+            .select(*columns, "source_size", "target", copies(F.col("offset")).cast("int").alias("copies")))
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

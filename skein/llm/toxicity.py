@@ -11,7 +11,7 @@ from heapq import nlargest
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.columns import held_out
@@ -230,10 +230,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_
     never from the held-out fifth.
     """
     model = letter_model(docs)
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("doc_id", (F.col("toxic") > 0).alias("toxic"))
-              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_class))
+    labelled = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+                .select("doc_id", (F.col("toxic") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = labelled.where("toxic").limit(per_class).union(labelled.where("NOT toxic").limit(per_class))
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
@@ -242,7 +241,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_
         return pd.Series([np.unique([f for w in plain_words(t or "", decoder, known) for f in _features(w)])
                           .astype(np.int32) for t in texts])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", features("text").alias("features"))
             .toPandas().sort_values("doc_id", kind="stable"))
     return fit([np.asarray(f, np.int64) for f in rows["features"]], rows["toxic"].to_numpy(bool), model)

@@ -55,6 +55,7 @@ def test_shared_lines_stay_in_the_largest_id(docs, nothing):
     assert (plain[0].n_lines, plain[0].n_dropped, plain[0].text.count("\n")) == (3, 1, 1)
     assert (plain[100].n_lines, plain[100].text) == (1, "")
     assert plain[102].text == " \n\t\n"
+    assert {(r.n_lines, r.n_dropped) for r in rows if r.doc_id == 4} == {(3, 1)}  # there three times
     assert line_dedup.drop_shared_lines(nothing).count() == 0
 
 
