@@ -300,7 +300,7 @@ def run_hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def url_host(url) -> "F.Column":
     """Lower-cased host: text after the first '://' up to '/', '?', '#' or the end."""
-    return F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1))
+    return F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
 
 
 def top_domains_per_community(submissions: DataFrame, k: int = 3) -> DataFrame:
@@ -318,7 +318,7 @@ TOP_DOMAINS_PER_COMMUNITY_SQL = """
 SELECT subreddit, rank, host, posts FROM (
   SELECT subreddit, host, posts,
          row_number() OVER (PARTITION BY subreddit ORDER BY posts DESC, host ASC) AS rank
-  FROM (SELECT subreddit, lower(regexp_extract(url, '^.*?://([^/?#]*)', 1)) AS host,
+  FROM (SELECT subreddit, lower(regexp_extract(url, '(?s)^.*?://([^/?#]*)', 1)) AS host,
                count(DISTINCT id) AS posts
         FROM forum_submissions
         WHERE is_self = false AND subreddit IS NOT NULL AND contains(url, '://')

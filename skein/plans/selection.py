@@ -24,6 +24,7 @@ def choose_archives(listing: DataFrame, kind: str, names: DataFrame | None = Non
     of its names, of which the slice ``cut`` is kept, repeats included.  With
     ``patterns`` the listed files that match are taken.  If the listing lacks
     any file that is named, even one outside the slice, ``LoadRefused`` is raised.
+    With neither, all archives directly in ``base`` are taken, if there are any.
     """
     if patterns:
         try:
@@ -31,6 +32,10 @@ def choose_archives(listing: DataFrame, kind: str, names: DataFrame | None = Non
         except FileNotFoundError as missing:
             raise LoadRefused(str(missing)) from missing
         return found.where(F.col("path").endswith(f"_{kind}.zst")).select("path", "size_bytes")
+    if names is None:
+        inside = F.substring_index("path", "/", base.rstrip("/").count("/") + 1) == base.rstrip("/")
+        direct = F.size(F.split("path", "/")) == base.rstrip("/").count("/") + 2
+        return listing.where(inside & direct & F.col("path").endswith(f"_{kind}.zst")).select("path", "size_bytes")
     missing = select_from_lists(names, base, kind, listing=listing).where(~F.col("listed")).select("path").take(5)
     if missing:
         raise LoadRefused("archives not found: " + ", ".join(r.path for r in missing))
@@ -76,7 +81,7 @@ def run_load_selected_communities(spark: SparkSession, data_dir: str) -> DataFra
     # One load for each list, as a user would start them.
     runs = [(r.list_name, "[1::2]", {"names": t.community_lists.where(F.col("list_name") == r.list_name), "base": base})
             for r in t.community_lists.select("list_name").distinct().orderBy("list_name").toLocalIterator()]
-    runs.append(("*", "[:]", {"patterns": [f"{base}/*_comments.zst"]}))
+    runs.append(("*", "[:]", {"base": base}))
     results = []
     for number, (name, cut, choice) in enumerate(runs):
         try:

@@ -6,7 +6,9 @@ import hashlib
 import hmac
 
 from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
+from skein.operators import words
 from skein.operators.transcripts import conversation_transcripts
 from skein.operators.words import run_submission_topics, submission_topics
 from skein.plans.jobs import run_archives_to_yearly_report
@@ -83,3 +85,24 @@ def test_yearly_report_counts_every_good_line(spark, data_dir):
     good = {kind: classify(lines_of_kind(lines, kind), spec).where("_status IS NULL").count()
             for kind, spec in (("submissions", SUBMISSIONS_FULL), ("comments", COMMENTS_FULL))}
     assert {r[0]: r[1] for r in report} == good
+
+
+def test_topics_use_every_word_beyond_the_vocabulary(spark):
+    """With a vocabulary of two words, all others share features, and topics still part."""
+    posts = [(f"t3_{i}", " ".join([f"{'cat' if i % 2 else 'dog'}{j % 12}" for j in range(i, i + 9)]), None) for i in range(120)]
+    df = spark.createDataFrame(posts, "id string, title string, selftext string")
+    rows = words.submission_topics(df, topics=2, vocabulary=40, min_submissions=2, most_common=0.9, rounds=30).collect()
+    assert len(rows) == 240
+    main = {r.id: r.topic for r in rows if r.share > 0.5}
+    cats = [main[f"t3_{i}"] for i in range(1, 120, 2)]
+    assert max(cats.count(0), cats.count(1)) > 50
+    few = words.submission_topics(df, topics=2, vocabulary=2, min_submissions=2, most_common=0.9, rounds=2).collect()
+    assert len(few) == 240 and all(not w.startswith("#") for r in few for w in r.words)
+
+
+def test_counts_of_billions_do_not_overflow(spark, monkeypatch):
+    real = words.write_and_read
+    many = lambda df, name="table": real(df.withColumn("a", F.col("a") * 4_000_000_000) if "a" in df.columns else df, name)
+    monkeypatch.setattr(words, "write_and_read", many)
+    comments = spark.createDataFrame([("1", "x", "apple apple pear"), ("2", "y", "pear plum")], "id string, subreddit string, body string")
+    assert {r.word for r in words.distinctive_words(comments).where("rank = 1").collect()} == {"apple", "plum"}
