@@ -4,15 +4,18 @@ Listing uses Hadoop's file system, not a Spark file source, because file
 sources silently skip names starting with ``_`` and zero-byte files.
 
 Reading: Spark's built-in zstd codec refuses frames whose window exceeds
-128 MiB, and dumps use windows up to 2 GiB, so archives are read by a
-``mapInArrow`` task per archive with the ``zstandard`` decoder allowed a
+128 MiB, and dumps use windows up to 2 GiB, so archives are read by
+``mapInArrow`` tasks with the ``zstandard`` decoder allowed a
 2 GiB window.  Decompression streams in bounded reads; the task only splits
 bytes on ``\\n`` and decodes each line as UTF-8, yielding Arrow batches of
 ``file, line_no, line, bad_utf8`` -- JSON parsing then happens in the JVM.
 A read that ends inside a frame fails the task, and with it the job, so a
-truncated archive never yields partial lines.  A single archive is one task
-however it is read, so the lines of large archives are redistributed before
-parsing.
+truncated archive never yields partial lines.
+
+Large archives are cut at their frames (see ``skein.sources.frames``) into
+parts that separate tasks read.  A line belongs to the part in which the line
+break before it lies.  One frame can only be unpacked by one task, so the lines
+of large frames are redistributed before parsing.
 
 ``read_archive_lines_builtin`` is the faster path for archives whose windows
 fit Spark's codec; it gives no line numbers.
@@ -20,13 +23,16 @@ fit Spark's codec; it gives no line numbers.
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.session import HadoopFS, ship_package
+from skein.session import HadoopFS, ship_package, write_and_read
+from skein.sources.frames import parts
 
 MAX_WINDOW = 2 ** 31
 # Compressed bytes per read: bounds the decompressed block held at once.
@@ -37,6 +43,8 @@ LARGE_ARCHIVE = 32 * 1024 * 1024
 #: Tasks that parse the lines of one archive of that size.
 SPREAD = 4
 
+#: Parts of archives: from one frame to another (null: the file's end), with the number of the first line.
+PARTS_SCHEMA = "path string, start bigint, end bigint, first_line bigint"
 LINES_SCHEMA = "file string, line_no bigint, line string, bad_utf8 boolean"
 
 
@@ -68,45 +76,59 @@ def _open(path: str):
 
     if "://" in path and not path.startswith("file:"):
         filesystem, inner = pafs.FileSystem.from_uri(path)
-        return filesystem.open_input_stream(inner)
+        return io.BufferedReader(filesystem.open_input_file(inner), 1 << 20)
     local = path[len("file:"):] if path.startswith("file:") else path
     return open(local, "rb")
 
 
-def _split_blocks(path: str):
+def _unpacked(fh, path: str, end: int | None = None):
+    """Yield the content of the frames of ``fh`` from where it stands to ``end``; raise if the last one is cut off."""
+    import zstandard
+
+    dctx = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
+    dobj, in_frame = dctx.decompressobj(), False
+    while data := fh.read(READ_SIZE if end is None else min(READ_SIZE, end - fh.tell())):
+        out = []
+        while data:
+            in_frame = True
+            out.append(dobj.decompress(data))
+            if dobj.eof:
+                data = dobj.unused_data
+                dobj = dctx.decompressobj()
+                in_frame = False
+            else:
+                data = b""
+        yield b"".join(out)
+    if in_frame:
+        raise IOError(f"truncated zstd archive: {path}")
+
+
+def _split_blocks(path: str, start: int = 0, end: int | None = None):
     """Yield lists of complete lines (bytes, without ``\\n``) of one archive, in order.
 
+    ``start`` and ``end`` are borders of frames.  Lines that begin after a line
+    break between them are read, the last one to its end beyond ``end``.
     Lines are cut per decompressed block, so a character split across reads
-    stays whole; raises if the last frame is cut off.
+    stays whole.
     """
-    import zstandard
-
-    dctx = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
-    pending = b""
+    pending, begun = b"", start == 0
     with _open(path) as fh:
-        dobj = dctx.decompressobj()
-        in_frame = False
-        while True:
-            chunk = fh.read(READ_SIZE)
-            if not chunk:
-                break
-            data = chunk
-            out = []
-            while data:
-                in_frame = True
-                out.append(dobj.decompress(data))
-                if dobj.eof:
-                    data = dobj.unused_data
-                    dobj = dctx.decompressobj()
-                    in_frame = False
-                else:
-                    data = b""
-            parts = (pending + b"".join(out)).split(b"\n")
-            pending = parts.pop()
-            if parts:
-                yield parts
-        if in_frame:
-            raise IOError(f"truncated zstd archive: {path}")
+        fh.seek(start)
+        for data in _unpacked(fh, path, end):
+            if not begun:
+                _, begun, data = data.partition(b"\n")
+            if begun:
+                lines = (pending + data).split(b"\n")
+                pending = lines.pop()
+                if lines:
+                    yield lines
+        if begun and end is not None:
+            for data in _unpacked(fh, path):
+                rest, found, _ = data.partition(b"\n")
+                pending += rest
+                if found:
+                    yield [pending]
+                    return
     if pending:
         yield [pending]
 
@@ -147,11 +169,10 @@ def _read_task(batches):
     import pyarrow as pa
 
     for batch in batches:
-        for path in batch.column("path").to_pylist():
-            n = 0
-            for block in _split_blocks(path):
-                for start in range(0, len(block), BATCH_LINES):
-                    part = block[start:start + BATCH_LINES]
+        for path, start, end, n in zip(*(column.to_pylist() for column in batch.columns)):
+            for block in _split_blocks(path, start, end):
+                for first in range(0, len(block), BATCH_LINES):
+                    part = block[first:first + BATCH_LINES]
                     text, bad = _decode(part)
                     k = len(part)
                     yield pa.RecordBatch.from_arrays(
@@ -160,37 +181,75 @@ def _read_task(batches):
                     n += k
 
 
-def _read(archives: DataFrame, tasks: int) -> DataFrame:
-    """Lines of the archives, which are dealt out evenly to ``tasks`` tasks."""
-    # From one partition, rows are dealt out in turn.  Only paths pass through it.
-    return archives.select("path").coalesce(1).repartition(tasks).mapInArrow(_read_task, LINES_SCHEMA)
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` dealt out evenly to ``tasks`` tasks; for paths and places, which may pass through one partition."""
+    return rows.coalesce(1).repartition(tasks)
+
+
+def archive_parts(archives: DataFrame, count: int, part_bytes: int = LARGE_ARCHIVE) -> DataFrame:
+    """The ``count`` archives of ``archives(path)`` cut at frames, in the columns of ``PARTS_SCHEMA``.
+
+    A part has at most ``part_bytes`` compressed bytes, unless a single frame
+    has more.  One task an archive looks for frames.  Line numbers follow from
+    the line breaks in the parts before, which are counted by one task a part,
+    only where there are several.
+    """
+    def cut(batches):
+        for path in (p for batch in batches for p in batch["path"]):
+            with _open(path) as fh:
+                yield pd.DataFrame([(path, a, b) for a, b in parts(fh, part_bytes)], columns=["path", "start", "end"])
+
+    def count_breaks(batches):
+        for path, start, end in (row for batch in batches for row in batch.itertuples(index=False)):
+            with _open(path) as fh:
+                fh.seek(start)
+                breaks = sum(data.count(b"\n") for data in _unpacked(fh, path, end))
+            yield pd.DataFrame({"path": [path], "start": [start], "end": [end], "breaks": [breaks]})
+
+    found = write_and_read(_dealt(archives.select("path"), count).mapInPandas(cut, "path string, start bigint, end bigint"),
+                           "archive-parts")
+    several = found.join(found.where("start > 0").select("path").distinct(), "path", "left_semi")
+    n = several.count()
+    whole = found.join(several.select("path").distinct(), "path", "left_anti")
+    whole = whole.withColumn("first_line", F.lit(0).cast("bigint"))
+    if not n:
+        return whole
+    counted = write_and_read(_dealt(several, n).mapInPandas(
+        count_breaks, "path string, start bigint, end bigint, breaks bigint"), "line-breaks")
+    before = F.sum("breaks").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    return whole.unionByName(counted.select("path", "start", "end", F.coalesce(before + 1, F.lit(0)).alias("first_line")))
 
 
 def read_archive_lines(archives: DataFrame, large: int = LARGE_ARCHIVE) -> DataFrame:
     """Lines of the archives in ``archives(path, size_bytes)``.
 
-    Decompression of one archive cannot be split, but what follows can: an
-    archive of ``large`` compressed bytes or more, or of unknown size, has a task
-    of its own and its lines are spread evenly over as many tasks as its size
-    needs.  Smaller ones share tasks of about that size.
+    Archives of ``large`` compressed bytes or more, or of unknown size, are cut
+    at their frames into parts of about that size.  A frame that is larger has
+    a task of its own, and its lines are spread evenly over as many tasks as its
+    size needs.  Small archives and parts share tasks.
     """
     spark = archives.sparkSession
     ship_package(spark)
-    size = F.col("size_bytes")
-    is_large = F.coalesce(size >= large, F.lit(True))
-    sums = archives.groupBy(is_large.alias("large")).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
-    found = {r.large: (r.n, r.bytes or 0) for r in sums.collect()}
+    is_large = F.coalesce(F.col("size_bytes") >= large, F.lit(True))
+    n_large = archives.where(is_large).count()
+    todo = archives.where(~is_large).select("path", F.lit(0).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("end"),
+                                            F.lit(0).cast("bigint").alias("first_line"), "size_bytes")
+    if n_large:
+        todo = todo.unionByName(archive_parts(archives.where(is_large), n_large, large)
+                                .withColumn("size_bytes", F.col("end") - F.col("start")))
+    one_frame = F.col("size_bytes") > large
+    sums = todo.groupBy(one_frame.alias("one_frame")).agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").alias("bytes"))
     slots = spark.sparkContext.defaultParallelism
-    parts = []
-    if False in found:
-        n, total = found[False]
-        parts.append(_read(archives.where(~is_large), min(n, max(slots, -(-total // large)))))
-    if True in found:
-        n, total = found[True]
-        parts.append(_read(archives.where(is_large), n).repartition(max(slots, -(-total * SPREAD // large))))
-    if not parts:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    lines = spark.createDataFrame([], LINES_SCHEMA)
+    for found in sums.collect():
+        rows = todo.where(one_frame == found.one_frame).drop("size_bytes")
+        if found.one_frame:
+            read = (_dealt(rows, found.n).mapInArrow(_read_task, LINES_SCHEMA)
+                    .repartition(max(slots, -(-found.bytes * SPREAD // large))))
+        else:
+            read = _dealt(rows, min(found.n, max(slots, -(-found.bytes // large)))).mapInArrow(_read_task, LINES_SCHEMA)
+        lines = lines.unionByName(read)
+    return lines
 
 
 def scan_archive_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -38,6 +38,28 @@ def test_long_window_two_frames_and_hidden_names(spark):
     assert [os.path.basename(r.path) for r in listing] == ["_x_comments.zst"]
 
 
+@pytest.mark.parametrize("last", [b"end", b"end\n"])
+def test_frames_of_one_archive_are_read_by_several_tasks(spark, last):
+    d = tempfile.mkdtemp(prefix="skein-arch-")
+    path = os.path.join(d, "wide_comments.zst")
+    # Made-up lines: frames that end at, before and after a line break, frames without one, and repeated bytes.
+    frames = [b"a\nb", b"c\n", b"\nd", os.urandom(3000).hex().encode(), b"", b"x" * 300_000, b"e\n\n", b"f\n", last]
+    _write(path, frames)
+    with open(path, "rb") as fh:
+        whole = fh.read()
+    skipped = (0x184D2A53).to_bytes(4, "little") + (5).to_bytes(4, "little") + b"notes"
+    with open(path, "wb") as fh:
+        fh.write(whole + skipped + zstandard.ZstdCompressor(write_checksum=True).compress(b"\nlast"))
+    text = b"".join(frames) + b"\nlast"
+    archive = spark.createDataFrame([(path, None)], "path string, size_bytes bigint")
+    for part_bytes in (1, 40, 3100, 1 << 20):
+        parts = archives.archive_parts(archive, 1, part_bytes).orderBy("start").collect()
+        assert len(parts) == {1: len(frames) + 2, 1 << 20: 1}.get(part_bytes, len(parts))
+        assert [p.end for p in parts[:-1]] == [p.start for p in parts[1:]] and parts[-1].end == os.path.getsize(path)
+        read = archives.read_archive_lines(archive, large=part_bytes).collect()
+        assert sorted((r.line_no, r.line) for r in read) == list(enumerate(text.decode().split("\n")))
+
+
 def test_character_split_across_reads_and_bad_utf8(spark, monkeypatch):
     d = tempfile.mkdtemp(prefix="skein-arch-")
     p = os.path.join(d, "k_comments.zst")
