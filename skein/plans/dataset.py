@@ -3,6 +3,7 @@
 Layout under the dataset root::
 
     <table>/<batch_id>/part-*.parquet   data of one batch of one table
+    <table>/<batch_id>/_statistics/     what its write observed, where that was asked for
     _manifest/<version>.json            which batches of which tables are visible
 
 Each batch is written by an ordinary Spark job (``mode("overwrite")`` on its
@@ -24,6 +25,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skein.plans import statistics
 from skein.session import HadoopFS
 
 MANIFEST_DIR = "_manifest"
@@ -120,10 +122,16 @@ class Dataset:
     def batch_path(self, table: str, batch_id: str) -> str:
         return f"{self.root}/{table}/{batch_id}"
 
-    def write_batch(self, table: str, df: DataFrame, batch_id: str) -> str:
-        """Write (or rewrite) one batch folder; invisible until committed."""
+    def write_batch(self, table: str, df: DataFrame, batch_id: str, observed: bool = False) -> str:
+        """Write (or rewrite) one batch folder; invisible until committed.
+
+        With ``observed`` the write also gathers the batch's column statistics.
+        """
         path = self.batch_path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        if observed:
+            statistics.write_observed(df, path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         return path
 
     def tables(self) -> list[str]:
@@ -152,3 +160,22 @@ class Dataset:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
+
+    def statistics(self, name: str) -> DataFrame:
+        """One row for each column of a table, merged from what its batches keep; see ``skein.plans.statistics``.
+
+        Only batches that were written without statistics are read.
+        """
+        schema = self.table(name).schema
+        kept, bare = [], []
+        for batch in self.batches(name):
+            path = self.batch_path(name, batch)
+            (kept if self.fs.exists(f"{path}/{statistics.FOLDER}/_SUCCESS") else bare).append(path)
+        parts = []
+        if kept:
+            reader = self.spark.read.schema(statistics.statistics_schema(schema))
+            parts.append(reader.parquet(*[f"{path}/{statistics.FOLDER}" for path in kept]))
+        if bare or not kept:
+            rows = self.spark.read.schema(schema).parquet(*bare) if bare else self.spark.createDataFrame([], schema)
+            parts.append(statistics.gather(rows))
+        return statistics.merge(parts, schema)

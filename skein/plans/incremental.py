@@ -139,7 +139,7 @@ class IncrementalLoad:
                 parsed = classify(lines, spec, keep=("file",)).persist(StorageLevel.DISK_ONLY)
                 parses.append(parsed)
                 good = F.col(STATUS).isNull()
-                self.ds.write_batch(kind, parsed.where(good).select(*spec.names), batch.batch_id)
+                self.ds.write_batch(kind, parsed.where(good).select(*spec.names), batch.batch_id, observed=True)
                 counts.append(parsed.groupBy(F.col("file").alias("path"))
                               .agg(F.count_if(good).alias("rows_loaded"), F.count_if(~good).alias("lines_bad")))
             report = archives.join(counts[0].unionByName(counts[1]), "path", "left").select(

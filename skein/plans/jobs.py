@@ -159,7 +159,7 @@ def merge_lines(spark: SparkSession, root: str, base: DataFrame, lines: DataFram
     parsed = parse_once(lines, spec)
     try:
         bid = fresh_batch_id()
-        ds.write_batch(kind, upsert_by_id(base, parsed.where(F.col(STATUS).isNull()), spec), bid)
+        ds.write_batch(kind, upsert_by_id(base, parsed.where(F.col(STATUS).isNull()), spec), bid, observed=True)
         ds.write_batch(QUARANTINE, bad_lines(parsed), bid)
         ds.commit(replaces={kind: bid}, appends={QUARANTINE: bid},
                   schemas={kind: spec.schema(), QUARANTINE: QUARANTINE_SCHEMA}, profiles={kind: "full"})
@@ -323,3 +323,14 @@ def run_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return (column_statistics(t.submissions, FORUM_SUBMISSIONS)
             .unionByName(column_statistics(t.comments, FORUM_COMMENTS)))
+
+
+def run_loaded_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column statistics of both wide tables after an incremental load, merged from what each batch observed."""
+    t = Tables(spark, data_dir)
+    root = work_dir(spark, "loaded-statistics")
+    load_incremental(spark, root, lines_from_table(t.lines), t.files, external_ledger=t.ledger)
+    ds = Dataset(spark, root)
+    submissions, comments = (ds.statistics(kind).select(F.lit(kind).alias("table_name"), "*")
+                             for kind in ("submissions", "comments"))
+    return submissions.unionByName(comments)

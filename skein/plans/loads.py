@@ -126,7 +126,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def append_parsed(ds: Dataset, kind: str, profile_name: str, parsed: DataFrame, batch_id: str) -> None:
     """Write the good rows and the bad lines of one parse and commit them together."""
     spec = profile(kind, profile_name)
-    ds.write_batch(kind, parsed.where(F.col(STATUS).isNull()).select(*spec.names), batch_id)
+    ds.write_batch(kind, parsed.where(F.col(STATUS).isNull()).select(*spec.names), batch_id, observed=True)
     ds.write_batch(QUARANTINE, bad_lines(parsed), batch_id)
     ds.commit(appends={kind: batch_id, QUARANTINE: batch_id},
               schemas={kind: spec.schema(), QUARANTINE: QUARANTINE_SCHEMA}, profiles={kind: profile_name})
