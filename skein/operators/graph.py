@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.columns import SUBMISSION_PREFIX
-from skein.session import checkpoint_root, write_and_read
+from skein.session import checkpoint_root, in_buckets, write_and_read
 from skein.sources.tables import Tables
 
 
@@ -404,42 +404,44 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     """Weighted PageRank of ``edges(src, dst, weight)``; ranks sum to 1.
 
     Rank of dangling nodes (no out-edges) is spread evenly over all nodes.
-    Edges are normalised by out-weight once, cached and hash-partitioned on
-    ``src``; the rank table is partitioned the same way, so each round joins
-    without reshuffling the edges.  Each round's ranks are checkpointed, which
-    keeps the plan from growing with the rounds.  Rounds stop when the L1
-    change falls below ``tol``.
+    Edges are normalised by out-weight once and written in buckets by ``src``,
+    so each round shuffles the ranks to them and never the edges.  Nodes with
+    more edges than a bucket should hold have them in several, and their rank
+    is sent to each.  Each round's ranks are checkpointed, which keeps the plan
+    from growing with the rounds.  Rounds stop when the L1 change falls below
+    ``tol``.
     """
     spark = edges.sparkSession
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.where(F.col("weight") > 0)
-    out_w = e.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    norm = (e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-            .repartition(nparts, "src"))
-    norm = saved_round(norm)
-    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-             .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    nodes = saved_round(nodes.repartition(nparts, "node"))
-    n = nodes.count()
+    out = e.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("w_out"), F.count(F.lit(1)).alias("links"))
+    nodes = saved_round(e.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(out, "node", "left"))
+    n, links = nodes.agg(F.count(F.lit(1)), F.sum("links")).first()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = saved_round(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling = float(ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0)
-    for i in range(1, max_rounds + 1):
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        step = saved_round(ranks.join(contrib, "node", "left")
-                           .select("node", "has_out", F.col("rank").alias("old"),
-                                   (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")),
-                           i)
-        stats = step.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks = step.drop("old")
-        dangling = float(stats["dangling"] or 0.0)
-        if float(stats["delta"] or 0.0) < tol:
-            break
+    nodes = nodes.withColumn("parts", F.ceil(F.col("links") * nparts / F.lit(links)).cast("int"))
+    shares = (e.join(nodes.withColumnRenamed("node", "src"), "src")
+              .select("src", F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), "dst",
+                      (F.col("weight") / F.col("w_out")).alias("p")))
+    ranks = saved_round(nodes.select("node", "parts", F.lit(1.0 / n).alias("rank")))
+    dangling = float(ranks.where("parts IS NULL").agg(F.sum("rank")).first()[0] or 0.0)
+    with in_buckets(shares, ["src", "part"], nparts) as table:
+        for i in range(1, max_rounds + 1):
+            sent = ranks.where("parts IS NOT NULL").select(
+                F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "rank")
+            contrib = (table.join(sent, ["src", "part"])
+                       .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+            base = (1.0 - damping) / n + damping * dangling / n
+            step = saved_round(ranks.join(contrib, "node", "left")
+                               .select("node", "parts", F.col("rank").alias("old"),
+                                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")),
+                               i)
+            stats = step.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                             F.sum(F.when(F.col("parts").isNull(), F.col("rank"))).alias("dangling")).first()
+            ranks = step.drop("old")
+            dangling = float(stats["dangling"] or 0.0)
+            if float(stats["delta"] or 0.0) < tol:
+                break
     return ranks.select("node", "rank")
 
 

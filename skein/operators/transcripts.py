@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.ranking import sums_before
 from skein.session import write_and_read
 from skein.sources.tables import Tables
 
@@ -70,11 +71,9 @@ def conversation_transcripts(comments: DataFrame) -> DataFrame:
     posts = write_and_read(newest_rows(comments), "transcript-comments")
     replies = posts.where("parent_id IS NOT NULL")
     trees = climb(replies.select("id", F.col("parent_id").alias("up"), F.lit(1).alias("worth")))
-    siblings = (Window.partitionBy("parent_id").orderBy(F.asc_nulls_last("created_utc"), "id")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (replies.select("id", "parent_id", "created_utc").join(trees.select("id", "below"), "id")
-              .select("id", F.col("parent_id").alias("up"),
-                      (F.coalesce(F.sum("below").over(siblings), F.lit(0)) + 1).alias("worth")))
+    sized = replies.select("id", "parent_id", "created_utc").join(trees.select("id", "below"), "id")
+    placed = (sums_before(sized, "parent_id", [F.asc_nulls_last("created_utc"), "id"], "below", "ahead")
+              .select("id", F.col("parent_id").alias("up"), (F.col("ahead") + 1).alias("worth")))
     order = climb(write_and_read(placed, "transcript-places"))
     first = posts.where("parent_id IS NULL").select(
         F.col("id").alias("conversation"), F.lit(0).cast("bigint").alias("position"), F.lit(0).alias("depth"),

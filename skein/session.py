@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -174,6 +175,23 @@ def write_and_read(df, name: str = "table"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def in_buckets(df, keys: list[str], buckets: int):
+    """``df`` written once in one sorted file for each bucket of ``keys``; joins on them don't shuffle this table.
+
+    Spark keeps the buckets of a table in the catalog, so it is entered there, under a name of its own,
+    until the block ends.
+    """
+    spark = df.sparkSession
+    table = f"skein_{uuid.uuid4().hex[:16]}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", f"{checkpoint_root(spark)}/skein-tables/{table}").saveAsTable(table))
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def estimated_bytes(df) -> int:
     """The optimizer's size estimate of ``df`` in bytes (from file sizes; no job runs)."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
