@@ -20,6 +20,7 @@ DIMENSIONS = 16
 SUBWORDS = (1, 2, 3, 4)
 #: Labelled documents of each language that the model learns from, at most.
 TRAIN_PER_LANGUAGE = 400
+TASK_GROUPS = 256
 #: Share of rightly labelled documents that the rejection level may turn away.
 REJECT_RIGHT = 0.001
 #: Texts are rejected only if their score is below this many times that of a guess.
@@ -117,9 +118,13 @@ def fit_languages(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> La
     smallest hashes of their ids, and never from the held-out fifth.
     """
     ship_package(docs.sparkSession)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language))
+    # Every task of the scan offers its first documents. They are chosen from by groups of tasks, then among those.
+    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+              .select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+              .withColumn("tasks", F.spark_partition_id() % TASK_GROUPS))
+    for groups in (["lang", "tasks"], ["lang"]):
+        by_hash = Window.partitionBy(*groups).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
 
     @F.pandas_udf("struct<bucket: array<int>, share: array<float>>")
     def features(texts: pd.Series) -> pd.DataFrame:
