@@ -2,11 +2,12 @@
 
 Pending archives are the listed ``.zst`` paths with no ledger row of exactly
 the same path string (a left anti-join).  They are cut into batches in path
-order.  Each batch writes both wide tables, its line counts and its ledger
-rows into folders of its own, then commits all of them in one manifest
-version: the ledger row is the commit, and data without ledger rows is never
-visible, such as what a crashed run left.  A second run over the same inputs
-finds nothing pending and writes nothing.
+order, which grow as the run goes on, so that many archives don't take many
+batches (see ``cut_batches``).  Each batch writes both wide tables, its line
+counts and its ledger rows into folders of its own, then commits all of them in
+one manifest version: the ledger row is the commit, and data without ledger rows
+is never visible, such as what a crashed run left.  A second run over the same
+inputs finds nothing pending and writes nothing.
 
 Several runs may go on at once.  A commit looks at the ledger rows that others
 have added since the run was planned.  If they name archives of its batch, the
@@ -68,6 +69,22 @@ class Batch:
         return Batch([a for a in self.archives if a[0] not in paths])
 
 
+def cut_batches(archives: list[tuple[str, int | None]], first: int) -> list[Batch]:
+    """Cut archives into batches: ``first`` in the first one, then as many as all before it together.
+
+    Every batch takes some jobs of its own, and one that reads a table of lines
+    goes through the whole table.  Batches that double keep their number to the
+    logarithm of the archives, and a run that stops loses no more than it has
+    committed, or its first batch.
+    """
+    batches, done = [], 0
+    while done < len(archives):
+        size = max(first, done)
+        batches.append(Batch(archives[done:done + size]))
+        done += size
+    return batches
+
+
 def lines_from_table(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A reader for ``IncrementalLoad`` that takes the lines of archives from a table of lines."""
     return lambda archives: lines.join(archives.select(F.col("path").alias("file")), "file", "left_semi")
@@ -80,6 +97,7 @@ class IncrementalLoad:
     ``(path, size_bytes)``: ``skein.sources.archives.read_archive_lines`` for
     files, ``lines_from_table`` for lines already in a table.  It is called
     once for each batch and kind, so every archive is opened and parsed once.
+    ``batch_size`` is the number of archives in the first batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, read: Callable[[DataFrame], DataFrame],
@@ -125,8 +143,7 @@ class IncrementalLoad:
         if bad:
             raise LoadRefused("unknown archive kind: " + ", ".join(bad[:5]))
         skipped = cands.count() - len(rows)
-        cuts = [rows[i:i + self.batch_size] for i in range(0, len(rows), self.batch_size)]
-        return [Batch([(r.path, r.size_bytes) for r in cut]) for cut in cuts], skipped
+        return cut_batches([(r.path, r.size_bytes) for r in rows], self.batch_size), skipped
 
     def write(self, batch: Batch) -> None:
         """Write a batch's wide rows, line counts and ledger rows, without committing them."""

@@ -14,7 +14,7 @@ from skein.functions.specs import COMMENTS_FULL
 from skein.operators import approx, quality
 from skein.plans.dataset import Dataset
 from skein.plans.extract import export_monthly
-from skein.plans.incremental import LEDGER, Batch, IncrementalLoad, lines_from_table, load_incremental
+from skein.plans.incremental import LEDGER, Batch, IncrementalLoad, cut_batches, lines_from_table, load_incremental
 from skein.plans.layout import column_statistics, index_tables
 from skein.plans.publish import build_and_publish, current_version, open_published
 from skein.session import work_dir
@@ -73,6 +73,14 @@ def test_restart_after_crash_loads_every_archive_once(spark, data_dir):
     assert led.count() == len(set(pending)) and led.where("count > 1").count() == 0
 
 
+def test_many_archives_take_few_batches():
+    archives = [(f"/d/{i:05d}_comments.zst", 1) for i in range(20_000)]
+    batches = cut_batches(archives, 3)
+    assert [len(b.archives) for b in batches][:4] == [3, 3, 6, 12] and len(batches) == 14
+    assert [a for b in batches for a in b.archives] == archives
+    assert cut_batches([], 3) == []
+
+
 @pytest.mark.parametrize("other_batches", [30, 1000])
 def test_runs_planned_together_load_each_archive_once(spark, other_batches):
     data_dir = os.path.join(data_root(), "sf0.001")
