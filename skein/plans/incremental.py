@@ -86,8 +86,11 @@ def cut_batches(archives: list[tuple[str, int | None]], first: int) -> list[Batc
 
 
 def lines_from_table(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A reader for ``IncrementalLoad`` that takes the lines of archives from a table of lines."""
-    return lambda archives: lines.join(archives.select(F.col("path").alias("file")), "file", "left_semi")
+    """A reader for ``IncrementalLoad`` that takes the lines of archives from a table of lines.
+
+    The list of archives goes to every task, so that lines are never shuffled.
+    """
+    return lambda archives: lines.join(F.broadcast(archives.select(F.col("path").alias("file"))), "file", "left_semi")
 
 
 class IncrementalLoad:

@@ -8,6 +8,8 @@ import pytest
 
 from skein.operators import activity, lookups
 from skein.plans import jobs
+from skein.plans.incremental import lines_from_table
+from skein.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -43,3 +45,9 @@ def test_parsing_runs_once_in_the_jvm(spark, data_dir):
     # Only lines that could mislead the first parse are parsed again, each under a condition.
     assert re.sub(r"CASE WHEN RLIKE\(.*? END", "", plan).count("from_json(") == 1, plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_lines_of_chosen_archives_are_not_shuffled(spark, data_dir):
+    chosen = spark.createDataFrame([("/d/a_comments.zst", 1)], "path string, size_bytes bigint")
+    plan = _plan(lines_from_table(Tables(spark, data_dir).lines)(chosen))
+    assert "BroadcastHashJoin" in plan and not re.search(r"(?<!Broadcast)Exchange", plan), plan
