@@ -136,11 +136,15 @@ def latest_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .agg(F.max("comments").alias("comments")))
 
 
-def comments_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The ``forum_comments`` table of a data folder read as a stream of files."""
+def comments_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 256 * 1024 * 1024) -> DataFrame:
+    """The ``forum_comments`` table of a data folder read as a stream of files.
+
+    Every micro-batch goes through all partitions of a running count, so it takes
+    files by their size: many small ones make no more micro-batches than a few large ones.
+    """
     path = table_path(spark, data_dir, FORUM_COMMENTS)
     reader = (spark.readStream.schema(read_table(spark, data_dir, FORUM_COMMENTS).schema)
-              .option("maxFilesPerTrigger", files_per_trigger))
+              .option("maxBytesPerTrigger", bytes_per_trigger))
     if HadoopFS(spark, path).is_dir(path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)

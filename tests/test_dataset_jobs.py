@@ -308,3 +308,18 @@ def test_day_counts_take_late_rows(spark):
     run()
     got = sorted(tuple(r) for r in latest_day_counts(spark, out).collect())
     assert got == [("a", "2023-06-05", 1), ("a", "2024-06-10", 3), ("b", "2024-06-10", 1)]
+
+
+def test_small_files_share_a_round_of_counting(spark):
+    from skein.session import HadoopFS
+    from skein.streaming.ingest import comments_stream, community_day_counts, latest_day_counts
+
+    work = work_dir(spark, "test-small-files")
+    spark.range(40).selectExpr("'a' AS subreddit", "1718000000 + id AS created_utc").repartition(4) \
+        .write.parquet(f"{work}/forum_comments.parquet")
+    for size, rounds in ((1, 4), (2 ** 28, 1)):
+        out = f"{work}/out-{size}"
+        stream = comments_stream(spark, work, bytes_per_trigger=size)
+        community_day_counts(spark, stream, out, f"{work}/checkpoint-{size}").awaitTermination()
+        assert len(HadoopFS(spark, out).list(out)) == rounds
+        assert [tuple(r) for r in latest_day_counts(spark, out).collect()] == [("a", "2024-06-10", 40)]
