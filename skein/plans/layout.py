@@ -29,8 +29,9 @@ from skein.session import HadoopFS, partitions_for
 
 CLUSTER_KEYS = ["subreddit", "created_utc"]
 BLOOM_COLUMNS = ["id", "author", "link_id", "parent_id"]
-# Target size of one clustered file, measured on the input's estimate.
-BYTES_PER_FILE = 256 * 1024 * 1024
+# Target size of one clustered file, measured on the input's estimate. One task
+# sorts the rows of a file, which take several times as much while they are shuffled.
+BYTES_PER_FILE = 64 * 1024 * 1024
 STATS = "_stats"
 
 STATS_SCHEMA = T.StructType([
