@@ -20,8 +20,10 @@ from skein.sources.tables import Tables
 
 def newest_rows(comments: DataFrame) -> DataFrame:
     """One row for each id: the greatest one, comparing columns in table order with NULL lowest."""
-    return (comments.where(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.max(F.struct(*[F.col(f"`{c}`") for c in comments.columns])).alias("row")).select("row.*"))
+    # The id comes from the grouping, so that a join on it needs no further shuffle.
+    others = [F.col(f"`{c}`") for c in comments.columns if c != "id"]
+    return (comments.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct(*others)).alias("row"))
+            .select(*[F.col("id") if c == "id" else F.col(f"row.`{c}`") for c in comments.columns]))
 
 
 def climb(nodes: DataFrame) -> DataFrame:
@@ -30,7 +32,8 @@ def climb(nodes: DataFrame) -> DataFrame:
     ``top`` is the first ``up`` that is no node itself, ``total`` the sum of
     ``worth`` on the way, and ``below`` the size of the node's own tree.  Nodes
     whose chain never ends get no row.  Every round doubles the reach of open
-    chains and the depth to which trees are counted.
+    chains and the depth to which trees are counted.  It writes open chains
+    only; what closed ones gain is added up at the end.
     """
     known = nodes.select(F.col("id").alias("up"), F.lit(True).alias("open"))
     # Counts are doubles, exact for real trees: those along a cycle grow without bound before they are dropped.
@@ -40,21 +43,26 @@ def climb(nodes: DataFrame) -> DataFrame:
                 F.col("worth").cast("double").alias("total"), F.lit(1.0).alias("below"),
                 F.coalesce("open", F.lit(False)).alias("open")), "climb")
     rounds = math.ceil(math.log2(state.count() + 1)) + 1
+    closed = state.where("NOT open")        # rows without a top hold what a closed node gained later
     while rounds and not state.where("open").isEmpty():
         moving = state.where("open")
-        ahead = state.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more_steps"),
-                             F.col("total").alias("more"), F.col("open").alias("still"))
+        ahead = closed.where("top IS NOT NULL").unionByName(moving).select(
+            F.col("id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more_steps"),
+            F.col("total").alias("more"), F.col("open").alias("still"))
         moved = moving.join(ahead, "top").select(
             "id", F.col("next").alias("top"), (F.col("steps") + F.col("more_steps")).alias("steps"),
             (F.col("total") + F.col("more")).alias("total"), "below", F.col("still").alias("open"))
         gained = moving.groupBy(F.col("top").alias("id")).agg(F.sum("below").alias("gain"))
         state = write_and_read(
-            state.where("NOT open").unionByName(moved).join(gained, "id", "left")
-            .withColumn("below", F.col("below") + F.coalesce("gain", F.lit(0.0))).drop("gain"), "climb")
+            moved.join(gained, "id", "full")
+            .select("id", "top", "steps", "total",
+                    (F.coalesce("below", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("below"),
+                    F.coalesce("open", F.lit(False)).alias("open")), "climb")
+        closed = closed.unionByName(state.where("NOT open"))
         rounds -= 1
-    return state.where("NOT open").select("id", "top", F.col("steps").cast("int").alias("steps"),
-                                          F.col("total").cast("bigint").alias("total"),
-                                          F.col("below").cast("bigint").alias("below"))
+    return (closed.groupBy("id").agg(F.max("top").alias("top"), F.max("steps").cast("int").alias("steps"),
+                                     F.max("total").cast("bigint").alias("total"),
+                                     F.sum("below").cast("bigint").alias("below")))
 
 
 def conversation_transcripts(comments: DataFrame) -> DataFrame:
@@ -68,21 +76,22 @@ def conversation_transcripts(comments: DataFrame) -> DataFrame:
 
     Texts are left out of all rounds and joined at the end.
     """
-    posts = write_and_read(newest_rows(comments), "transcript-comments")
+    links = ["id", "parent_id", "created_utc"]
+    # The greatest row also has the greatest beginning, so links need no column behind them.
+    beginning = comments.columns[:max(map(comments.columns.index, links)) + 1]
+    posts = write_and_read(newest_rows(comments.select(*beginning)).select(*links), "transcript-comments")
     replies = posts.where("parent_id IS NOT NULL")
     trees = climb(replies.select("id", F.col("parent_id").alias("up"), F.lit(1).alias("worth")))
-    sized = replies.select("id", "parent_id", "created_utc").join(trees.select("id", "below"), "id")
+    sized = replies.join(trees.select("id", "below"), "id")
     placed = (sums_before(sized, "parent_id", [F.asc_nulls_last("created_utc"), "id"], "below", "ahead")
               .select("id", F.col("parent_id").alias("up"), (F.col("ahead") + 1).alias("worth")))
     order = climb(write_and_read(placed, "transcript-places"))
     first = posts.where("parent_id IS NULL").select(
-        F.col("id").alias("conversation"), F.lit(0).cast("bigint").alias("position"), F.lit(0).alias("depth"),
-        "id", "author", "body")
-    return first.unionByName(
-        order.select("id", F.col("top").alias("conversation"), F.col("total").alias("position"),
-                     F.col("steps").alias("depth"))
-        .join(replies.select("id", "author", "body"), "id")
-        .select("conversation", "position", "depth", "id", "author", "body"))
+        "id", F.col("id").alias("conversation"), F.lit(0).cast("bigint").alias("position"), F.lit(0).alias("depth"))
+    places = first.unionByName(order.select("id", F.col("top").alias("conversation"), F.col("total").alias("position"),
+                                            F.col("steps").alias("depth")))
+    return (places.join(newest_rows(comments).select("id", "author", "body"), "id")
+            .select("conversation", "position", "depth", "id", "author", "body"))
 
 
 CONVERSATION_TRANSCRIPTS_SQL = """

@@ -106,3 +106,19 @@ def test_counts_of_billions_do_not_overflow(spark, monkeypatch):
     monkeypatch.setattr(words, "write_and_read", many)
     comments = spark.createDataFrame([("1", "x", "apple apple pear"), ("2", "y", "pear plum")], "id string, subreddit string, body string")
     assert {r.word for r in words.distinctive_words(comments).where("rank = 1").collect()} == {"apple", "plum"}
+
+
+def test_transcripts_write_no_texts_between_steps(spark, monkeypatch):
+    from skein.operators import transcripts
+
+    written, write = [], transcripts.write_and_read
+    monkeypatch.setattr(transcripts, "write_and_read", lambda df, name: written.extend(df.columns) or write(df, name))
+    # Made-up comments: b comes twice, and its greater row replies to a.
+    comments = spark.createDataFrame(
+        [("a", "t", 1, "x", "one"), ("b", "a", 2, "y", "old"), ("b", "a", 2, "y", "two"), ("b", "A", 9, "z", "zzz"),
+         ("c", "b", 3, "x", "three"), ("d", "t", 4, "y", "four")],
+        "id string, parent_id string, created_utc bigint, author string, body string")
+    got = sorted(tuple(r) for r in transcripts.conversation_transcripts(comments).collect())
+    assert got == [("t", 1, 1, "a", "x", "one"), ("t", 2, 2, "b", "y", "two"), ("t", 3, 3, "c", "x", "three"),
+                   ("t", 4, 1, "d", "y", "four")]
+    assert "body" not in written
