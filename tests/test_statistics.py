@@ -6,6 +6,7 @@ import pytest
 
 from skein.plans import statistics
 from skein.plans.dataset import Dataset
+from skein.plans.incremental import IncrementalLoad, lines_from_table
 from skein.session import work_dir
 from skein.sources.tables import Tables
 
@@ -54,3 +55,15 @@ def test_tables_without_rows_or_batches(spark):
     ds.write_batch("t", empty, "b", observed=True)
     ds.commit(appends={"t": "b"})
     _check(ds.statistics("t"), empty)
+
+
+def test_statistics_of_a_load_in_growing_batches(spark):
+    names = [f"/d/{i}_comments.zst" for i in range(5)]
+    lines = spark.createDataFrame([(f, 1, f'{{"id":"c{i}","score":{i}}}') for i, f in enumerate(names)],
+                                  "file string, line_no bigint, line string")
+    listing = spark.createDataFrame([(f, 1) for f in names], "path string, size_bytes bigint")
+    root = work_dir(spark, "test-statistics-load")
+    IncrementalLoad(spark, root, lines_from_table(lines), listing, batch_size=1).run()
+    ds = Dataset(spark, root)
+    assert len(ds.batches("comments")) == 4         # of 1, 1, 2 and the last archive
+    _check(ds.statistics("comments"), ds.table("comments"))
