@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from skein import session
 from skein.plans.curve import cluster_on_curve, interleave, layout_coverage
 from skein.plans.layout import cluster_table
 from skein.session import work_dir
@@ -93,3 +94,10 @@ def test_curve_keeps_odd_rows(spark):
 def test_places_on_the_curve():
     x, y = np.array([0, 0, 1, 1, 2]), np.array([0, 1, 0, 1, 0])
     assert interleave([x, y], 2).tolist() == [0, 1, 2, 3, 8]
+
+
+def test_no_task_sorts_hundreds_of_megabytes(spark, monkeypatch):
+    monkeypatch.setattr(session, "estimated_bytes", lambda df: 250 * 1024 * 1024)
+    path = work_dir(spark, "test-file-size")
+    cluster_table(spark.range(1000).selectExpr("'a' AS subreddit", "id AS created_utc"), path)
+    assert len(spark.read.parquet(path).inputFiles()) == 4
