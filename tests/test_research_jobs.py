@@ -6,6 +6,7 @@ import hashlib
 import hmac
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from skein.operators import words
@@ -79,6 +80,23 @@ def test_topics_are_fitted_on_all_submissions(spark, monkeypatch):
     assert passes and passes[0] >= 5  # expected draws of each submission
 
 
+def test_topics_are_fitted_by_every_core_and_named_from_one_copy_of_the_words(spark, monkeypatch):
+    tasks, copies, fit, vocabulary = [], [], LDA.fit, CountVectorizerModel.vocabulary
+
+    def counting(self, dataset, *args):
+        tasks.append([len(part) for part in dataset.rdd.glom().collect()])
+        return fit(self, dataset, *args)
+
+    monkeypatch.setattr(LDA, "fit", counting)
+    monkeypatch.setattr(CountVectorizerModel, "vocabulary", property(lambda self: copies.append(1) or vocabulary.fget(self)))
+    posts = spark.createDataFrame([(f"t3_{i}", f"word{i % 9} word{i % 7}", None) for i in range(400)],
+                                  "id string, title string, selftext string").coalesce(1)
+    assert submission_topics(posts, topics=2, rounds=2).count() == 800
+    cores = spark.sparkContext.defaultParallelism
+    assert len(tasks[0]) >= cores and max(tasks[0]) <= 400 / cores
+    assert len(copies) == 1
+
+
 def test_yearly_report_counts_every_good_line(spark, data_dir):
     report = run_archives_to_yearly_report(spark, data_dir).groupBy("table_name").sum("posts").collect()
     lines = Tables(spark, data_dir).lines
